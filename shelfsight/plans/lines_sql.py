@@ -1,9 +1,9 @@
 """SQL building blocks for the reports' reference SQL (DuckDB dialect)."""
 
-# Order lines with a valid M/d/yy order date (yy = 20yy, the day must exist; within
-# 2000-2099 every year divisible by four is a leap year),
-# OrderDate typed as a date, plus the line measures.
-DATED_LINES_SQL = """
+# Every order line with parsed_date: its M/d/yy order date as a date, or null when the text
+# is not a valid date (yy = 20yy, the day must exist; within
+# 2000-2099 every year divisible by four is a leap year).
+PARSED_LINES_SQL = """
 WITH split AS (
   SELECT *,
     CASE WHEN regexp_full_match(OrderDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}') THEN
@@ -21,7 +21,11 @@ parsed AS (
          THEN make_date(mdy[3], mdy[1], mdy[2])
     END AS parsed_date
   FROM split
-),
+)
+"""
+
+# The same with unparsable lines left out, OrderDate typed, and the line measures added.
+DATED_LINES_SQL = PARSED_LINES_SQL + """,
 lines AS (
   SELECT * EXCLUDE (OrderDate, parsed_date), parsed_date AS OrderDate,
     (UnitPrice - Discount) * Quantity AS Sales,
