@@ -16,6 +16,19 @@ from shelfsight.functions.measures import MEASURES
 PARSED = "_parsed_order_date"
 
 
+def with_parsed_order_date(lines: DataFrame) -> DataFrame:
+    """Add the parsed order date as a column computed exactly once per row.
+
+    Every report filters on the date several times (one range per comparison
+    window). Catalyst pushes such filters below a projection by copying the
+    projected expression into each predicate, which would repeat the text
+    parse once per range. Producing the date from a one-element generator
+    keeps the filters above it, so the parse runs once; the row count is
+    unchanged because the array always has exactly one element.
+    """
+    return lines.select("*", F.explode(F.array(parse_order_date("OrderDate"))).alias(PARSED))
+
+
 def split_on_order_date(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed, quarantine) for raw order lines.
 
@@ -23,7 +36,7 @@ def split_on_order_date(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     by the date and every other column unchanged. ``quarantine`` keeps the rest
     with their raw values. Together they hold every input row exactly once.
     """
-    tagged = lines.withColumn(PARSED, parse_order_date("OrderDate"))
+    tagged = with_parsed_order_date(lines)
     typed = (tagged.where(F.col(PARSED).isNotNull())
              .withColumn("OrderDate", F.col(PARSED))
              .drop(PARSED))
