@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
+from shelfsight.sources.sinks import SnapshotTable
 from shelfsight.sources.tables import ORDER_LINE_COLUMNS
 
 
@@ -37,48 +37,40 @@ def latest_versions(lines: DataFrame, key: str = "LineID", order_by: str = "RowS
     return lines.groupBy(key).agg(latest).select("_row.*")
 
 
-class LineVersionTable:
-    """A current-state line table keyed by LineID, stored as Parquet snapshots.
+class LatestByKeyTable:
+    """A current-state table keeping, per key, the row with the greatest order value.
 
-    ``merge`` writes a new snapshot holding the latest version of every line
-    in the stored table and the batch, then points the table at it. A stored
-    line is replaced only by a greater RowSeq, so merging the same rows again,
-    in any order or split into several batches, gives the same table. The
-    pointer moves only after the snapshot is completely written, so a failed
-    merge leaves the previous state readable.
+    ``merge`` writes a new snapshot holding the latest row of every key in the
+    stored table and the batch. A stored row is replaced only by a greater
+    order value, so merging the same rows again, in any order or split into
+    several batches, gives the same table; a replayed merge is harmless.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, key: str, order_by: str, columns: list[str]):
+        self.snapshots = SnapshotTable(spark, root)
+        self.key = key
+        self.order_by = order_by
+        self.columns = list(columns)
 
-    def _pointer(self) -> str:
-        return f"{self.root}/_current"
+    def current(self) -> DataFrame | None:
+        stored = self.snapshots.read()
+        return None if stored is None else stored.select(*self.columns)
 
     def current_version(self) -> int | None:
-        try:
-            text = self.spark.read.text(self._pointer()).collect()
-        except AnalysisException:
-            return None
-        return int(text[0][0]) if text else None
-
-    def _write_pointer(self, version: int) -> None:
-        self.spark.createDataFrame([(str(version),)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(self._pointer())
-
-    def current(self) -> DataFrame | None:
-        version = self.current_version()
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v{version}").select(*ORDER_LINE_COLUMNS)
+        return self.snapshots.version()
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge ``batch`` into the table and return the new current state."""
+        rows = batch.select(*self.columns)
         stored = self.current()
-        version = (self.current_version() or 0) + 1
-        rows = batch.select(*ORDER_LINE_COLUMNS)
         if stored is not None:
             rows = stored.unionByName(rows)
-        latest_versions(rows).write.mode("overwrite").parquet(f"{self.root}/v{version}")
-        self._write_pointer(version)
+        self.snapshots.write(latest_versions(rows, self.key, self.order_by))
         return self.current()
+
+
+class LineVersionTable(LatestByKeyTable):
+    """The current-state line table: the latest delivered version of every LineID."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, "LineID", "RowSeq", ORDER_LINE_COLUMNS)

@@ -2,18 +2,44 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).parquet(path)
+class SnapshotTable:
+    """A table that is replaced as a whole, one numbered folder per version.
 
+    A write goes to a new version folder first; only after it succeeds does the
+    pointer file name it, so readers never see a half-written table. Writing
+    the same version again (a replayed micro-batch) overwrites that folder
+    with the same content.
+    """
 
-def write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet and return the written table.
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
 
-    Reading the written copy back cuts the lineage: later steps, and retries
-    after a lost executor, start from the files instead of recomputing.
-    """
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    @property
+    def _pointer(self) -> str:
+        return f"{self.root}/_current"
+
+    def version(self) -> int | None:
+        try:
+            rows = self.spark.read.text(self._pointer).collect()
+        except AnalysisException:
+            return None
+        return int(rows[0][0]) if rows else None
+
+    def write(self, df: DataFrame, version: int | None = None) -> int:
+        if version is None:
+            version = (self.version() or 0) + 1
+        df.write.mode("overwrite").parquet(f"{self.root}/v{version}")
+        self.spark.createDataFrame([(str(version),)], "value string").coalesce(1) \
+            .write.mode("overwrite").text(self._pointer)
+        return version
+
+    def read(self) -> DataFrame | None:
+        version = self.version()
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/v{version}")
