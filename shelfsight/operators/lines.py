@@ -15,14 +15,14 @@ from shelfsight.sources.sinks import SnapshotTable
 from shelfsight.sources.tables import ORDER_LINE_COLUMNS
 
 
-def dedupe_lines(lines: DataFrame, key: str = "RowSeq") -> DataFrame:
-    """One row per group of repeats.
+def dedupe_lines(lines: DataFrame) -> DataFrame:
+    """One row per group of repeats: rows equal in every column, nulls equal to nulls.
 
-    Grouping on the row's sequence number alone is enough because rows sharing
-    it are copies; the aggregate runs map-side first, so a row re-sent many
-    times collapses before the shuffle.
+    A hash aggregate on the whole row; it runs map-side first, so a row re-sent
+    many times collapses before the shuffle. Rows sharing RowSeq are copies,
+    so the result also has one row per RowSeq.
     """
-    return lines.dropDuplicates([key])
+    return lines.distinct()
 
 
 def latest_versions(lines: DataFrame, key: str = "LineID", order_by: str = "RowSeq") -> DataFrame:

@@ -25,13 +25,15 @@ class LoadResult:
 
 
 def _clustered(df: DataFrame) -> DataFrame:
-    """Cluster rows by order date so each file covers a narrow date range.
+    """Sort each output file by order date.
 
-    Reports filter on date ranges; with clustered files the Parquet reader
-    skips whole files and row groups from their min/max statistics. RowSeq in
-    the range key lets one very busy day spread over several files.
+    Lines arrive roughly in load order, which follows the order date, so each
+    task already covers a narrow range of dates; sorting within the task
+    tightens the min/max statistics of every row group, and the Parquet
+    reader then skips row groups outside a report's date range. No shuffle
+    is needed for that.
     """
-    return df.repartitionByRange("OrderDate", "RowSeq").sortWithinPartitions("OrderDate", "RowSeq")
+    return df.sortWithinPartitions("OrderDate", "RowSeq")
 
 
 def load_lines(spark: SparkSession, raw: DataFrame, out_dir: str, with_measures: bool = False) -> LoadResult:

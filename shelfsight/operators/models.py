@@ -44,7 +44,8 @@ def sales_curve_clusters(lines: DataFrame, dim: str = "Brand", start: str = "202
     shaped = (curves.withColumn("Sales", total.cast("double"))
               .where(F.col("Sales") > 0)
               .withColumn("shape", F.transform("Units", lambda x: x.cast("double") / F.col("Sales"))))
-    features = shaped.withColumn("features", array_to_vector("shape"))
+    # one small row per group; k-means passes over it once per iteration
+    features = shaped.withColumn("features", array_to_vector("shape")).persist()
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="Cluster").fit(features)
     first = dt.date.fromisoformat(start + "-01")
     peak = F.array_position(F.col("shape"), F.array_max("shape")) - 1
@@ -90,7 +91,7 @@ def stock_panel(lines: DataFrame, key: str = "SKU", order_by: str = "RowSeq") ->
 FEATURES = ["_log_stock", "_log_days", "_log_avg", "_log_units", "HadZero", "_stock_missing"]
 
 
-def fit_stockout_model(panel: DataFrame, max_iter: int = 50):
+def fit_stockout_model(panel: DataFrame, max_iter: int = 25):
     """Logistic regression of next month's stock-out on this month's features."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     train = assembler.transform(panel.where(F.col("StockOut").isNotNull()).fillna(0.0, subset=FEATURES))
@@ -111,7 +112,8 @@ def stockout_risk(lines: DataFrame, key: str = "SKU") -> DataFrame:
     Trains on every product-month whose next month is known, then scores each
     product's latest month. Columns: <key>, Month, Stock, AvgQuantity_3M, RiskScore.
     """
-    panel = stock_panel(lines, key)
+    # one row per product and month, read by training and by scoring
+    panel = stock_panel(lines, key).persist()
     assembler, model = fit_stockout_model(panel)
     latest = W.partitionBy(key).orderBy(F.col("_m").desc())
     last_rows = panel.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)

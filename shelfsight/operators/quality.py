@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsight.functions.dates import parse_order_date
+from shelfsight.operators.ingest import PARSED, with_parsed_order_date
 from shelfsight.sources.tables import ORDER_LINE_COLUMNS
 
 # Lines loaded more than this many days after their order date count as late.
@@ -39,11 +39,12 @@ QUALITY_CHECKS = (["rows", "repeated_rows", "amended_line_ids", "missing_order_d
 def quality_report(lines: DataFrame, brands: DataFrame, teams: DataFrame) -> DataFrame:
     """One row per named check: (check, lines), every check present, 0 when nothing matches.
 
-    One scan. Lines are first reduced per LineID (row count, distinct RowSeq
-    count and per-check counts, aggregated map-side), then summed globally, so
-    repeats and amended versions are counted without a second pass.
+    One scan and three hash aggregations: per delivered row (RowSeq), per
+    LineID, then global, each combining map-side, so repeats and amended
+    versions are counted without a second pass or a distinct-count expansion.
     """
-    parsed = parse_order_date("OrderDate")
+    checked = with_parsed_order_date(_with_catalog(lines, brands, teams))
+    parsed = F.col(PARSED)
     od = F.col("OrderDate")
     flags: dict[str, Column] = {
         "missing_order_date": od.isNull() | (od == ""),
@@ -57,11 +58,14 @@ def quality_report(lines: DataFrame, brands: DataFrame, teams: DataFrame) -> Dat
         "unknown_team": F.col("TeamID").isNotNull() & F.col("_team_known").isNull(),
         "late_arrival": parsed.isNotNull() & late_arrival(parsed, F.col("LoadedAt")),
     }
-    checked = _with_catalog(lines, brands, teams)
-    per_line = checked.groupBy("LineID").agg(
+    # level one: one row per delivered row (copies share RowSeq), with its copy count
+    per_row = checked.groupBy("LineID", "RowSeq").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("RowSeq").alias("_versions"),
         *[F.count_if(F.coalesce(c, F.lit(False))).alias(name) for name, c in flags.items()])
+    # level two: one row per LineID, with the number of distinct versions
+    per_line = per_row.groupBy("LineID").agg(
+        F.count(F.lit(1)).alias("_versions"), F.sum("rows").alias("rows"),
+        *[F.sum(name).alias(name) for name in flags])
     totals = per_line.agg(
         F.sum("rows").alias("rows"),
         (F.sum("rows") - F.sum("_versions")).alias("repeated_rows"),
@@ -90,4 +94,5 @@ def catalog_conformance(lines: DataFrame, brands: DataFrame, teams: DataFrame) -
     ))
     flagged = checked.select("RowSeq", F.explode(issues).alias("Issue"), "LineID", "BrandName", "CategoryName",
                              "TeamID")
-    return flagged.dropDuplicates(["RowSeq", "Issue"])
+    # copies share RowSeq and every other column, so a whole-row distinct keeps one per issue
+    return flagged.distinct()
