@@ -62,3 +62,12 @@ def add_months_py(d: dt.date, months: int) -> dt.date:
     """First day of the month ``months`` after the month of ``d``."""
     idx = d.year * 12 + d.month - 1 + months
     return dt.date(idx // 12, idx % 12 + 1, 1)
+
+
+def month_close(order_date: Column, grace_days: int = 7) -> Column:
+    """The instant a month's figures close: midnight (UTC) starting day ``grace_days + 1`` of the next month.
+
+    September 2024 closes at 2024-10-08 00:00:00 with the default week of grace.
+    """
+    next_month = F.add_months(F.trunc(order_date, "month"), 1)
+    return F.timestamp_seconds(F.unix_date(F.date_add(next_month, grace_days)).cast("bigint") * 86400)

@@ -90,24 +90,33 @@ def growth_all_dimensions(lines: DataFrame, as_of: dt.date | str = "2024-09-30",
                     growth(F.col("_cur"), F.col("_prior")).alias("Growth")))
 
 
-def growth_history_monthly(lines: DataFrame, dim: str = "Brand", year: int = 2024,
-                           metric: str = "Sales") -> DataFrame:
-    """Month sales and growth per group at every month end of ``year``.
-
-    For the month end of month m the current window is the whole month and the
-    prior window is month m of the year before, from its first day to the same
-    day (clamped to that month's end). Each line is tagged with the one month
-    end it belongs to, current or prior, so all twelve reporting dates come
-    from a single aggregation. Columns: as_of, <group>, MTD, MTD_Growth.
+def growth_history(lines: DataFrame, dim: str = "Brand", year: int = 2024, range_: str = "MTD",
+                   metric: str = "Sales") -> DataFrame:
+    """Period sales and growth per group at every month end (MTD) or quarter end (QTD) of ``year``.
+
+    For a reporting date at the end of a month or quarter the current window
+    is that whole month or quarter, and the prior window runs over the same
+    period a year earlier, from its first day to the reporting date's day in
+    its last month (clamped to that month's end). Each line is tagged with the
+    one reporting date it belongs to, current or prior, so every reporting date
+    comes from a single aggregation. Columns: as_of, <group>, <range>,
+    <range>_Growth.
     """
     col = dimension_column(dim)
     dated = dated_sales(lines)
     d = F.col("OrderDate")
-    as_of = F.last_day(F.make_date(F.lit(year), F.month(d), F.lit(1)))
-    # a prior-year line counts when its day is within the reporting date's day,
-    # clamped to the length of its own month; with month-end reporting dates
-    # that is the whole month
-    prior_day_ok = F.dayofmonth(d) <= F.least(F.dayofmonth(as_of), F.dayofmonth(F.last_day(d)))
+    if range_ == "MTD":
+        last_month = F.month(d)
+    elif range_ == "QTD":
+        last_month = F.quarter(d) * 3
+    else:
+        raise ValueError("range_ must be MTD or QTD")
+    as_of = F.last_day(F.make_date(F.lit(year), last_month, F.lit(1)))
+    # a prior-year line counts when it is on or before the reporting date's day in the
+    # period's last month, that day clamped to the length of the month a year earlier
+    cutoff_day = F.least(F.dayofmonth(as_of), F.dayofmonth(F.last_day(F.make_date(F.lit(year - 1), last_month,
+                                                                                  F.lit(1)))))
+    prior_day_ok = (F.month(d) < last_month) | (F.dayofmonth(d) <= cutoff_day)
     is_cur = F.year(d) == year
     is_prior = (F.year(d) == year - 1) & prior_day_ok
     m = F.col(metric)
@@ -117,8 +126,14 @@ def growth_history_monthly(lines: DataFrame, dim: str = "Brand", year: int = 202
             .agg(F.sum(F.when(is_cur, F.coalesce(m, F.lit(0)))).alias("_cur"),
                  F.sum(F.when(is_prior, m)).alias("_prior"))
             .where(F.col("_cur").isNotNull())
-            .select("as_of", col, F.col("_cur").cast("double").alias("MTD"),
-                    growth(F.col("_cur"), F.col("_prior")).alias("MTD_Growth")))
+            .select("as_of", col, F.col("_cur").cast("double").alias(range_),
+                    growth(F.col("_cur"), F.col("_prior")).alias(f"{range_}_Growth")))
+
+
+def growth_history_monthly(lines: DataFrame, dim: str = "Brand", year: int = 2024,
+                           metric: str = "Sales") -> DataFrame:
+    """Month sales and growth per group at every month end of ``year``: (as_of, <group>, MTD, MTD_Growth)."""
+    return growth_history(lines, dim, year, "MTD", metric)
 
 
 def team_scorecard(lines: DataFrame, teams: DataFrame, as_of: dt.date | str = "2024-09-30",

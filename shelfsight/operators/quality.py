@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsight.operators.ingest import PARSED, with_parsed_order_date
+from shelfsight.functions.dates import month_close
+from shelfsight.operators.growth import dimension_column
+from shelfsight.operators.ingest import PARSED, dated_sales, with_parsed_order_date
 from shelfsight.sources.tables import ORDER_LINE_COLUMNS
 
 # Lines loaded more than this many days after their order date count as late.
@@ -96,3 +98,17 @@ def catalog_conformance(lines: DataFrame, brands: DataFrame, teams: DataFrame) -
                              "TeamID")
     # copies share RowSeq and every other column, so a whole-row distinct keeps one per issue
     return flagged.distinct()
+
+
+def late_lines(lines: DataFrame, dim: str = "Team", grace_days: int = 7) -> DataFrame:
+    """Per group, how many dated lines arrived after their month had closed.
+
+    A line is late when LoadedAt is at or after its month's close (``grace_days``
+    after the month's end). Repeated rows each count. Columns: <group>, Lines,
+    LateLines, LateShare.
+    """
+    col = dimension_column(dim)
+    dated = dated_sales(lines)
+    late = F.col("LoadedAt") >= month_close(F.col("OrderDate"), grace_days)
+    return (dated.groupBy(col).agg(F.count(F.lit(1)).alias("Lines"), F.count_if(late).alias("LateLines"))
+            .withColumn("LateShare", F.col("LateLines") / F.col("Lines")))

@@ -54,6 +54,11 @@ def catalog_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            read_teams(spark, tables_dir))
 
 
+def late_lines_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per buying team, the dated lines that arrived after their month closed (one week after month end)."""
+    return quality_ops.late_lines(read_order_lines(spark, tables_dir), "Team", 7)
+
+
 _RAW_COLUMNS = ("LineID, RowSeq, OrderDate, CategoryName, SubcategoryName, BrandName, TeamID, BuyerFirstName, "
                 "BuyerLastName, SKU, ProductTitle, UnitPrice, Discount, Cost, Quantity, Stock, LoadedAt")
 
@@ -123,3 +128,12 @@ WITH flagged AS (
 )
 SELECT * FROM issues
 """
+
+LATE_LINES_BY_TEAM_SQL = DATED_LINES_SQL + """
+SELECT TeamID, COUNT(*) AS Lines,
+       COUNT(*) FILTER (WHERE LoadedAt >= CAST(date_trunc('month', OrderDate) + INTERVAL 1 MONTH + INTERVAL 7 DAY
+                                               AS TIMESTAMPTZ)) AS LateLines,
+       CAST(COUNT(*) FILTER (WHERE LoadedAt >= CAST(date_trunc('month', OrderDate) + INTERVAL 1 MONTH
+                                                    + INTERVAL 7 DAY AS TIMESTAMPTZ)) AS DOUBLE) / COUNT(*) AS LateShare
+FROM lines GROUP BY TeamID
+"""

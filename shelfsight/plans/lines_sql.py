@@ -1,4 +1,4 @@
-"""SQL building blocks for the reports' reference SQL (DuckDB dialect)."""
+"""SQL building blocks for the reports written as standalone SQL (DuckDB dialect), used by the tests."""
 
 # Every order line with parsed_date: its M/d/yy order date as a date, or null when the text
 # is not a valid date (yy = 20yy, the day must exist; within

@@ -87,6 +87,16 @@ def growth_history_brand_monthly(spark: SparkSession, tables_dir: str) -> DataFr
     return growth_ops.growth_history_monthly(read_order_lines(spark, tables_dir), "Brand", 2024)
 
 
+def growth_history_category_quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarter sales and growth per category at every quarter end of 2024."""
+    return growth_ops.growth_history(read_order_lines(spark, tables_dir), "Category", 2024, "QTD")
+
+
+def kpi_history_daily_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily KPI history with every window cut at the reporting date and compared with the same window a year earlier."""
+    return kpi_history(read_order_lines(spark, tables_dir), "2023-01-01", "2024-12-31", to_date=True)
+
+
 def team_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-to-date sales, profit and units per buying team with growth and the team's name."""
     return growth_ops.team_scorecard(read_order_lines(spark, tables_dir), read_teams(spark, tables_dir), AS_OF)
@@ -259,3 +269,46 @@ SELECT CAST(row_number() OVER (ORDER BY YTD DESC, BrandName ASC NULLS LAST) AS I
 FROM (""" + _growth_sql("BrandName", "YTD", "2024-01-01", "2024-12-31", "2023-01-01", "2023-09-30") + """) g
 QUALIFY row_number() OVER (ORDER BY YTD DESC, BrandName ASC NULLS LAST) <= 10
 """
+
+GROWTH_HISTORY_CATEGORY_QUARTERLY_SQL = DATED_LINES_SQL + """
+, ends AS (
+  SELECT last_day(make_date(2024, q * 3, 1)) AS as_of, q FROM range(1, 5) t(q)
+), sums AS (
+  SELECT e.as_of, l.CategoryName,
+         COALESCE(SUM(l.Sales) FILTER (WHERE l.OrderDate BETWEEN make_date(2024, e.q * 3 - 2, 1) AND e.as_of), 0) AS cur,
+         COUNT(*) FILTER (WHERE l.OrderDate BETWEEN make_date(2024, e.q * 3 - 2, 1) AND e.as_of) AS n_cur,
+         SUM(l.Sales) FILTER (WHERE l.OrderDate BETWEEN make_date(2023, e.q * 3 - 2, 1)
+             AND make_date(2023, e.q * 3, least(day(e.as_of), day(last_day(make_date(2023, e.q * 3, 1))))))
+           AS prior
+  FROM ends e JOIN lines l ON quarter(l.OrderDate) = e.q AND year(l.OrderDate) IN (2023, 2024)
+  GROUP BY e.as_of, l.CategoryName
+)
+SELECT as_of, CategoryName, CAST(cur AS DOUBLE) AS QTD,
+       CAST(cur AS DOUBLE) / NULLIF(CAST(prior AS DOUBLE), 0) - 1 AS QTD_Growth
+FROM sums WHERE n_cur > 0
+"""
+
+KPI_HISTORY_DAILY_TO_DATE_SQL = DATED_LINES_SQL + """
+, days AS (
+  SELECT CAST(d AS DATE) AS as_of FROM generate_series(DATE '2023-01-01', DATE '2024-12-31', INTERVAL 1 DAY) t(d)
+), parts AS (
+  SELECT as_of, year(as_of) AS y, month(as_of) AS m, day(as_of) AS dd, (quarter(as_of) - 1) * 3 + 1 AS qf,
+         make_date(year(as_of) - 1, month(as_of),
+                   least(day(as_of), day(last_day(make_date(year(as_of) - 1, month(as_of), 1))))) AS back
+  FROM days
+), bounds AS (
+  SELECT as_of, 'YTD' AS Range, make_date(y, 1, 1) AS c_lo, make_date(y - 1, 1, 1) AS p_lo, back FROM parts
+  UNION ALL SELECT as_of, 'QTD', make_date(y, qf, 1), make_date(y - 1, qf, 1), back FROM parts
+  UNION ALL SELECT as_of, 'MTD', make_date(y, m, 1), make_date(y - 1, m, 1), back FROM parts
+), daily AS (
+  SELECT OrderDate, COALESCE(SUM(Sales), 0) AS amount FROM lines GROUP BY OrderDate
+), sums AS (
+  SELECT b.as_of, b.Range,
+         (SELECT COALESCE(SUM(amount), 0) FROM daily WHERE OrderDate BETWEEN b.c_lo AND b.as_of) AS cur,
+         (SELECT COALESCE(SUM(amount), 0) FROM daily WHERE OrderDate BETWEEN b.p_lo AND b.back) AS prior
+  FROM bounds b
+)
+SELECT as_of, Range, CAST(cur AS DOUBLE) AS CurrentPeriod, CAST(prior AS DOUBLE) AS LastPeriod,
+       CAST(cur AS DOUBLE) / NULLIF(CAST(prior AS DOUBLE), 0) - 1 AS Growth
+FROM sums
+"""

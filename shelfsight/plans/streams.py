@@ -59,7 +59,7 @@ def stream_turnover_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("BrandName", "AvgQuantity_12M", "Stock", "Turnover", "TurnoverStatus")
 
 
-# Reference SQL: the final state each streaming job converges to, computed in one batch.
+# The same jobs as SQL: the final state each streaming job converges to, computed in one batch.
 
 _RAW_COLUMNS = ("LineID, RowSeq, OrderDate, CategoryName, SubcategoryName, BrandName, TeamID, BuyerFirstName, "
                 "BuyerLastName, SKU, ProductTitle, UnitPrice, Discount, Cost, Quantity, Stock, LoadedAt")

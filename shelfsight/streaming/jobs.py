@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfsight.functions.dates import month_close
 from shelfsight.functions.ratios import growth
 from shelfsight.operators.ingest import PARSED, enrich, with_parsed_order_date
 from shelfsight.operators.lines import LatestByKeyTable, LineVersionTable
@@ -154,12 +155,6 @@ def period_kpis_stream(spark: SparkSession, source: str, out: StreamOutputs, as_
     return table
 
 
-def month_close(order_date, grace_days: int = 7):
-    """The instant a month closes: midnight (UTC) starting day ``grace_days + 1`` of the next month."""
-    next_month = F.add_months(F.trunc(order_date, "month"), 1)
-    return F.timestamp_seconds((F.unix_date(F.date_add(next_month, grace_days)).cast("bigint") * 86400))
-
-
 def monthly_sales_cutoff_stream(spark: SparkSession, source: str, out: StreamOutputs, grace_days: int = 7,
                                 trigger: dict | None = None, horizon: str | None = None) -> SnapshotTable:
     """Month sales per category, split into lines loaded before the month closed and after.

@@ -1,4 +1,4 @@
-"""Load and hygiene jobs against their reference SQL, and the laws they promise."""
+"""Load and hygiene jobs against the same reports written as SQL, and the laws they promise."""
 
 import pytest
 from pyspark.sql import Window
@@ -19,6 +19,7 @@ REPORTS = [
     (L.upsert_latest_line_version, L.UPSERT_LATEST_LINE_VERSION_SQL),
     (L.quality_report, L.QUALITY_REPORT_SQL),
     (L.catalog_conformance, L.CATALOG_CONFORMANCE_SQL),
+    (L.late_lines_by_team, L.LATE_LINES_BY_TEAM_SQL),
 ]
 
 

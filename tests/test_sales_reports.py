@@ -1,4 +1,4 @@
-"""Sales page reports against their reference SQL, on the regular and the odd tables."""
+"""Sales page reports against the same reports written as SQL, on the regular and the odd tables."""
 
 import pytest
 
@@ -20,6 +20,8 @@ REPORTS = [
     (S.growth_category_ytd_to_date, S.GROWTH_CATEGORY_YTD_TO_DATE_SQL),
     (S.growth_all_dimensions, S.GROWTH_ALL_DIMENSIONS_SQL),
     (S.growth_history_brand_monthly, S.GROWTH_HISTORY_BRAND_MONTHLY_SQL),
+    (S.growth_history_category_quarterly, S.GROWTH_HISTORY_CATEGORY_QUARTERLY_SQL),
+    (S.kpi_history_daily_to_date, S.KPI_HISTORY_DAILY_TO_DATE_SQL),
     (S.team_scorecard, S.TEAM_SCORECARD_SQL),
     (S.brand_rank_ytd, S.BRAND_RANK_YTD_SQL),
 ]

@@ -1,4 +1,4 @@
-"""Streaming jobs: final state against the reference SQL, and restarts over files arriving in batches."""
+"""Streaming jobs: final state against the same jobs written as SQL, and restarts over files arriving in batches."""
 
 import os
 
