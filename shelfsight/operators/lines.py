@@ -9,6 +9,7 @@ the greatest RowSeq per LineID.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from shelfsight.sources.sinks import SnapshotTable
@@ -40,32 +41,79 @@ def latest_versions(lines: DataFrame, key: str = "LineID", order_by: str = "RowS
 class LatestByKeyTable:
     """A current-state table keeping, per key, the row with the greatest order value.
 
-    ``merge`` writes a new snapshot holding the latest row of every key in the
-    stored table and the batch. A stored row is replaced only by a greater
-    order value, so merging the same rows again, in any order or split into
-    several batches, gives the same table; a replayed merge is harmless.
+    Storage is a base snapshot plus an append-only change log:
+
+    * ``append(batch, batch_id)`` writes the batch's latest row per key as log
+      partition ``batch_id`` (overwritten if the same batch comes again, so a
+      replayed micro-batch is harmless). Its cost grows with the batch, not
+      with the table.
+    * ``current()`` merges the base with the log entries written after it.
+    * ``compact()`` folds the log into a new base snapshot; ``merge(batch)``
+      folds a batch straight into a new base.
+
+    A stored row is only ever replaced by one with a greater order value, so
+    the current state does not depend on batch boundaries, arrival order or
+    repeated deliveries.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, order_by: str, columns: list[str]):
-        self.snapshots = SnapshotTable(spark, root)
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.base = SnapshotTable(spark, f"{self.root}/base")
+        self.log = f"{self.root}/log"
         self.key = key
         self.order_by = order_by
         self.columns = list(columns)
 
-    def current(self) -> DataFrame | None:
-        stored = self.snapshots.read()
-        return None if stored is None else stored.select(*self.columns)
+    def _log_after(self, folded: int) -> DataFrame | None:
+        try:
+            entries = self.spark.read.parquet(self.log)
+        except AnalysisException:
+            return None
+        # the log is partitioned by batch id, so this filter prunes whole folders
+        return entries.where(F.col("batch") > folded).select(*self.columns)
 
     def current_version(self) -> int | None:
-        return self.snapshots.version()
+        return self.base.version()
+
+    def current(self) -> DataFrame | None:
+        version, folded = self.base.state()
+        parts = []
+        if version is not None:
+            parts.append(self.base.read().select(*self.columns))
+        recent = self._log_after(folded)
+        if recent is not None:
+            parts.append(recent)
+        if not parts:
+            return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return latest_versions(rows, self.key, self.order_by) if recent is not None else rows
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        latest = latest_versions(batch.select(*self.columns), self.key, self.order_by)
+        latest.write.mode("overwrite").parquet(f"{self.log}/batch={batch_id}")
+
+    def _last_logged(self) -> int:
+        try:
+            top = self.spark.read.parquet(self.log).agg(F.max("batch")).first()[0]
+        except AnalysisException:
+            return -1
+        return -1 if top is None else int(top)
+
+    def compact(self) -> DataFrame | None:
+        """Fold every logged batch into a new base snapshot and return the current state."""
+        state = self.current()
+        if state is not None:
+            self.base.write(state, tag=self._last_logged())
+        return self.current()
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        """Merge ``batch`` into the table and return the new current state."""
+        """Merge ``batch`` (and any logged batches) into a new base snapshot; return the current state."""
         rows = batch.select(*self.columns)
         stored = self.current()
         if stored is not None:
             rows = stored.unionByName(rows)
-        self.snapshots.write(latest_versions(rows, self.key, self.order_by))
+        self.base.write(latest_versions(rows, self.key, self.order_by), tag=self._last_logged())
         return self.current()
 
 

@@ -23,18 +23,26 @@ class SnapshotTable:
     def _pointer(self) -> str:
         return f"{self.root}/_current"
 
-    def version(self) -> int | None:
+    def state(self) -> tuple[int | None, int]:
+        """(current version or None, the tag stored with it)."""
         try:
             rows = self.spark.read.text(self._pointer).collect()
         except AnalysisException:
-            return None
-        return int(rows[0][0]) if rows else None
+            return None, -1
+        if not rows:
+            return None, -1
+        version, _, tag = rows[0][0].partition(" ")
+        return int(version), int(tag or -1)
+
+    def version(self) -> int | None:
+        return self.state()[0]
 
-    def write(self, df: DataFrame, version: int | None = None) -> int:
+    def write(self, df: DataFrame, version: int | None = None, tag: int = -1) -> int:
+        """Write ``df`` as a new version and point the table at it; ``tag`` is kept with the pointer."""
         if version is None:
             version = (self.version() or 0) + 1
         df.write.mode("overwrite").parquet(f"{self.root}/v{version}")
-        self.spark.createDataFrame([(str(version),)], "value string").coalesce(1) \
+        self.spark.createDataFrame([(f"{version} {tag}",)], "value string").coalesce(1) \
             .write.mode("overwrite").text(self._pointer)
         return version
 

@@ -104,14 +104,16 @@ def ingest_stream(spark: SparkSession, source: str, out: StreamOutputs, trigger:
 
 def upsert_stream(spark: SparkSession, source: str, out: StreamOutputs,
                   trigger: dict | None = None) -> LineVersionTable:
-    """Merge every micro-batch into the current-state line table keyed by LineID.
+    """Log every micro-batch into the current-state line table keyed by LineID.
 
-    The merge keeps the greatest RowSeq per line, so a micro-batch replayed
-    after a failure, or a version arriving after a later one, changes nothing.
+    Each micro-batch adds its latest version per line to the table's change
+    log under its batch id, so the work per batch grows with the batch and a
+    replayed batch rewrites the same entry. Reads keep the greatest RowSeq per
+    line; ``table.compact()`` folds the log into a new base when convenient.
     """
     table = LineVersionTable(spark, out.table("line_versions"))
     stream = order_line_stream(spark, source)
-    _run(stream.writeStream.foreachBatch(lambda batch, _: table.merge(batch)), f"{out.checkpoints}/upsert", trigger)
+    _run(stream.writeStream.foreachBatch(table.append), f"{out.checkpoints}/upsert", trigger)
     return table
 
 
@@ -120,7 +122,7 @@ def latest_stock_stream(spark: SparkSession, source: str, out: StreamOutputs,
     """Keep the latest stock reading (greatest RowSeq) per SKU, even when that reading is null."""
     table = LatestByKeyTable(spark, out.table("latest_stock"), "SKU", "RowSeq", ["SKU", "Stock", "RowSeq", "LoadedAt"])
     stream = order_line_stream(spark, source).select("SKU", "Stock", "RowSeq", "LoadedAt")
-    _run(stream.writeStream.foreachBatch(lambda batch, _: table.merge(batch)), f"{out.checkpoints}/stock", trigger)
+    _run(stream.writeStream.foreachBatch(table.append), f"{out.checkpoints}/stock", trigger)
     return table
 
 

@@ -63,3 +63,20 @@ def test_line_table_merge_is_order_and_batch_independent(spark, odd, scratch):
     table.merge(raw)
     same_rows([tuple(r) for r in table.current().collect()], expected)
     assert table.current_version() == 4
+
+
+def test_line_table_log_and_compaction(spark, odd, scratch):
+    raw = read_order_lines(spark, odd)
+    expected = [tuple(r) for r in latest_versions(raw).collect()]
+    newest_first = raw.withColumn("_b", F.ntile(3).over(Window.orderBy(F.col("RowSeq").desc())))
+    table = LineVersionTable(spark, f"{scratch}/log")
+    table.append(newest_first.where(F.col("_b") == 1).drop("_b"), 0)
+    table.append(newest_first.where(F.col("_b") == 2).drop("_b"), 1)
+    table.append(newest_first.where(F.col("_b") == 2).drop("_b"), 1)  # a replayed batch
+    table.compact()
+    table.append(newest_first.where(F.col("_b") == 3).drop("_b"), 2)
+    table.append(raw, 3)
+    same_rows([tuple(r) for r in table.current().collect()], expected)
+    table.compact()
+    assert table.base.state() == (2, 3)
+    same_rows([tuple(r) for r in table.current().collect()], expected)
