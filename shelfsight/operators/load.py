@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfsight.operators.ingest import enrich, split_on_order_date
-from shelfsight.sources.tables import ORDER_LINE_COLUMNS
+from shelfsight.sources.tables import ORDER_LINE_COLUMNS, ORDER_LINES_SCHEMA
 
 ENRICHED_COLUMNS = ORDER_LINE_COLUMNS + ["Sales", "StockValue", "Profit", "BuyerName"]
 
@@ -50,5 +51,16 @@ def load_lines(spark: SparkSession, raw: DataFrame, out_dir: str, with_measures:
 
 
 def read_loaded(spark: SparkSession, path: str, with_measures: bool = False) -> DataFrame:
+    """The written line table, typed (OrderDate a date) and optionally with its measures."""
     cols = ENRICHED_COLUMNS if with_measures else ORDER_LINE_COLUMNS
-    return spark.read.parquet(path).select(*[F.col(c) for c in cols])
+    return spark.read.schema(loaded_schema(with_measures)).parquet(path).select(*[F.col(c) for c in cols])
+
+
+def loaded_schema(with_measures: bool = False) -> T.StructType:
+    fields = [T.StructField(f.name, T.DateType() if f.name == "OrderDate" else f.dataType)
+              for f in ORDER_LINES_SCHEMA.fields]
+    if with_measures:
+        money = T.DecimalType(38, 4)
+        fields += [T.StructField("Sales", money), T.StructField("StockValue", money),
+                   T.StructField("Profit", money), T.StructField("BuyerName", T.StringType())]
+    return T.StructType(fields)

@@ -36,27 +36,52 @@ ORDER_LINES_SCHEMA = T.StructType([
 
 ORDER_LINE_COLUMNS = [f.name for f in ORDER_LINES_SCHEMA.fields]
 
+# The brand list: one row per listed brand.
+BRANDS_SCHEMA = T.StructType([
+    T.StructField("BrandName", T.StringType()),
+    T.StructField("CategoryName", T.StringType()),
+    T.StructField("TeamID", T.LongType()),
+    T.StructField("BuyerFirstName", T.StringType()),
+    T.StructField("BuyerLastName", T.StringType()),
+    T.StructField("LaunchDate", T.DateType()),
+    T.StructField("ListPrice", MONEY),
+])
+
+# The buying teams: one row per team.
+TEAMS_SCHEMA = T.StructType([
+    T.StructField("TeamID", T.LongType()),
+    T.StructField("TeamName", T.StringType()),
+    T.StructField("LeadFirstName", T.StringType()),
+    T.StructField("LeadLastName", T.StringType()),
+    T.StructField("OpenedOn", T.DateType()),
+])
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` (one Parquet file or folder) under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a Parquet table; with a known schema no job is spent inferring it.
+
+    Parquet binds the declared columns to the file's columns by name.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def read_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw order lines, columns in their documented order."""
-    return read_table(spark, tables_dir, "order_lines").select(*ORDER_LINE_COLUMNS)
+    return read_table(spark, tables_dir, "order_lines", ORDER_LINES_SCHEMA)
 
 
 def read_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "brands")
+    return read_table(spark, tables_dir, "brands", BRANDS_SCHEMA)
 
 
 def read_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "teams")
+    return read_table(spark, tables_dir, "teams", TEAMS_SCHEMA)
 
 
 def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
