@@ -91,7 +91,9 @@ def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
     Columns the file lacks come back null, extra columns are dropped, and the
     file's column order does not matter.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
     present = set(raw.columns)
     cols = []
     for field in ORDER_LINES_SCHEMA.fields:
