@@ -5,6 +5,8 @@ copies are dropped with streaming state), and keeps its progress in a
 checkpoint folder, so a stopped job restarts where it left off without losing
 or repeating rows. ``trigger`` defaults to processing everything available
 and stopping; pass ``{"processingTime": "1 minute"}`` to run continuously.
+Stateful jobs keep their state in RocksDB, split over ``state_partitions``
+partitions (the cluster's core count unless given).
 
 Aggregated figures are small (a few rows per group), so their streaming
 state is written out whole after every micro-batch as a versioned snapshot;
@@ -58,8 +60,44 @@ def _dated(stream: DataFrame) -> DataFrame:
     return enrich(tagged.where(F.col(PARSED).isNotNull()).withColumn("OrderDate", F.col(PARSED)).drop(PARSED))
 
 
-def _run(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
+# State store kept on local disk by RocksDB and checkpointed incrementally, so state far
+# larger than executor memory (every RowSeq ever seen, for instance) stays workable.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> dict[str, str]:
+    """Settings a stateful stream is started with.
+
+    The number of state partitions is fixed when a checkpoint is first created;
+    by default it is the cluster's total number of cores, so every core owns
+    a share of the state whatever size the cluster has.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+    }
+
+
+def _run(writer, checkpoint: str, trigger: dict | None, spark: SparkSession | None = None,
+         state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; with ``spark`` given, start it with the stateful-stream settings.
+
+    A streaming query copies the session's settings when it starts, so the
+    caller's session is restored right after.
+    """
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW))
+    settings = _stream_settings(spark, state_partitions) if spark is not None else {}
+    saved = {k: spark.conf.get(k, None) for k in settings} if spark is not None else {}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        query = writer.start()
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     if not trigger or "availableNow" in trigger or "once" in trigger:
         query.awaitTermination()
     return query
@@ -85,7 +123,7 @@ class StreamOutputs:
 
 
 def ingest_stream(spark: SparkSession, source: str, out: StreamOutputs, trigger: dict | None = None,
-                  horizon: str | None = None) -> tuple[str, str]:
+                  horizon: str | None = None, state_partitions: int | None = None) -> tuple[str, str]:
     """Append arriving lines, once per RowSeq, to the typed line table and the quarantine.
 
     Both outputs are Parquet file sinks, which commit each micro-batch exactly
@@ -96,9 +134,10 @@ def ingest_stream(spark: SparkSession, source: str, out: StreamOutputs, trigger:
     typed = (tagged.where(F.col(PARSED).isNotNull()).withColumn("OrderDate", F.col(PARSED))
              .select(*ORDER_LINE_COLUMNS))
     quarantine = tagged.where(F.col(PARSED).isNull()).select(*ORDER_LINE_COLUMNS)
-    _run(typed.writeStream.format("parquet").option("path", typed_path), f"{out.checkpoints}/lines", trigger)
+    _run(typed.writeStream.format("parquet").option("path", typed_path), f"{out.checkpoints}/lines", trigger,
+         spark, state_partitions)
     _run(quarantine.writeStream.format("parquet").option("path", quarantine_path),
-         f"{out.checkpoints}/quarantine", trigger)
+         f"{out.checkpoints}/quarantine", trigger, spark, state_partitions)
     return typed_path, quarantine_path
 
 
@@ -127,7 +166,8 @@ def latest_stock_stream(spark: SparkSession, source: str, out: StreamOutputs,
 
 
 def period_kpis_stream(spark: SparkSession, source: str, out: StreamOutputs, as_of: dt.date | str = "2024-09-30",
-                       trigger: dict | None = None, horizon: str | None = None) -> SnapshotTable:
+                       trigger: dict | None = None, horizon: str | None = None,
+                       state_partitions: int | None = None) -> SnapshotTable:
     """Keep YTD, QTD and MTD sales against last year's windows current.
 
     The streaming state is six running sums; after every micro-batch the three
@@ -153,12 +193,13 @@ def period_kpis_stream(spark: SparkSession, source: str, out: StreamOutputs, as_
 
     table = SnapshotTable(spark, out.table("period_kpis"))
     _run(totals.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(table, finish)),
-         f"{out.checkpoints}/kpis", trigger)
+         f"{out.checkpoints}/kpis", trigger, spark, state_partitions)
     return table
 
 
 def monthly_sales_cutoff_stream(spark: SparkSession, source: str, out: StreamOutputs, grace_days: int = 7,
-                                trigger: dict | None = None, horizon: str | None = None) -> SnapshotTable:
+                                trigger: dict | None = None, horizon: str | None = None,
+                                state_partitions: int | None = None) -> SnapshotTable:
     """Month sales per category, split into lines loaded before the month closed and after.
 
     A line is on time when it was loaded before its month closed (``grace_days``
@@ -181,12 +222,13 @@ def monthly_sales_cutoff_stream(spark: SparkSession, source: str, out: StreamOut
 
     table = SnapshotTable(spark, out.table("monthly_sales_cutoff"))
     _run(figures.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(table, finish)),
-         f"{out.checkpoints}/cutoff", trigger)
+         f"{out.checkpoints}/cutoff", trigger, spark, state_partitions)
     return table
 
 
 def turnover_stream(spark: SparkSession, source: str, out: StreamOutputs, dim: str = "BrandName",
-                    trigger: dict | None = None, horizon: str | None = None) -> SnapshotTable:
+                    trigger: dict | None = None, horizon: str | None = None,
+                    state_partitions: int | None = None) -> SnapshotTable:
     """Keep per group and month number the sums and latest stock reading turnover is built from.
 
     The state has at most twelve rows per group; :func:`turnover_status_from`
@@ -200,7 +242,7 @@ def turnover_stream(spark: SparkSession, source: str, out: StreamOutputs, dim: s
         F.max_by("Stock", "RowSeq").alias("Stock"))
     table = SnapshotTable(spark, out.table("turnover_months"))
     _run(monthly.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(table)),
-         f"{out.checkpoints}/turnover", trigger)
+         f"{out.checkpoints}/turnover", trigger, spark, state_partitions)
     return table
 
 
