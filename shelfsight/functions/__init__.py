@@ -3,3 +3,5 @@
 from shelfsight.functions.dates import (
     MONTH_ABBR, ORDER_DATE_FORMAT, ORDER_DATE_PATTERN, clamp_date, parse_order_date,
 )
+
+__all__ = ["MONTH_ABBR", "ORDER_DATE_FORMAT", "ORDER_DATE_PATTERN", "clamp_date", "parse_order_date"]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfsight.functions.ratios import growth
 from shelfsight.operators.ingest import dated_sales
 from shelfsight.operators.periods import RANGES, any_window, comparisons
-from shelfsight.operators.turnover import _roll_up, with_stock_status
+from shelfsight.operators.turnover import roll_up_months, with_stock_status
 
 PAGE_DIMENSIONS = {"Category": "CategoryName", "Team": "TeamID", "Brand": "BrandName"}
 DRILL_CHILD = {"Category": "BrandName", "Team": "BrandName", "Brand": "SubcategoryName"}
@@ -101,7 +101,7 @@ def inventory_page(lines: DataFrame, order_by: str = "RowSeq") -> DataFrame:
                     F.coalesce(F.sum("Quantity"), F.lit(0)).alias("Quantity"),
                     F.max_by("StockValue", order_by).alias("StockValue"),
                     F.max_by("Stock", order_by).alias("Stock")))
-    report = _roll_up(monthly, ["Dimension", "Member"], "12M")
+    report = roll_up_months(monthly, ["Dimension", "Member"], "12M")
     by_value = with_stock_status(report, "DollarTurnover").withColumnRenamed("TurnoverStatus", "DollarStatus")
     rated = with_stock_status(by_value, "Turnover")
     return rated.select("Dimension", "Member", "AvgSales_12M", "StockValue", "DollarTurnover", "DollarStatus",

@@ -77,7 +77,7 @@ def turnover_series(lines: DataFrame, dim: str = "Brand", as_of=None, n_month: i
                           F.col("StockValue").cast("double").alias("StockValue"), "Stock")
 
 
-def _roll_up(monthly: DataFrame, keys: list[str], suffix: str) -> DataFrame:
+def roll_up_months(monthly: DataFrame, keys: list[str], suffix: str) -> DataFrame:
     """Level two over level-one rows keyed by ``keys`` + ``_month``."""
     ordered = F.sort_array(F.collect_list(F.struct("_month", "Sales", "Quantity")))
     n = F.count(F.lit(1))
@@ -113,7 +113,7 @@ def turnover(lines: DataFrame, dim: str = "Brand", n_month: int = 12, as_of=None
     else:
         lo, hi = trailing_window(as_of, n_month)
         monthly = _monthly(dated.where(d.between(F.lit(lo), F.lit(hi))), [F.col(col)], month_index(d), order_by)
-    return _roll_up(monthly, [col], f"{n_month}M")
+    return roll_up_months(monthly, [col], f"{n_month}M")
 
 
 def with_stock_status(report: DataFrame, measure: str = "Turnover") -> DataFrame:

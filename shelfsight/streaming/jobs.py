@@ -27,7 +27,7 @@ from shelfsight.functions.ratios import growth
 from shelfsight.operators.ingest import PARSED, enrich, with_parsed_order_date
 from shelfsight.operators.lines import LatestByKeyTable, LineVersionTable
 from shelfsight.operators.periods import RANGES, any_window, comparisons
-from shelfsight.operators.turnover import _roll_up, with_stock_status
+from shelfsight.operators.turnover import roll_up_months, with_stock_status
 from shelfsight.sources.sinks import SnapshotTable
 from shelfsight.sources.tables import ORDER_LINE_COLUMNS, ORDER_LINES_SCHEMA, stream_path
 
@@ -248,4 +248,4 @@ def turnover_stream(spark: SparkSession, source: str, out: StreamOutputs, dim: s
 
 def turnover_status_from(monthly: DataFrame, dim: str = "BrandName", measure: str = "Turnover") -> DataFrame:
     """Days of supply and rating per group from the monthly snapshot of :func:`turnover_stream`."""
-    return with_stock_status(_roll_up(monthly, [dim], "12M"), measure)
+    return with_stock_status(roll_up_months(monthly, [dim], "12M"), measure)

@@ -9,7 +9,6 @@ not depend on how the input is partitioned.
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfsight.operators import growth, kpis, matrix, pnl, turnover
 from shelfsight.operators.load import load_lines, read_loaded
