@@ -47,9 +47,9 @@ def stream_period_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_monthly_sales_late_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month sales per category closed one week after month end, with the lines that came too late."""
-    table = jobs.monthly_sales_cutoff_stream(spark, table_path(tables_dir, "order_lines"),
-                                             _outputs(spark, "stream-cutoff"))
-    return table.read()
+    tables = jobs.monthly_sales_cutoff_stream(spark, table_path(tables_dir, "order_lines"),
+                                              _outputs(spark, "stream-cutoff"))
+    return tables.figures.read()
 
 
 def stream_turnover_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -197,14 +198,34 @@ def period_kpis_stream(spark: SparkSession, source: str, out: StreamOutputs, as_
     return table
 
 
+@dataclass(frozen=True)
+class CutoffTables:
+    """Outputs of the monthly cut-off stream.
+
+    ``figures`` holds the latest figures of every month (a snapshot);
+    ``closed`` receives each month's on-time figures once, in the micro-batch
+    in which the month closes.
+    """
+    figures: SnapshotTable
+    closed: str
+
+    def read_closed(self) -> DataFrame | None:
+        spark = self.figures.spark
+        try:
+            return spark.read.parquet(self.closed).drop("batch")
+        except AnalysisException:
+            return None
+
+
 def monthly_sales_cutoff_stream(spark: SparkSession, source: str, out: StreamOutputs, grace_days: int = 7,
                                 trigger: dict | None = None, horizon: str | None = None,
-                                state_partitions: int | None = None) -> SnapshotTable:
+                                state_partitions: int | None = None) -> CutoffTables:
     """Month sales per category, split into lines loaded before the month closed and after.
 
     A line is on time when it was loaded before its month closed (``grace_days``
-    after the month's end). Lines loaded later can only add to the late
-    figures, so a month's on-time figures are final once it has closed.
+    after the month's end). The stream's clock is the latest LoadedAt seen: when
+    it passes a month's close, that month's on-time figures are appended once to
+    the closed table. Lines loaded later only add to the late figures.
     """
     lines = _dated(once_per_row(order_line_stream(spark, source), horizon))
     d = F.col("OrderDate")
@@ -214,16 +235,29 @@ def monthly_sales_cutoff_stream(spark: SparkSession, source: str, out: StreamOut
         F.sum(F.when(on_time, sales).otherwise(F.lit(0))).alias("_sales"),
         F.count_if(on_time).alias("Lines"),
         F.sum(F.when(~on_time, sales).otherwise(F.lit(0))).alias("_late_sales"),
-        F.count_if(~on_time).alias("LateLines"))
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select("Year", "Month", "CategoryName", F.col("_sales").cast("double").alias("Sales"),
-                            "Lines", F.col("_late_sales").cast("double").alias("LateSales"), "LateLines")
+        F.count_if(~on_time).alias("LateLines"),
+        F.max("LoadedAt").alias("_last_loaded"))
+    tables = CutoffTables(SnapshotTable(spark, out.table("monthly_sales_cutoff")), out.table("closed_months"))
+    keys = ["Year", "Month", "CategoryName"]
 
-    table = SnapshotTable(spark, out.table("monthly_sales_cutoff"))
-    _run(figures.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(table, finish)),
+    def write(batch: DataFrame, batch_id: int) -> None:
+        current = batch.select(*keys, F.col("_sales").cast("double").alias("Sales"), "Lines",
+                               F.col("_late_sales").cast("double").alias("LateSales"), "LateLines")
+        tables.figures.write(current, version=batch_id + 1)
+        # the state holds one row per month and category, so its latest LoadedAt is one small aggregate
+        clock = batch.agg(F.unix_micros(F.max("_last_loaded"))).first()[0]
+        if clock is None:
+            return
+        closes = F.unix_micros(month_close(F.make_date("Year", "Month", F.lit(1)), grace_days))
+        closed = current.where(closes <= F.lit(clock)).select(*keys, "Sales", "Lines")
+        done = tables.read_closed()
+        if done is not None:
+            closed = closed.join(done.select(*keys), [closed[k].eqNullSafe(done[k]) for k in keys], "left_anti")
+        closed.write.mode("overwrite").parquet(f"{tables.closed}/batch={batch_id}")
+
+    _run(figures.writeStream.outputMode("complete").foreachBatch(write),
          f"{out.checkpoints}/cutoff", trigger, spark, state_partitions)
-    return table
+    return tables
 
 
 def turnover_stream(spark: SparkSession, source: str, out: StreamOutputs, dim: str = "BrandName",

@@ -64,3 +64,23 @@ def test_restarts_neither_lose_nor_repeat(spark, odd, scratch):
 
     same_rows([tuple(r) for r in table.current().collect()],
               [tuple(r) for r in latest_versions(read_order_lines(spark, odd)).collect()])
+
+
+def test_closed_months_are_emitted_once_with_final_on_time_figures(spark, odd, scratch):
+    landing = os.path.join(scratch, "landing")
+    out = jobs.StreamOutputs(os.path.join(scratch, "out"))
+    source = f"{landing}/*"
+    for part in (1, 2, 3):
+        _land(spark, odd, landing, part)
+        tables = jobs.monthly_sales_cutoff_stream(spark, source, out)
+    closed = tables.read_closed()
+    keys = ["Year", "Month", "CategoryName"]
+    assert closed.count() == closed.select(*keys).distinct().count() > 0
+    final = tables.figures.read()
+    joined = closed.alias("c").join(final.alias("f"), [F.col(f"c.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys])
+    assert joined.count() == closed.count()
+    assert joined.where((F.col("c.Lines") != F.col("f.Lines"))
+                        | (F.abs(F.col("c.Sales") - F.col("f.Sales")) > 1e-6)).count() == 0
+    # every closed month closed before the latest load time seen
+    last = spark.read.parquet(f"{landing}/*").agg(F.max("LoadedAt")).first()[0]
+    assert closed.where(F.make_date("Year", "Month", F.lit(1)) > F.lit(last.date())).count() == 0
