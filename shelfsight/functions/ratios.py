@@ -21,12 +21,20 @@ def as_double(c: Column) -> Column:
     return c.cast("double")
 
 
-def growth(current: Column, prior: Column) -> Column:
+def growth(current: Column, prior: Column, nan: bool = False) -> Column:
     """current / prior - 1 as a fraction; null when prior is null or zero.
 
-    No sign correction is applied for a negative prior total.
+    No sign correction is applied for a negative prior total. With
+    ``nan=True`` an undefined growth is NaN instead of null (NaN then spreads
+    through any later sum, which is why null is the default).
     """
-    return F.try_divide(as_double(current), as_double(prior)) - F.lit(1.0)
+    value = F.try_divide(as_double(current), as_double(prior)) - F.lit(1.0)
+    return undefined_as_nan(value) if nan else value
+
+
+def undefined_as_nan(value: Column) -> Column:
+    """Null replaced by NaN, for consumers that expect NaN as the "undefined" marker."""
+    return F.coalesce(value, F.lit(float("nan")))
 
 
 def days_of_supply(stock: Column, average: Column) -> Column:

@@ -37,12 +37,13 @@ def _current_and_prior(comp: Comparison, metric: Column, d: Column) -> tuple[Col
 
 
 def growth_by(lines: DataFrame, dim: str, range_: str = "YTD", as_of: dt.date | str = "2024-09-30",
-              metric: str = "Sales", to_date: bool = False, label: str | None = None) -> DataFrame:
+              metric: str = "Sales", to_date: bool = False, label: str | None = None,
+              nan: bool = False) -> DataFrame:
     """(<group column>, <label>, <label>_Growth) for one comparison.
 
     ``label`` defaults to the range name. The current total skips nulls and is
     0 when the group's current lines carry no value; growth is null when the
-    group has no prior line or its prior total is 0.
+    group has no prior line or its prior total is 0 (NaN with ``nan=True``).
     """
     col = dimension_column(dim)
     label = label or range_
@@ -55,7 +56,7 @@ def growth_by(lines: DataFrame, dim: str, range_: str = "YTD", as_of: dt.date |
             .agg(cur.alias("_cur"), prior.alias("_prior"))
             .where(F.col("_cur").isNotNull())
             .select(col, F.col("_cur").cast("double").alias(label),
-                    growth(F.col("_cur"), F.col("_prior")).alias(f"{label}_Growth")))
+                    growth(F.col("_cur"), F.col("_prior"), nan).alias(f"{label}_Growth")))
 
 
 def growth_all_dimensions(lines: DataFrame, as_of: dt.date | str = "2024-09-30", metric: str = "Sales",

@@ -21,12 +21,12 @@ def _total_type(df: DataFrame, metric: str) -> str:
 
 
 def period_kpis(lines: DataFrame, metric: str = "Sales", as_of: dt.date | str = "2024-09-30",
-                to_date: bool = False) -> DataFrame:
+                to_date: bool = False, nan: bool = False) -> DataFrame:
     """Three rows, YTD, QTD and MTD: (Range, CurrentPeriod, LastPeriod, Growth).
 
     One pass over the lines: six conditional sums in a single aggregate over the
     rows that fall in any window. Null values are skipped and an empty window
-    totals 0. Growth is null when LastPeriod is 0.
+    totals 0. Growth is null when LastPeriod is 0 (NaN with ``nan=True``).
     """
     comps = comparisons(as_of, to_date)
     dated = dated_sales(lines)
@@ -45,7 +45,7 @@ def period_kpis(lines: DataFrame, metric: str = "Sales", as_of: dt.date | str =
                  F.col(f"prior_{r}").cast(kind).alias("LastPeriod"))
         for r in RANGES])
     return (totals.select(F.inline(rows))
-            .withColumn("Growth", growth(F.col("CurrentPeriod"), F.col("LastPeriod"))))
+            .withColumn("Growth", growth(F.col("CurrentPeriod"), F.col("LastPeriod"), nan)))
 
 
 def _date_range(start: str, end: str, name: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.functions.dates import MONTH_ABBR
+from shelfsight.functions.ratios import undefined_as_nan
 from shelfsight.operators.growth import dimension_column
 from shelfsight.operators.ingest import dated_sales
 
@@ -25,19 +26,20 @@ def drill_child(parent: str) -> str:
     return "SubcategoryName" if dimension_column(parent) == "BrandName" else "BrandName"
 
 
-def _month_cells(month, value):
-    return [F.sum(F.when(month == i, F.coalesce(value, F.lit(0)))).cast("double").alias(name)
-            for i, name in enumerate(MONTH_ABBR, start=1)]
+def _month_cells(month, value, nan: bool = False):
+    cells = [F.sum(F.when(month == i, F.coalesce(value, F.lit(0)))).cast("double") for i in range(1, 13)]
+    return [(undefined_as_nan(c) if nan else c).alias(name) for c, name in zip(cells, MONTH_ABBR)]
 
 
 def monthly_matrix(lines: DataFrame, year: int = 2024, dim: str = "Category", member=_NOT_GIVEN,
-                   metric: str = "Sales") -> DataFrame:
+                   metric: str = "Sales", nan: bool = False) -> DataFrame:
     """Sales per group and month of ``year``: (<group>, Jan, ..., Dec).
 
     Without ``member`` the rows are the groups of ``dim``. With a member (any
     value, including team 0 or an empty string; ``None`` selects the null
     group) only that member's lines count and the rows are its children:
-    subcategories for a brand, brands otherwise.
+    subcategories for a brand, brands otherwise. With ``nan=True`` a month
+    without lines is NaN instead of null.
     """
     parent = dimension_column(dim)
     dated = dated_sales(lines)
@@ -47,7 +49,7 @@ def monthly_matrix(lines: DataFrame, year: int = 2024, dim: str = "Category", me
     if member is not _NOT_GIVEN:
         rows = rows.where(F.col(parent).eqNullSafe(F.lit(member)))
         group = drill_child(parent)
-    return rows.groupBy(group).agg(*_month_cells(F.month(d), F.col(metric)))
+    return rows.groupBy(group).agg(*_month_cells(F.month(d), F.col(metric), nan))
 
 
 def matrix_all_years(lines: DataFrame, dim: str = "Category", metric: str = "Sales") -> DataFrame:

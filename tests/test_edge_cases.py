@@ -165,3 +165,12 @@ def test_ramp_turnover_merges_years_by_month_number(ramp):
     t = turnover.turnover(ramp, "Brand", 3, as_of="2024-02-29").first()
     assert t["Quantity_3M"] == [12, 13, 14]
     assert (t["AvgQuantity_3M"], t["Stock"], t["Turnover"]) == (13, 86, 198)
+
+
+def test_nan_marks_undefined_values_when_asked(edge):
+    kpi = {r["Range"]: r for r in kpis.period_kpis(edge, "Sales", "2024-02-29", nan=True).collect()}
+    assert math.isnan(kpi["MTD"]["Growth"]) and not math.isnan(kpi["YTD"]["Growth"])
+    birch = {r["BrandName"]: r for r in growth.growth_by(edge, "Brand", "YTD", nan=True).collect()}["Birch"]
+    assert birch["YTD"] == 340 and math.isnan(birch["YTD_Growth"])
+    apparel = {r["CategoryName"]: r for r in matrix.monthly_matrix(edge, 2024, "Category", nan=True).collect()}
+    assert apparel["Apparel"]["Feb"] == 240 and math.isnan(apparel["Apparel"]["Jan"])
