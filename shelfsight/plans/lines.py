@@ -131,9 +131,9 @@ SELECT * FROM issues
 
 LATE_LINES_BY_TEAM_SQL = DATED_LINES_SQL + """
 SELECT TeamID, COUNT(*) AS Lines,
-       COUNT(*) FILTER (WHERE LoadedAt >= CAST(date_trunc('month', OrderDate) + INTERVAL 1 MONTH + INTERVAL 7 DAY
-                                               AS TIMESTAMPTZ)) AS LateLines,
-       CAST(COUNT(*) FILTER (WHERE LoadedAt >= CAST(date_trunc('month', OrderDate) + INTERVAL 1 MONTH
-                                                    + INTERVAL 7 DAY AS TIMESTAMPTZ)) AS DOUBLE) / COUNT(*) AS LateShare
+       COUNT(*) FILTER (WHERE LoadedAt >= timezone('UTC', CAST(date_trunc('month', OrderDate) + INTERVAL 1 MONTH
+                                                        + INTERVAL 7 DAY AS TIMESTAMP))) AS LateLines,
+       CAST(COUNT(*) FILTER (WHERE LoadedAt >= timezone('UTC', CAST(date_trunc('month', OrderDate) + INTERVAL 1 MONTH
+                                                             + INTERVAL 7 DAY AS TIMESTAMP))) AS DOUBLE) / COUNT(*) AS LateShare
 FROM lines GROUP BY TeamID
 """

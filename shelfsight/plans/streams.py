@@ -83,7 +83,7 @@ STREAM_PERIOD_KPIS_SQL = PERIOD_KPIS_SALES_SQL.replace(
 
 STREAM_MONTHLY_SALES_LATE_CUTOFF_SQL = _DISTINCT_DATED_LINES_SQL + """
 , classified AS (
-  SELECT *, LoadedAt < CAST(date_trunc('month', OrderDate) + INTERVAL 1 MONTH + INTERVAL 7 DAY AS TIMESTAMPTZ)
+  SELECT *, LoadedAt < timezone('UTC', CAST(date_trunc('month', OrderDate) + INTERVAL 1 MONTH + INTERVAL 7 DAY AS TIMESTAMP))
             AS on_time
   FROM lines
 )
