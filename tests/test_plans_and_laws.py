@@ -90,3 +90,29 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     for report in (lambda t: turnover.turnover(t, "Brand"), lambda t: growth.growth_all_dimensions(t),
                    lambda t: kpis.kpi_history(t, "2024-01-01", "2024-03-31")):
         same_rows([tuple(r) for r in report(shuffled).collect()], [tuple(r) for r in report(raw).collect()])
+
+
+@pytest.mark.parametrize("report", [
+    lambda t: growth.growth_by(t, "Brand", "YTD"),
+    lambda t: growth.growth_all_dimensions(t),
+    lambda t: matrix.monthly_matrix(t, 2024, "Brand"),
+    lambda t: turnover.turnover(t, "SKU"),
+    lambda t: pnl.monthly_pnl(t),
+])
+def test_grouped_reports_combine_before_the_shuffle(spark, sf001, report):
+    # a hot brand or product collapses to one partial row per task before any exchange
+    plan = _plan(report(read_order_lines(spark, sf001)))
+    first_exchange = plan.rindex("Exchange hashpartitioning")
+    assert "partial_" in plan[first_exchange:]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd):
+    jobs = [line_jobs.quality_report, line_jobs.late_lines_by_team, sales.kpi_history_daily]
+    expected = [[tuple(r) for r in job(spark, odd).collect()] for job in jobs]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for job, rows in zip(jobs, expected):
+            same_rows([tuple(r) for r in job(spark, odd).collect()], rows)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
