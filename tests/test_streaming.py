@@ -84,3 +84,10 @@ def test_closed_months_are_emitted_once_with_final_on_time_figures(spark, odd, s
     # every closed month closed before the latest load time seen
     last = spark.read.parquet(f"{landing}/*").agg(F.max("LoadedAt")).first()[0]
     assert closed.where(F.make_date("Year", "Month", F.lit(1)) > F.lit(last.date())).count() == 0
+
+
+def test_bounded_dedupe_state_gives_the_same_table(spark, odd, scratch):
+    out = jobs.StreamOutputs(os.path.join(scratch, "bounded"))
+    typed, _ = jobs.ingest_stream(spark, f"{odd}/order_lines.parquet", out, horizon="3650 days")
+    _, expected = duck(odd, ST.STREAM_INGEST_ORDER_LINES_SQL)
+    same_rows([tuple(r) for r in spark.read.parquet(typed).select(*ORDER_LINE_COLUMNS).collect()], expected)
