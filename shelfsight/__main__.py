@@ -1,8 +1,8 @@
 """Command line: run a named report or the dashboard refresh.
 
-    spark-submit -m shelfsight report period_kpis_sales --tables /data/retail --out /shared/kpis
-    spark-submit -m shelfsight refresh --tables /data/retail --out /shared/dashboard
     python -m shelfsight list
+    python -m shelfsight report period_kpis_sales --tables /data/retail --out /shared/kpis
+    spark-submit --py-files shelfsight.zip shelfsight/__main__.py refresh --tables /data/retail --out /shared/dashboard
 
 A report is written as Parquet to ``--out`` (or shown when ``--out`` is left out).
 """
