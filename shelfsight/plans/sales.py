@@ -92,6 +92,11 @@ def growth_history_category_quarterly(spark: SparkSession, tables_dir: str) -> D
     return growth_ops.growth_history(read_order_lines(spark, tables_dir), "Category", 2024, "QTD")
 
 
+def growth_history_team_quarterly_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarter profit and growth per buying team at every quarter end of 2024, for the team review."""
+    return growth_ops.growth_history(read_order_lines(spark, tables_dir), "Team", 2024, "QTD", metric="Profit")
+
+
 def kpi_history_daily_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily KPI history with every window cut at the reporting date and compared with the same window a year earlier."""
     return kpi_history(read_order_lines(spark, tables_dir), "2023-01-01", "2024-12-31", to_date=True)
@@ -312,3 +317,22 @@ SELECT as_of, Range, CAST(cur AS DOUBLE) AS CurrentPeriod, CAST(prior AS DOUBLE)
        CAST(cur AS DOUBLE) / NULLIF(CAST(prior AS DOUBLE), 0) - 1 AS Growth
 FROM sums
 """
+
+GROWTH_HISTORY_TEAM_QUARTERLY_PROFIT_SQL = DATED_LINES_SQL + """
+, ends AS (
+  SELECT last_day(make_date(2024, q * 3, 1)) AS as_of, q FROM range(1, 5) t(q)
+), sums AS (
+  SELECT e.as_of, l.TeamID,
+         COALESCE(SUM(l.Profit) FILTER (WHERE l.OrderDate BETWEEN make_date(2024, e.q * 3 - 2, 1) AND e.as_of), 0)
+           AS cur,
+         COUNT(*) FILTER (WHERE l.OrderDate BETWEEN make_date(2024, e.q * 3 - 2, 1) AND e.as_of) AS n_cur,
+         SUM(l.Profit) FILTER (WHERE l.OrderDate BETWEEN make_date(2023, e.q * 3 - 2, 1)
+             AND make_date(2023, e.q * 3, least(day(e.as_of), day(last_day(make_date(2023, e.q * 3, 1))))))
+           AS prior
+  FROM ends e JOIN lines l ON quarter(l.OrderDate) = e.q AND year(l.OrderDate) IN (2023, 2024)
+  GROUP BY e.as_of, l.TeamID
+)
+SELECT as_of, TeamID, CAST(cur AS DOUBLE) AS QTD,
+       CAST(cur AS DOUBLE) / NULLIF(CAST(prior AS DOUBLE), 0) - 1 AS QTD_Growth
+FROM sums WHERE n_cur > 0
+"""

@@ -22,6 +22,7 @@ REPORTS = [
     (S.growth_history_brand_monthly, S.GROWTH_HISTORY_BRAND_MONTHLY_SQL),
     (S.growth_history_category_quarterly, S.GROWTH_HISTORY_CATEGORY_QUARTERLY_SQL),
     (S.kpi_history_daily_to_date, S.KPI_HISTORY_DAILY_TO_DATE_SQL),
+    (S.growth_history_team_quarterly_profit, S.GROWTH_HISTORY_TEAM_QUARTERLY_PROFIT_SQL),
     (S.team_scorecard, S.TEAM_SCORECARD_SQL),
     (S.brand_rank_ytd, S.BRAND_RANK_YTD_SQL),
 ]
