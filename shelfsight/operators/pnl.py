@@ -71,3 +71,36 @@ def pnl_series_calendar(lines: DataFrame, year: int = 2024) -> DataFrame:
         return F.transform(F.filter(F.col("series"), lambda s: s["Year"] == y), lambda s: s["value"])
 
     return series.select("Item", year_values(year).alias("CurrentYear"), year_values(year - 1).alias("LastYear"))
+
+
+def returns_by_month(lines: DataFrame, by: str = "Brand") -> DataFrame:
+    """Units sold and returned per group and month, with the return rate.
+
+    Positive quantities are sales, negative ones returns. Columns: <group>, Year,
+    Month, UnitsSold, UnitsReturned, ReturnRate (returned / sold; null when nothing sold).
+    """
+    col = dimension_column(by)
+    dated = dated_sales(lines)
+    d, q = F.col("OrderDate"), F.col("Quantity")
+    sums = dated.groupBy(col, F.year(d).alias("Year"), F.month(d).alias("Month")).agg(
+        F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).alias("UnitsSold"),
+        F.coalesce(-F.sum(F.when(q < 0, q)), F.lit(0)).alias("UnitsReturned"))
+    return sums.withColumn("ReturnRate", F.try_divide(F.col("UnitsReturned").cast("double"),
+                                                      F.col("UnitsSold").cast("double")))
+
+
+def price_realisation(lines: DataFrame, brands: DataFrame) -> DataFrame:
+    """Average net selling price per brand and month against the brand's list price.
+
+    Lines are aggregated first; only the per-brand result is joined to the brand
+    list (by exact name, so unlisted spellings get no list price). Columns:
+    BrandName, Year, Month, AvgNetPrice, ListPrice, Realisation (AvgNetPrice / ListPrice).
+    """
+    dated = dated_sales(lines)
+    d = F.col("OrderDate")
+    net = F.col("UnitPrice") - F.col("Discount")
+    per_month = dated.groupBy("BrandName", F.year(d).alias("Year"), F.month(d).alias("Month")).agg(
+        (F.sum(net).cast("double") / F.count(net)).alias("AvgNetPrice"))
+    listed = brands.select("BrandName", F.col("ListPrice").cast("double").alias("ListPrice"))
+    return (per_month.join(listed, "BrandName", "left")
+            .withColumn("Realisation", F.try_divide(F.col("AvgNetPrice"), F.col("ListPrice"))))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfsight.operators import matrix as matrix_ops
 from shelfsight.operators import pnl as pnl_ops
 from shelfsight.plans.lines_sql import DATED_LINES_SQL
-from shelfsight.sources.tables import read_order_lines
+from shelfsight.sources.tables import read_brands, read_order_lines
 
 YEAR = 2024
 
@@ -57,6 +57,16 @@ def pnl_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pnl_ops.monthly_pnl(read_order_lines(spark, tables_dir), by="CategoryName")
 
 
+def returns_rate_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold and returned per brand and month, with the return rate."""
+    return pnl_ops.returns_by_month(read_order_lines(spark, tables_dir), "Brand")
+
+
+def price_realisation_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average net selling price per brand and month against the brand's list price."""
+    return pnl_ops.price_realisation(read_order_lines(spark, tables_dir), read_brands(spark, tables_dir))
+
+
 def pnl_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sales, profit and cost as two lists: the first 13 months and the next 8."""
     return pnl_ops.pnl_series(read_order_lines(spark, tables_dir))
@@ -139,3 +149,23 @@ SELECT Item,
        COALESCE(list(v ORDER BY pos) FILTER (WHERE y = 2023), []) AS LastYear
 FROM ranked WHERE y IN (2023, 2024) GROUP BY Item
 """
+
+RETURNS_RATE_BY_BRAND_SQL = DATED_LINES_SQL + """
+SELECT BrandName, CAST(year(OrderDate) AS INTEGER) AS Year, CAST(month(OrderDate) AS INTEGER) AS Month,
+       CAST(COALESCE(SUM(Quantity) FILTER (WHERE Quantity > 0), 0) AS BIGINT) AS UnitsSold,
+       CAST(COALESCE(-SUM(Quantity) FILTER (WHERE Quantity < 0), 0) AS BIGINT) AS UnitsReturned,
+       CAST(COALESCE(-SUM(Quantity) FILTER (WHERE Quantity < 0), 0) AS DOUBLE)
+         / NULLIF(CAST(COALESCE(SUM(Quantity) FILTER (WHERE Quantity > 0), 0) AS DOUBLE), 0) AS ReturnRate
+FROM lines GROUP BY BrandName, year(OrderDate), month(OrderDate)
+"""
+
+PRICE_REALISATION_BY_BRAND_SQL = DATED_LINES_SQL + """
+, per_month AS (
+  SELECT BrandName, CAST(year(OrderDate) AS INTEGER) AS Year, CAST(month(OrderDate) AS INTEGER) AS Month,
+         CAST(SUM(UnitPrice - Discount) AS DOUBLE) / COUNT(UnitPrice - Discount) AS AvgNetPrice
+  FROM lines GROUP BY BrandName, year(OrderDate), month(OrderDate)
+)
+SELECT p.BrandName, p.Year, p.Month, p.AvgNetPrice, CAST(b.ListPrice AS DOUBLE) AS ListPrice,
+       p.AvgNetPrice / NULLIF(CAST(b.ListPrice AS DOUBLE), 0) AS Realisation
+FROM per_month p LEFT JOIN brands b ON p.BrandName = b.BrandName
+"""
