@@ -1,8 +1,11 @@
-"""Load jobs: raw order lines to typed (and enriched) tables.
-
-The typed table is written once and read by every report. Lines whose order
-date does not parse go to a quarantine table with their raw values, so the
-two outputs together hold every input row exactly once.
+"""Load jobs: raw order lines to the typed (and enriched) line table, in one pass.
+
+Every input row is written exactly once, to one dataset partitioned by
+``status``: ``valid`` rows carry the parsed order date next to the raw text,
+``quarantine`` rows are lines whose order date does not parse, kept with their
+raw values. One scan of the raw input and one write produce both outputs; the
+typed table and the quarantine are read back as views of the two partitions.
+The typed table is written once and read by every report.
 """
 
 from __future__ import annotations
@@ -13,54 +16,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfsight.operators.ingest import enrich, split_on_order_date
+from shelfsight.operators.ingest import PARSED, enrich, with_parsed_order_date
 from shelfsight.sources.tables import ORDER_LINE_COLUMNS, ORDER_LINES_SCHEMA
 
 ENRICHED_COLUMNS = ORDER_LINE_COLUMNS + ["Sales", "StockValue", "Profit", "BuyerName"]
+MEASURE_FIELDS = [T.StructField("Sales", T.DecimalType(38, 4)), T.StructField("StockValue", T.DecimalType(38, 4)),
+                  T.StructField("Profit", T.DecimalType(38, 4)), T.StructField("BuyerName", T.StringType())]
+# Partition column telling valid lines from quarantined ones, and the stored typed date.
+STATUS = "status"
+VALID, QUARANTINE = "valid", "quarantine"
+ORDER_DAY = "OrderDay"
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    table: str
-    quarantine: str
+    """Where a load wrote its lines; ``lines`` and ``quarantine`` read the two outputs."""
+    root: str
+    with_measures: bool = False
 
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """The typed line table: valid lines with OrderDate a date (and the measures, if loaded with them)."""
+        return read_loaded(spark, self.root, self.with_measures)
 
-def _clustered(df: DataFrame) -> DataFrame:
-    """Sort each output file by order date.
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        """Lines whose order date did not parse, with their raw values."""
+        stored = spark.read.schema(stored_schema(self.with_measures)).parquet(self.root)
+        return stored.where(F.col(STATUS) == QUARANTINE).select(*ORDER_LINE_COLUMNS)
 
-    Lines arrive roughly in load order, which follows the order date, so each
-    task already covers a narrow range of dates; sorting within the task
-    tightens the min/max statistics of every row group, and the Parquet
-    reader then skips row groups outside a report's date range. No shuffle
-    is needed for that.
-    """
-    return df.sortWithinPartitions("OrderDate", "RowSeq")
+
+def stored_schema(with_measures: bool = False) -> T.StructType:
+    """Columns as written: the raw columns, the typed order date, the measures, the status partition."""
+    fields = list(ORDER_LINES_SCHEMA.fields) + [T.StructField(ORDER_DAY, T.DateType())]
+    if with_measures:
+        fields += MEASURE_FIELDS
+    return T.StructType(fields + [T.StructField(STATUS, T.StringType())])
 
 
 def load_lines(spark: SparkSession, raw: DataFrame, out_dir: str, with_measures: bool = False) -> LoadResult:
-    """Write the typed (optionally enriched) line table and the quarantine under ``out_dir``."""
-    typed, quarantine = split_on_order_date(raw.select(*ORDER_LINE_COLUMNS))
-    columns = ORDER_LINE_COLUMNS
+    """Write the typed (optionally enriched) lines and the quarantine to ``out_dir``/lines in one job.
+
+    Within each file rows are sorted by order date. Lines arrive roughly in
+    load order, which follows the order date, so each task already covers a
+    narrow range of dates; the sort tightens the min/max statistics of every
+    row group and the Parquet reader then skips row groups outside a report's
+    date range, without any shuffle.
+    """
+    tagged = with_parsed_order_date(raw.select(*ORDER_LINE_COLUMNS))
+    rows = (tagged.withColumn(STATUS, F.when(F.col(PARSED).isNull(), F.lit(QUARANTINE)).otherwise(F.lit(VALID)))
+            .withColumnRenamed(PARSED, ORDER_DAY))
     if with_measures:
-        typed = enrich(typed)
-        columns = ENRICHED_COLUMNS
-    result = LoadResult(f"{out_dir}/lines", f"{out_dir}/quarantine")
-    _clustered(typed.select(*columns)).write.mode("errorifexists").parquet(result.table)
-    quarantine.write.mode("errorifexists").parquet(result.quarantine)
-    return result
+        rows = enrich(rows)
+    columns = [f.name for f in stored_schema(with_measures).fields]
+    root = f"{out_dir.rstrip('/')}/lines"
+    (rows.select(*columns).sortWithinPartitions(STATUS, ORDER_DAY, "RowSeq")
+     .write.mode("errorifexists").partitionBy(STATUS).parquet(root))
+    return LoadResult(root, with_measures)
 
 
 def read_loaded(spark: SparkSession, path: str, with_measures: bool = False) -> DataFrame:
-    """The written line table, typed (OrderDate a date) and optionally with its measures."""
-    cols = ENRICHED_COLUMNS if with_measures else ORDER_LINE_COLUMNS
-    return spark.read.schema(loaded_schema(with_measures)).parquet(path).select(*[F.col(c) for c in cols])
-
+    """The typed line table written by :func:`load_lines`: OrderDate a date, optionally with its measures.
 
-def loaded_schema(with_measures: bool = False) -> T.StructType:
-    fields = [T.StructField(f.name, T.DateType() if f.name == "OrderDate" else f.dataType)
-              for f in ORDER_LINES_SCHEMA.fields]
-    if with_measures:
-        money = T.DecimalType(38, 4)
-        fields += [T.StructField("Sales", money), T.StructField("StockValue", money),
-                   T.StructField("Profit", money), T.StructField("BuyerName", T.StringType())]
-    return T.StructType(fields)
+    Only the ``valid`` partition is read, and date filters on OrderDate reach
+    the Parquet reader as filters on the stored typed date.
+    """
+    stored = spark.read.schema(stored_schema(with_measures)).parquet(path).where(F.col(STATUS) == VALID)
+    cols = ENRICHED_COLUMNS if with_measures else ORDER_LINE_COLUMNS
+    return stored.select(*[F.col(ORDER_DAY).alias("OrderDate") if c == "OrderDate" else F.col(c) for c in cols])

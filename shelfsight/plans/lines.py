@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfsight.operators import lines as line_ops
 from shelfsight.operators import quality as quality_ops
 from shelfsight.operators.ingest import enrich
-from shelfsight.operators.load import load_lines, read_loaded
+from shelfsight.operators.load import load_lines
 from shelfsight.plans.lines_sql import DATED_LINES_SQL, PARSED_LINES_SQL
 from shelfsight.session import fresh_dir
 from shelfsight.sources.tables import read_brands, read_order_lines, read_teams
@@ -16,13 +16,13 @@ from shelfsight.sources.tables import read_brands, read_order_lines, read_teams
 def ingest_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed line table (and its quarantine) to a new folder in the shared working folder; return it."""
     result = load_lines(spark, read_order_lines(spark, tables_dir), fresh_dir(spark, "ingest"))
-    return read_loaded(spark, result.table)
+    return result.lines(spark)
 
 
 def load_sales_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed, enriched sales table every report can read; return it."""
     result = load_lines(spark, read_order_lines(spark, tables_dir), fresh_dir(spark, "sales"), with_measures=True)
-    return read_loaded(spark, result.table, with_measures=True)
+    return result.lines(spark)
 
 
 def enrich_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

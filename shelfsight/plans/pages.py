@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsight.operators import pages
-from shelfsight.operators.load import load_lines, read_loaded
+from shelfsight.operators.load import load_lines
 from shelfsight.session import fresh_dir
 from shelfsight.sources.tables import read_order_lines
 
@@ -22,7 +22,7 @@ AS_OF = "2024-09-30"
 
 def _loaded_sales(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     result = load_lines(spark, read_order_lines(spark, tables_dir), out_dir, with_measures=True)
-    return read_loaded(spark, result.table, with_measures=True)
+    return result.lines(spark)
 
 
 def sales_page_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

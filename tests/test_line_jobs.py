@@ -44,8 +44,8 @@ def test_quality_report_has_every_check(spark, odd):
 def test_load_keeps_every_row_once(spark, odd, scratch):
     raw = read_order_lines(spark, odd)
     result = load_lines(spark, raw, scratch)
-    typed = spark.read.parquet(result.table)
-    quarantine = spark.read.parquet(result.quarantine)
+    typed = result.lines(spark)
+    quarantine = result.quarantine(spark)
     assert typed.count() + quarantine.count() == raw.count()
     assert dict(typed.dtypes)["OrderDate"] == "date"
     _, expected = duck(odd, PARSED_LINES_SQL + "SELECT RowSeq FROM parsed WHERE parsed_date IS NULL")

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from shelfsight.operators import growth, kpis, matrix, pnl, turnover
-from shelfsight.operators.load import load_lines, read_loaded
+from shelfsight.operators.load import load_lines
 from shelfsight.operators import pages
 from shelfsight.plans import pages as page_jobs
 from shelfsight.sources.tables import read_order_lines
@@ -12,7 +12,7 @@ from tests.compare import same_rows
 
 def _loaded(spark, odd, scratch):
     result = load_lines(spark, read_order_lines(spark, odd), scratch, with_measures=True)
-    return read_loaded(spark, result.table, with_measures=True)
+    return result.lines(spark)
 
 
 def test_sales_page_agrees_with_kpis_and_growth(spark, odd, scratch):

@@ -11,7 +11,7 @@ import math
 import pytest
 
 from shelfsight.operators import growth, kpis, matrix, pnl, turnover
-from shelfsight.operators.load import load_lines, read_loaded
+from shelfsight.operators.load import ORDER_DAY, load_lines
 from shelfsight.plans import insights, inventory, lines as line_jobs, overview, sales
 from shelfsight.sources.tables import read_order_lines
 from tests.compare import same_rows
@@ -43,7 +43,7 @@ def test_building_runs_no_job_and_no_python(spark, sf001, job):
 def typed(spark, odd, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("typed"))
     result = load_lines(spark, read_order_lines(spark, odd), out, with_measures=True)
-    return read_loaded(spark, result.table, with_measures=True)
+    return result.lines(spark)
 
 
 @pytest.mark.parametrize("report", [
@@ -55,7 +55,7 @@ def typed(spark, odd, tmp_path_factory):
 def test_date_range_reaches_the_parquet_reader(typed, report):
     plan = _plan(report(typed))
     pushed = plan[plan.index("PushedFilters"):].split("]", 1)[0]
-    assert "OrderDate" in pushed and ("GreaterThanOrEqual" in pushed or "LessThanOrEqual" in pushed)
+    assert ORDER_DAY in pushed and ("GreaterThanOrEqual" in pushed or "LessThanOrEqual" in pushed)
 
 
 def test_sales_equals_profit_plus_cost(spark, odd):
