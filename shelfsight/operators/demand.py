@@ -30,10 +30,12 @@ def _first_of(month: str) -> dt.date:
 
 
 def monthly_units(lines: DataFrame, dim: str = "Brand", start: str = "2023-01", end: str = "2024-12",
-                  value: str = "Quantity") -> DataFrame:
-    """(<group>, Units): the group's monthly totals from ``start`` to ``end`` as an array, 0 for empty months.
+                  value: str = "Quantity", with_stock: bool = False, order_by: str = "RowSeq") -> DataFrame:
+    """(<group>, Units[, Stock]): the group's monthly totals from ``start`` to ``end`` as an array, 0 for empty months.
 
-    One row per group with at least one line in the span.
+    One row per group with at least one line in the span. With ``with_stock``
+    the same aggregation also keeps the stock reading of the group's line with
+    the greatest ``order_by`` in the span.
     """
     col = dimension_column(dim)
     lo, hi = _first_of(start), _first_of(end)
@@ -42,13 +44,17 @@ def monthly_units(lines: DataFrame, dim: str = "Brand", start: str = "2023-01",
     dated = dated_sales(lines)
     d = F.col("OrderDate")
     first = lo.year * 12 + lo.month - 1
+    monthly_aggs = [F.coalesce(F.sum(value), F.lit(0)).alias("_units")]
+    if with_stock:
+        monthly_aggs += [F.max_by("Stock", order_by).alias("_stock"), F.max(order_by).alias("_seq")]
     per_month = (dated.where(d.between(F.lit(lo), F.lit(hi_day)))
                  .groupBy(col, (month_index(d) - first).alias("_i"))
-                 .agg(F.coalesce(F.sum(value), F.lit(0)).alias("_units")))
+                 .agg(*monthly_aggs))
     by_month = F.map_from_entries(F.collect_list(F.struct("_i", "_units")))
-    return per_month.groupBy(col).agg(by_month.alias("_m")).select(
-        col, F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                         lambda i: F.coalesce(F.col("_m")[i], F.lit(0).cast("bigint"))).alias("Units"))
+    group_aggs = [by_month.alias("_m")] + ([F.max_by("_stock", "_seq").alias("Stock")] if with_stock else [])
+    units = F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
+                        lambda i: F.coalesce(F.col("_m")[i], F.lit(0).cast("bigint"))).alias("Units")
+    return per_month.groupBy(col).agg(*group_aggs).select(col, units, *(["Stock"] if with_stock else []))
 
 
 def smoothed_demand(lines: DataFrame, dim: str = "Brand", start: str = "2023-01", end: str = "2024-12",
@@ -69,17 +75,19 @@ def smoothed_demand(lines: DataFrame, dim: str = "Brand", start: str = "2023-01"
 
 
 def holt_forecast(lines: DataFrame, dim: str = "Brand", start: str = "2023-01", end: str = "2024-12",
-                  alpha: float = HOLT_ALPHA, beta: float = HOLT_BETA) -> DataFrame:
+                  alpha: float = HOLT_ALPHA, beta: float = HOLT_BETA, with_stock: bool = False) -> DataFrame:
     """Next month's units per group by Holt's linear exponential smoothing.
 
     level(1) = Q(1), trend(1) = Q(2) - Q(1); then for each later month
     level = alpha * Q + (1 - alpha) * (level + trend) and
     trend = beta * (level - previous level) + (1 - beta) * trend. The forecast
     for the month after ``end`` is level + trend, floored at 0. Columns:
-    <group>, ForecastMonth, ForecastQuantity, LastQuantity.
+    <group>, ForecastMonth, ForecastQuantity, LastQuantity; with ``with_stock``
+    also Stock (the latest reading in the span) and ProjectedDaysOfSupply
+    (that stock over the forecast, in days), from the same single pass.
     """
     col = dimension_column(dim)
-    series = monthly_units(lines, dim, start, end)
+    series = monthly_units(lines, dim, start, end, with_stock=with_stock)
     q = F.col("Units")
     a, b = F.lit(float(alpha)), F.lit(float(beta))
     one = F.lit(1.0)
@@ -94,19 +102,9 @@ def holt_forecast(lines: DataFrame, dim: str = "Brand", start: str = "2023-01",
     final = F.aggregate(F.slice(q, 2, F.size(q) - 1), init, step)
     hi = _first_of(end)
     next_month = dt.date(hi.year + (hi.month == 12), hi.month % 12 + 1, 1)
-    return series.select(col, F.lit(next_month).alias("ForecastMonth"),
-                         F.greatest(final["level"] + final["trend"], F.lit(0.0)).alias("ForecastQuantity"),
-                         F.element_at(q, -1).alias("LastQuantity"))
-
-
-def forecast_days_of_supply(forecast: DataFrame, latest_stock: DataFrame, dim: str = "Brand") -> DataFrame:
-    """Join each group's forecast to its latest stock and project days of supply from the forecast."""
-    col = dimension_column(dim)
-    joined = forecast.join(latest_stock, forecast[col].eqNullSafe(latest_stock[col]), "left").drop(latest_stock[col])
-    return joined.withColumn("ProjectedDaysOfSupply", days_of_supply(F.col("Stock"), F.col("ForecastQuantity")))
-
-
-def latest_stock(lines: DataFrame, dim: str = "Brand", order_by: str = "RowSeq") -> DataFrame:
-    """(<group>, Stock): the stock reading of the group's line with the greatest ``order_by``."""
-    col = dimension_column(dim)
-    return dated_sales(lines).groupBy(col).agg(F.max_by("Stock", order_by).alias("Stock"))
+    forecast = F.greatest(final["level"] + final["trend"], F.lit(0.0))
+    out = [col, F.lit(next_month).alias("ForecastMonth"), forecast.alias("ForecastQuantity"),
+           F.element_at(q, -1).alias("LastQuantity")]
+    if with_stock:
+        out += ["Stock", days_of_supply(F.col("Stock"), forecast).alias("ProjectedDaysOfSupply")]
+    return series.select(*out)

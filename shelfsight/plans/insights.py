@@ -34,9 +34,7 @@ def smoothed_demand_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def demand_forecast_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next month's units per brand (Holt's linear smoothing) and the days of supply it projects."""
-    lines = read_order_lines(spark, tables_dir)
-    forecast = demand.holt_forecast(lines, "Brand", *SPAN)
-    return demand.forecast_days_of_supply(forecast, demand.latest_stock(lines, "Brand"), "Brand")
+    return demand.holt_forecast(read_order_lines(spark, tables_dir), "Brand", *SPAN, with_stock=True)
 
 
 def brand_sales_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

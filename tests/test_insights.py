@@ -135,3 +135,16 @@ def test_stockout_model_beats_chance_on_held_out_months(spark, sf001):
 @pytest.mark.parametrize("job", [IN.demand_forecast_brand, IN.brand_sales_clusters, IN.stockout_risk_model])
 def test_free_form_jobs_run_on_odd_rows(spark, odd, job):
     assert job(spark, odd).count() > 0
+
+
+def test_forecast_carries_the_latest_stock_reading_of_the_span(spark, odd):
+    got = {r["BrandName"]: r for r in IN.demand_forecast_brand(spark, odd).collect()}
+    _, latest = duck(odd, DATED_LINES_SQL + """
+        SELECT BrandName, arg_max_null(Stock, RowSeq) FROM lines
+        WHERE OrderDate BETWEEN DATE '2023-01-01' AND DATE '2024-12-31' GROUP BY BrandName""")
+    assert len(got) == len(latest)
+    for brand, stock in latest:
+        assert got[brand]["Stock"] == stock
+        if stock is not None and got[brand]["ForecastQuantity"] > 0:
+            expected = round(stock / got[brand]["ForecastQuantity"] * 30)
+            assert abs(got[brand]["ProjectedDaysOfSupply"] - expected) <= 1
