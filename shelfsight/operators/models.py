@@ -44,8 +44,10 @@ def sales_curve_clusters(lines: DataFrame, dim: str = "Brand", start: str = "202
     shaped = (curves.withColumn("Sales", total.cast("double"))
               .where(F.col("Sales") > 0)
               .withColumn("shape", F.transform("Units", lambda x: x.cast("double") / F.col("Sales"))))
-    # one small row per group; k-means passes over it once per iteration
-    features = shaped.withColumn("features", array_to_vector("shape")).persist()
+    # one small row per group, read once per k-means iteration: kept in memory, one partition
+    # per core (adaptive execution does not merge the partitions of a cached plan)
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    features = shaped.withColumn("features", array_to_vector("shape")).coalesce(cores).persist()
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="Cluster").fit(features)
     first = dt.date.fromisoformat(start + "-01")
     peak = F.array_position(F.col("shape"), F.array_max("shape")) - 1
@@ -112,8 +114,10 @@ def stockout_risk(lines: DataFrame, key: str = "SKU") -> DataFrame:
     Trains on every product-month whose next month is known, then scores each
     product's latest month. Columns: <key>, Month, Stock, AvgQuantity_3M, RiskScore.
     """
-    # one row per product and month, read by training and by scoring
-    panel = stock_panel(lines, key).persist()
+    # one row per product and month, read by every training pass and by scoring: kept in
+    # memory, one partition per core (adaptive execution does not merge a cached plan's partitions)
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    panel = stock_panel(lines, key).coalesce(cores).persist()
     assembler, model = fit_stockout_model(panel)
     latest = W.partitionBy(key).orderBy(F.col("_m").desc())
     last_rows = panel.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
