@@ -3,11 +3,12 @@
 Texts with the same word shingles form a class and go on as one. A class keeps the minima of its
 shingles under many hash functions only as band keys, which find candidates, and as their lowest
 bits, packed into a few integers. Counting equal bits and correcting for chance gives an estimate
-of the similarity that discards most candidates; the rest are compared on their full sets.
+of the similarity that discards most candidates, and the parities of the sets' bins, which bound
+their difference, discard most of the others. The rest are compared on their full sets.
 
-Candidates of a band with many members are first compared with two of them, which connects a
-large group of copies by as many pairs as it has members. Only members that are still in
-different groups are then compared with each other.
+Documents with the same key in a band are first compared with one of them only, which connects a
+large group of copies by few pairs for each member; then, in bands that still hold different
+groups, with a few at random. Only what is then still apart is compared with each other.
 """
 
 from __future__ import annotations
@@ -27,8 +28,13 @@ from .textblocks import mix, shingles, slices, word_hashes
 BANDS, ROWS = 42, 6
 N_BITS = BANDS * ROWS
 WORDS_64 = -(-N_BITS // 64)
-#: Estimates stray from the true similarity by less than this, but for one pair in a million.
-MARGIN = 0.2
+PARITY_64 = 16
+#: Estimates fall below a similarity of 0.8 by more than this for a few pairs in a million only.
+MARGIN = 0.17
+#: Bands whose candidates are compared first.
+FIRST_BANDS = 6
+#: Members of each band that still holds different groups to compare with all its others.
+HUBS = 4
 
 _MULTIPLY = (mix(np.arange(1, N_BITS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _ADD = (mix(np.arange(1001, N_BITS + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -57,9 +63,20 @@ def estimated_similarity(left: str, right: str) -> Column:
     return 1 - 2 * unequal / N_BITS
 
 
+def parity_bits(codes: np.ndarray) -> np.ndarray:
+    """One bit per bin of shingles: whether the bin holds an odd number of them."""
+    counts = np.bincount((codes & np.uint64(PARITY_64 * 64 - 1)).astype(np.int64), minlength=PARITY_64 * 64)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view("<i8")
+
+
+def least_difference(left: str, right: str) -> Column:
+    """A lower bound of how many shingles only one of two sets has: each changes one bit at most."""
+    return sum((F.bit_count(F.col(f"{left}{i}").bitwiseXOR(F.col(f"{right}{i}"))) for i in range(PARITY_64)), F.lit(0))
+
+
 def sketch(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, n_shingles, set_key, s0.., bands`` of every document; null bands for texts without words."""
-    names = [f"s{i}" for i in range(WORDS_64)]
+    """``doc_id, n_shingles, set_key, s0.., p0.., bands`` of every document; null bands for texts without words."""
+    names = [*[f"s{i}" for i in range(WORDS_64)], *[f"p{i}" for i in range(PARITY_64)]]
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -71,9 +88,9 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum(np.where(sizes, BANDS, 0))]).astype(np.int32)), pa.array(bands[sizes > 0].ravel()))
             keys = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
-            packed = pack_bits(low)
+            packed = np.hstack([pack_bits(low), np.stack([parity_bits(s) for s in sets])])
             yield pa.record_batch([batch.column("doc_id"), pa.array(sizes), pa.array(keys),
-                                   *[pa.array(np.ascontiguousarray(packed[:, i])) for i in range(WORDS_64)], lists],
+                                   *[pa.array(np.ascontiguousarray(packed[:, i])) for i in range(len(names))], lists],
                                   ["doc_id", "n_shingles", "set_key", *names, "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -119,35 +136,45 @@ def group_near_duplicates(docs: DataFrame, *, width: int = 5, similarity: float
     sketches = stored(sketch(docs, width), "sketches")
     same = ["set_key", "n_shingles", "s0", "s1"]
     classes = stored(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class")), "classes")
-    bits = [f"s{i}" for i in range(WORDS_64)]
+    traits = ["n_shingles", *[f"s{i}" for i in range(WORDS_64)], *[f"p{i}" for i in range(PARITY_64)]]
     members = (sketches.join(classes.select(F.col("class").alias("doc_id")), "doc_id", "left_semi")
-               .select("doc_id", *bits, F.explode("bands").alias("band")))
+               .select("doc_id", F.posexplode("bands").alias("number", "band")))
     shared = members.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    members = stored(members.join(shared, "band"), "bands")
-
-    signatures = sketches.select("doc_id", *bits)
-
-    def likely(pairs: DataFrame) -> DataFrame:
-        ends = [signatures.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in bits]) for side in "ab"]
-        return (pairs.join(ends[0], "a").join(ends[1], "b")
-                .where(estimated_similarity("a_s", "b_s") >= similarity - MARGIN).select("a", "b"))
-
-    first = members.select(F.col("low").alias("a"), F.col("doc_id").alias("b")).unionAll(
-        members.select(F.col("doc_id").alias("a"), F.col("high").alias("b"))).where("a < b").distinct()
-    links = stored(confirm(likely(first), docs, width, similarity), "links")
-    groups = connected_components(links)
-
-    placed = members.select("band", "doc_id", *bits).join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component"), *bits)
-    split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = stored(placed.join(split.select("band"), "band", "left_semi"), "open-bands")
-    left, right = (placed.select("band", *[F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "component", *bits)]) for side in "ab")
-    rest = (left.join(right, (left["band"] == right["band"]) & (F.col("a_component") < F.col("b_component"))
-                      & (estimated_similarity("a_s", "b_s") >= similarity - MARGIN))
-            .select(F.least("a_doc_id", "b_doc_id").alias("a"), F.greatest("a_doc_id", "b_doc_id").alias("b")).distinct()
-            .join(first, ["a", "b"], "left_anti"))
-    more = confirm(rest, docs, width, similarity)
-    groups = connected_components(more.unionAll(groups.select("node", "component")))
+    members = stored(members.join(shared.select("band", "low"), "band"), "bands")
+
+    def of(df: DataFrame, side: str, *columns: str) -> DataFrame:
+        return df.select(*[F.col(c).alias(f"{side}_{c}") for c in (*columns, "doc_id", *traits)])
+
+    # Similar sets differ in at most this share of their summed sizes.
+    most = (1 - similarity) / (1 + similarity) * (F.col("a_n_shingles") + F.col("b_n_shingles")) + 1e-6
+    likely = ((F.abs(F.col("a_n_shingles") - F.col("b_n_shingles")) <= most)
+              & (estimated_similarity("a_s", "b_s") >= similarity - MARGIN) & (least_difference("a_p", "b_p") <= most))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = (pairs.distinct().withColumnsRenamed({"a": "a_doc_id", "b": "b_doc_id"})
+                 .join(of(sketches, "a"), "a_doc_id").join(of(sketches, "b"), "b_doc_id").where(likely)
+                 .select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")))
+        return stored(confirm(pairs, docs, width, similarity), "links")
+
+    def apart(groups: DataFrame) -> DataFrame:
+        """Members of bands that hold different groups, with their group and a few members at random as hubs."""
+        placed = members.drop("low").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id"))
+        hubs = [F.min(F.struct(F.xxhash64("doc_id", "band", F.lit(i)).alias("order"), "component", "doc_id")) for i in range(HUBS)]
+        open_bands = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                 F.array(*hubs).alias("hubs")).where("low < high"))
+        return stored(placed.join(open_bands.select("band", "hubs"), "band"), "open-bands")
+
+    first = members.where((F.col("number") < FIRST_BANDS) & (F.col("low") < F.col("doc_id")))
+    groups = connected_components(linked(first.select(F.col("low").alias("a"), F.col("doc_id").alias("b"))))
+    second = apart(groups).select("doc_id", "component", F.explode("hubs").alias("hub")).where("component != hub.component")
+    links = linked(second.select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")))
+    groups = connected_components(links.unionAll(groups))
+    rest = apart(groups).drop("hubs").join(sketches.select("doc_id", *traits), "doc_id")
+    pairs = (of(rest, "a", "band", "component").join(of(rest, "b", "band", "component"), (F.col("a_band") == F.col("b_band"))
+                                                     & (F.col("a_component") < F.col("b_component")) & likely)
+             .select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct())
+    groups = connected_components(confirm(pairs, docs, width, similarity).unionAll(groups))
 
     by_class = classes.join(groups, classes["class"] == groups["node"], "left").select(
         *same, F.coalesce("component", "class").alias("component_id"))
