@@ -13,6 +13,7 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +72,7 @@ class SegmentEncoder:
     pattern lets a space only begin a word, so no token ever crosses such a cut.
     """
 
-    def __init__(self, definition: str, max_segments: int = 1_000_000):
+    def __init__(self, definition: str, max_segments: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.max_segments = Tokenizer.from_str(definition), max_segments
         self._clear()
@@ -81,10 +82,14 @@ class SegmentEncoder:
 
     def _encode(self, new: np.ndarray) -> np.ndarray:
         segments = [self.data[a:b].tobytes().decode() for a, b in zip(self.starts[new], self.ends[new])]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
-        sizes = np.array([len(x) for x in ids], np.int64)
+        ids, sizes = [self.pool], []
+        for i in range(0, len(segments), 2000):  # few at a time: the library's results are large
+            part = [e.ids for e in self.tokenizer.encode_batch_fast(segments[i:i + 2000], add_special_tokens=False)]
+            sizes += map(len, part)
+            ids.append(np.fromiter(chain.from_iterable(part), np.uint32))
+        sizes = np.array(sizes, np.int64)
         begins = len(self.pool) + np.cumsum(sizes) - sizes
-        self.pool = np.concatenate([self.pool, np.array([i for x in ids for i in x], np.uint32)])
+        self.pool = np.concatenate(ids)
         return np.stack([begins, sizes], axis=1)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:

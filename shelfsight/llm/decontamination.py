@@ -50,7 +50,7 @@ class ItemIndex:
                 need[i] = _needed(minima, containment)
             else:
                 keep.append(s)
-                need[i] = np.ceil(containment * len(s) - 1e-9)
+                need[i] = max(np.ceil(containment * len(s) - 1e-9), 1)
         self.minima, self.need = self._postings(keep), need
         self.flags = np.zeros(1 << 24, bool)
         self.flags[self.full[0] >> np.uint64(40)] = True

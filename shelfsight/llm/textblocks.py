@@ -133,7 +133,7 @@ class HashCache:
     ``max_keys`` the cache starts afresh; results never depend on it.
     """
 
-    def __init__(self, compute: Callable[[np.ndarray], np.ndarray], max_keys: int = 1_500_000):
+    def __init__(self, compute: Callable[[np.ndarray], np.ndarray], max_keys: int = 500_000):
         self.compute, self.max_keys = compute, max_keys
         self.keys, self.values = np.empty(0, np.uint64), None
 
