@@ -43,16 +43,11 @@ def order_line_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(stream_path(source)).select(*ORDER_LINE_COLUMNS)
 
 
-def once_per_row(stream: DataFrame, horizon: str | None = None) -> DataFrame:
+def once_per_row(stream: DataFrame) -> DataFrame:
     """Drop re-sent copies: each RowSeq passes once.
 
-    Without ``horizon`` the state remembers every RowSeq seen, which is exact
-    whatever the delay between copies. With a horizon such as ``"30 days"``
-    the state forgets a RowSeq once LoadedAt has moved that far past it
-    (copies share LoadedAt), which bounds the state for very long runs.
+    The state remembers every RowSeq seen, so a line is kept however late it arrives.
     """
-    if horizon:
-        return stream.withWatermark("LoadedAt", horizon).dropDuplicatesWithinWatermark(["RowSeq"])
     return stream.dropDuplicates(["RowSeq"])
 
 
@@ -66,15 +61,19 @@ def _dated(stream: DataFrame) -> DataFrame:
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# State partitions of a new stream unless the caller names another number.
+STATE_PARTITIONS = 16
+
+
 def _stream_settings(spark: SparkSession, state_partitions: int | None) -> dict[str, str]:
     """Settings a stateful stream is started with.
 
-    The number of state partitions is fixed when a checkpoint is first created;
-    by default it is the cluster's total number of cores, so every core owns
-    a share of the state whatever size the cluster has.
+    The number of state partitions is fixed when a checkpoint is first created,
+    so it must suit the stream's later size, not the cores that happen to be
+    there at its first start.
     """
     return {
-        "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(state_partitions or STATE_PARTITIONS),
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
 
@@ -124,14 +123,14 @@ class StreamOutputs:
 
 
 def ingest_stream(spark: SparkSession, source: str, out: StreamOutputs, trigger: dict | None = None,
-                  horizon: str | None = None, state_partitions: int | None = None) -> tuple[str, str]:
+                  state_partitions: int | None = None) -> tuple[str, str]:
     """Append arriving lines, once per RowSeq, to the typed line table and the quarantine.
 
     Both outputs are Parquet file sinks, which commit each micro-batch exactly
     once together with the checkpoint. Returns (typed table, quarantine) paths.
     """
     typed_path, quarantine_path = out.table("lines"), out.table("quarantine")
-    tagged = with_parsed_order_date(once_per_row(order_line_stream(spark, source), horizon))
+    tagged = with_parsed_order_date(once_per_row(order_line_stream(spark, source)))
     typed = (tagged.where(F.col(PARSED).isNotNull()).withColumn("OrderDate", F.col(PARSED))
              .select(*ORDER_LINE_COLUMNS))
     quarantine = tagged.where(F.col(PARSED).isNull()).select(*ORDER_LINE_COLUMNS)
@@ -167,7 +166,7 @@ def latest_stock_stream(spark: SparkSession, source: str, out: StreamOutputs,
 
 
 def period_kpis_stream(spark: SparkSession, source: str, out: StreamOutputs, as_of: dt.date | str = "2024-09-30",
-                       trigger: dict | None = None, horizon: str | None = None,
+                       trigger: dict | None = None,
                        state_partitions: int | None = None) -> SnapshotTable:
     """Keep YTD, QTD and MTD sales against last year's windows current.
 
@@ -175,7 +174,7 @@ def period_kpis_stream(spark: SparkSession, source: str, out: StreamOutputs, as_
     KPI rows are written as a new snapshot. Late lines count whenever they arrive.
     """
     comps = comparisons(as_of)
-    lines = _dated(once_per_row(order_line_stream(spark, source), horizon))
+    lines = _dated(once_per_row(order_line_stream(spark, source)))
     d, m = F.col("OrderDate"), F.col("Sales")
     sums = []
     for c in comps:
@@ -203,22 +202,30 @@ class CutoffTables:
     """Outputs of the monthly cut-off stream.
 
     ``figures`` holds the latest figures of every month (a snapshot);
-    ``closed`` receives each month's on-time figures once, in the micro-batch
-    in which the month closes.
+    ``closed`` receives each month's on-time figures in the micro-batch in which
+    the month closes. An on-time line delivered in a later micro-batch adds its
+    difference, so both tables always agree.
     """
     figures: SnapshotTable
     closed: str
 
-    def read_closed(self) -> DataFrame | None:
+    def read_closed(self, before_batch: int | None = None) -> DataFrame | None:
+        """On-time figures of the closed months, as far as they were written before a micro-batch."""
         spark = self.figures.spark
         try:
-            return spark.read.parquet(self.closed).drop("batch")
-        except AnalysisException:
-            return None
+            entries = spark.read.parquet(self.closed)
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        if before_batch is not None:
+            entries = entries.where(F.col("batch") < before_batch)
+        return entries.groupBy("Year", "Month", "CategoryName").agg(
+            F.sum("Sales").alias("Sales"), F.sum("Lines").alias("Lines"))
 
 
 def monthly_sales_cutoff_stream(spark: SparkSession, source: str, out: StreamOutputs, grace_days: int = 7,
-                                trigger: dict | None = None, horizon: str | None = None,
+                                trigger: dict | None = None,
                                 state_partitions: int | None = None) -> CutoffTables:
     """Month sales per category, split into lines loaded before the month closed and after.
 
@@ -227,7 +234,7 @@ def monthly_sales_cutoff_stream(spark: SparkSession, source: str, out: StreamOut
     it passes a month's close, that month's on-time figures are appended once to
     the closed table. Lines loaded later only add to the late figures.
     """
-    lines = _dated(once_per_row(order_line_stream(spark, source), horizon))
+    lines = _dated(once_per_row(order_line_stream(spark, source)))
     d = F.col("OrderDate")
     on_time = F.col("LoadedAt") < month_close(d, grace_days)
     sales = F.coalesce(F.col("Sales"), F.lit(0))
@@ -250,9 +257,13 @@ def monthly_sales_cutoff_stream(spark: SparkSession, source: str, out: StreamOut
             return
         closes = F.unix_micros(month_close(F.make_date("Year", "Month", F.lit(1)), grace_days))
         closed = current.where(closes <= F.lit(clock)).select(*keys, "Sales", "Lines")
-        done = tables.read_closed()
+        # a replayed micro-batch overwrites its own entry, so it must not read it
+        done = tables.read_closed(before_batch=batch_id)
         if done is not None:
-            closed = closed.join(done.select(*keys), [closed[k].eqNullSafe(done[k]) for k in keys], "left_anti")
+            same = [closed[k].eqNullSafe(done[k]) for k in keys]
+            closed = closed.join(done, same, "left").select(
+                *[closed[k] for k in keys], (closed["Sales"] - F.coalesce(done["Sales"], F.lit(0.0))).alias("Sales"),
+                (closed["Lines"] - F.coalesce(done["Lines"], F.lit(0))).alias("Lines")).where("Lines != 0")
         closed.write.mode("overwrite").parquet(f"{tables.closed}/batch={batch_id}")
 
     _run(figures.writeStream.outputMode("complete").foreachBatch(write),
@@ -261,14 +272,14 @@ def monthly_sales_cutoff_stream(spark: SparkSession, source: str, out: StreamOut
 
 
 def turnover_stream(spark: SparkSession, source: str, out: StreamOutputs, dim: str = "BrandName",
-                    trigger: dict | None = None, horizon: str | None = None,
+                    trigger: dict | None = None,
                     state_partitions: int | None = None) -> SnapshotTable:
     """Keep per group and month number the sums and latest stock reading turnover is built from.
 
     The state has at most twelve rows per group; :func:`turnover_status_from`
     turns the latest snapshot into days of supply and the rating.
     """
-    lines = _dated(once_per_row(order_line_stream(spark, source), horizon))
+    lines = _dated(once_per_row(order_line_stream(spark, source)))
     monthly = lines.groupBy(F.col(dim), F.month("OrderDate").alias("_month")).agg(
         F.coalesce(F.sum("Sales"), F.lit(0)).alias("Sales"),
         F.coalesce(F.sum("Quantity"), F.lit(0)).alias("Quantity"),

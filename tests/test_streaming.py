@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfsight.operators.lines import latest_versions
 from shelfsight.plans import streams as ST
-from shelfsight.sources.tables import ORDER_LINE_COLUMNS, read_order_lines
+from shelfsight.sources.tables import ORDER_LINES_SCHEMA, ORDER_LINE_COLUMNS, read_order_lines
 from shelfsight.streaming import jobs
 from tests.compare import assert_same, duck, same_rows
 
@@ -86,8 +86,14 @@ def test_closed_months_are_emitted_once_with_final_on_time_figures(spark, odd, s
     assert closed.where(F.make_date("Year", "Month", F.lit(1)) > F.lit(last.date())).count() == 0
 
 
-def test_bounded_dedupe_state_gives_the_same_table(spark, odd, scratch):
-    out = jobs.StreamOutputs(os.path.join(scratch, "bounded"))
-    typed, _ = jobs.ingest_stream(spark, f"{odd}/order_lines.parquet", out, horizon="3650 days")
-    _, expected = duck(odd, ST.STREAM_INGEST_ORDER_LINES_SQL)
-    same_rows([tuple(r) for r in spark.read.parquet(typed).select(*ORDER_LINE_COLUMNS).collect()], expected)
+def test_a_line_delivered_months_late_is_kept(spark, odd, scratch):
+    landing = os.path.join(scratch, "late-landing")
+    lines = spark.read.schema(ORDER_LINES_SCHEMA).parquet(f"{odd}/order_lines.parquet")
+    newest = lines.where("OrderDate = '9/17/24'").limit(1)
+    newest.write.parquet(f"{landing}/1")
+    late = newest.withColumns({"RowSeq": F.lit(-5).cast("bigint"), "LoadedAt": F.expr("LoadedAt - INTERVAL 87 DAYS")})
+    out = jobs.StreamOutputs(os.path.join(scratch, "late"))
+    jobs.ingest_stream(spark, f"{landing}/*", out)
+    late.write.parquet(f"{landing}/2")
+    typed, _ = jobs.ingest_stream(spark, f"{landing}/*", out)
+    assert sorted(r.RowSeq for r in spark.read.parquet(typed).collect())[0] == -5 and spark.read.parquet(typed).count() == 2
