@@ -27,8 +27,9 @@ def _text(c: str) -> Column:
     return F.col(c).cast("string")
 
 
-def _view(dimension: str, member: Column, group: Column) -> Column:
-    return F.struct(F.lit(dimension).alias("Dimension"), member.alias("Member"), group.alias("Group"))
+def _view(dimension: str, level: str, member: Column, group: Column) -> Column:
+    return F.struct(F.lit(dimension).alias("Dimension"), F.lit(level).alias("Level"), member.alias("Member"),
+                    group.alias("Group"))
 
 
 def sales_page(lines: DataFrame, as_of: dt.date | str = "2024-09-30", to_date: bool = False) -> DataFrame:
@@ -63,23 +64,25 @@ def sales_page(lines: DataFrame, as_of: dt.date | str = "2024-09-30", to_date: b
 def overview_page(lines: DataFrame) -> DataFrame:
     """Monthly sales, profit and cost for every overview view, drill-downs included.
 
-    Columns: Dimension, Member, Group, Year, Month, Sales, Profit, Cost.
+    Columns: Dimension, Level, Member, Group, Year, Month, Sales, Profit, Cost.
     Dimension 'Total' is the profit-and-loss series. For Category, Team and
-    Brand, rows with a null Member are the top-level matrix (Group is the
-    category, team or brand) and rows with a Member are that member's
-    drill-down (Group is a brand, or a subcategory for a brand).
+    Brand, rows of Level 'Top' are the matrix of all categories, teams or brands
+    (named by Group), and rows of Level 'DrillDown' are Member's own (Group is a
+    brand, or a subcategory for a brand). Lines are summed by their finest
+    grouping first, so few rows are copied for the views.
     """
     dated = dated_sales(lines)
     d = F.col("OrderDate")
-    views = [_view("Total", F.lit(None).cast("string"), F.lit(None).cast("string"))]
+    views = [_view("Total", "Top", F.lit(None).cast("string"), F.lit(None).cast("string"))]
     for k, c in PAGE_DIMENSIONS.items():
-        views.append(_view(k, F.lit(None).cast("string"), _text(c)))
-        views.append(_view(k, _text(c), _text(DRILL_CHILD[k])))
-    sums = (dated.select(F.inline(F.array(*views)), F.year(d).alias("Year"), F.month(d).alias("Month"),
-                         "Sales", "Profit")
-            .groupBy("Dimension", "Member", "Group", "Year", "Month")
+        views.append(_view(k, "Top", F.lit(None).cast("string"), _text(c)))
+        views.append(_view(k, "DrillDown", _text(c), _text(DRILL_CHILD[k])))
+    finest = (dated.groupBy(*PAGE_DIMENSIONS.values(), "SubcategoryName", F.year(d).alias("Year"), F.month(d).alias("Month"))
+              .agg(F.sum("Sales").alias("Sales"), F.sum("Profit").alias("Profit")))
+    sums = (finest.select(F.inline(F.array(*views)), "Year", "Month", "Sales", "Profit")
+            .groupBy("Dimension", "Level", "Member", "Group", "Year", "Month")
             .agg(F.coalesce(F.sum("Sales"), F.lit(0)).alias("_s"), F.coalesce(F.sum("Profit"), F.lit(0)).alias("_p")))
-    return sums.select("Dimension", "Member", "Group", "Year", "Month", F.col("_s").cast("double").alias("Sales"),
+    return sums.select("Dimension", "Level", "Member", "Group", "Year", "Month", F.col("_s").cast("double").alias("Sales"),
                        F.col("_p").cast("double").alias("Profit"),
                        (F.col("_s") - F.col("_p")).cast("double").alias("Cost"))
 

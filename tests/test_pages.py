@@ -32,7 +32,13 @@ def test_overview_page_agrees_with_matrices_and_pnl(spark, odd, scratch):
     raw = read_order_lines(spark, odd)
     monthly = page.where(F.col("Dimension") == "Total").select("Year", "Month", "Sales", "Profit", "Cost")
     same_rows([tuple(r) for r in monthly.collect()], [tuple(r) for r in pnl.monthly_pnl(raw).collect()])
-    team0 = (page.where((F.col("Dimension") == "Team") & (F.col("Member") == "0") & (F.col("Year") == 2024))
+    for dimension in ("Category", "Team", "Brand"):
+        top = (page.where((F.col("Dimension") == dimension) & (F.col("Level") == "Top") & (F.col("Year") == 2024))
+               .groupBy("Group").pivot("Month", list(range(1, 13))).agg(F.first("Sales")))
+        expected = matrix.monthly_matrix(raw, 2024, dimension)
+        same_rows([tuple(r) for r in top.collect()],
+                  [(None if r[0] is None else str(r[0]), *r[1:]) for r in expected.collect()])
+    team0 = (page.where((F.col("Dimension") == "Team") & (F.col("Level") == "DrillDown") & (F.col("Member") == "0") & (F.col("Year") == 2024))
              .groupBy("Group").pivot("Month", list(range(1, 13))).agg(F.first("Sales")))
     expected = matrix.monthly_matrix(raw, 2024, "Team", member=0)
     same_rows([tuple(r) for r in team0.collect()], [tuple(r) for r in expected.collect()])
