@@ -29,6 +29,13 @@ def _first_of(month: str) -> dt.date:
     return dt.date.fromisoformat(month + "-01") if len(month) == 7 else dt.date.fromisoformat(month)
 
 
+def month_span(lines: DataFrame) -> tuple[str, str]:
+    """First and last calendar month with a dated line, as ``YYYY-MM``; without one, this month twice."""
+    first, last = dated_sales(lines).agg(F.min("OrderDate"), F.max("OrderDate")).first()
+    today = dt.date.today()
+    return f"{first or today:%Y-%m}", f"{last or today:%Y-%m}"
+
+
 def monthly_units(lines: DataFrame, dim: str = "Brand", start: str = "2023-01", end: str = "2024-12",
                   value: str = "Quantity", with_stock: bool = False, order_by: str = "RowSeq") -> DataFrame:
     """(<group>, Units[, Stock]): the group's monthly totals from ``start`` to ``end`` as an array, 0 for empty months.

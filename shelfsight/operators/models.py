@@ -28,32 +28,45 @@ CLUSTERS = 4
 SEED = 42
 
 
+def _cached(df: DataFrame) -> DataFrame:
+    """Keep small training rows in memory, in as few partitions as their measured size needs."""
+    conf, key = df.sparkSession.conf, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return df.persist()
+    finally:
+        conf.set(key, before)
+
+
 def sales_curve_clusters(lines: DataFrame, dim: str = "Brand", start: str = "2023-01", end: str = "2024-12",
                          k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
     """Group brands by the shape of their monthly sales curve.
 
     Each group's monthly sales over the span are divided by their total, so
     the curve describes when a group sells, not how much; k-means then groups
-    similar curves. Groups whose total is not positive have no shape and get
-    no cluster. Columns: <group>, Cluster, Sales (total over the span),
+    similar curves. Groups whose total is not positive have no shape: their
+    Cluster and PeakMonth are null. Columns: <group>, Cluster, Sales (total over the span),
     PeakMonth (first day of the month with the largest share).
     """
     col = dimension_column(dim)
     curves = monthly_units(lines, dim, start, end, value="Sales")
     total = F.aggregate(F.col("Units"), F.lit(0).cast("decimal(38,4)"), lambda acc, x: acc + x)
-    shaped = (curves.withColumn("Sales", total.cast("double"))
-              .where(F.col("Sales") > 0)
+    totals = curves.withColumn("Sales", total.cast("double"))
+    shaped = (totals.where(F.col("Sales") > 0)
               .withColumn("shape", F.transform("Units", lambda x: x.cast("double") / F.col("Sales"))))
-    # one small row per group, read once per k-means iteration: kept in memory, one partition
-    # per core (adaptive execution does not merge the partitions of a cached plan)
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    features = shaped.withColumn("features", array_to_vector("shape")).coalesce(cores).persist()
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="Cluster").fit(features)
+    features = _cached(shaped.withColumn("features", array_to_vector("shape")))
+    try:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="Cluster").fit(features)
+    finally:
+        features.unpersist()
     first = dt.date.fromisoformat(start + "-01")
     peak = F.array_position(F.col("shape"), F.array_max("shape")) - 1
-    return model.transform(features).select(
+    clustered = model.transform(features).select(
         col, F.col("Cluster").cast("int").alias("Cluster"), "Sales",
         F.add_months(F.lit(first), peak.cast("int")).alias("PeakMonth"))
+    return clustered.unionAll(totals.where(~F.coalesce(F.col("Sales") > 0, F.lit(False))).select(
+        col, F.lit(None).cast("int"), "Sales", F.lit(None).cast("date")))
 
 
 def stock_panel(lines: DataFrame, key: str = "SKU", order_by: str = "RowSeq") -> DataFrame:
@@ -84,13 +97,15 @@ def stock_panel(lines: DataFrame, key: str = "SKU", order_by: str = "RowSeq") ->
     return panel.select(
         key, month_start.alias("Month"), "_m", "Stock", "Units", "AvgQuantity_3M", "HadZero", "StockOut",
         F.log1p(F.greatest(F.coalesce(F.col("Stock"), F.lit(0)), F.lit(0)).cast("double")).alias("_log_stock"),
-        F.log1p(F.least(F.coalesce(supply, F.lit(3650.0)), F.lit(3650.0))).alias("_log_days"),
+        # without demand there are no days of supply: a flag says so, instead of a made-up number
+        F.log1p(F.greatest(F.coalesce(supply, F.lit(0.0)), F.lit(0.0))).alias("_log_days"),
+        supply.isNull().cast("double").alias("_no_demand"),
         F.col("Stock").isNull().cast("double").alias("_stock_missing"),
         F.log1p(F.greatest(F.col("Units"), F.lit(0)).cast("double")).alias("_log_units"),
         F.log1p(F.greatest(F.col("AvgQuantity_3M"), F.lit(0.0))).alias("_log_avg"))
 
 
-FEATURES = ["_log_stock", "_log_days", "_log_avg", "_log_units", "HadZero", "_stock_missing"]
+FEATURES = ["_log_stock", "_log_days", "_log_avg", "_log_units", "HadZero", "_stock_missing", "_no_demand"]
 
 
 def fit_stockout_model(panel: DataFrame, max_iter: int = 25):
@@ -109,16 +124,35 @@ def score_stockout(assembler, model, panel: DataFrame) -> DataFrame:
 
 
 def stockout_risk(lines: DataFrame, key: str = "SKU") -> DataFrame:
-    """Risk that each product's stock runs out next month, from its latest month.
+    """Risk that each product's stock runs out in the month after the latest one with lines.
 
-    Trains on every product-month whose next month is known, then scores each
-    product's latest month. Columns: <key>, Month, Stock, AvgQuantity_3M, RiskScore.
+    Trains on every product-month whose next month is known, then scores every
+    product for the same reporting month: a product without lines in it keeps its
+    latest stock reading and has had no demand since. Columns: <key>, Month (the
+    reporting month), Stock, AvgQuantity_3M, RiskScore.
     """
-    # one row per product and month, read by every training pass and by scoring: kept in
-    # memory, one partition per core (adaptive execution does not merge a cached plan's partitions)
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    panel = stock_panel(lines, key).coalesce(cores).persist()
-    assembler, model = fit_stockout_model(panel)
-    latest = W.partitionBy(key).orderBy(F.col("_m").desc())
-    last_rows = panel.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
-    return score_stockout(assembler, model, last_rows).select(key, "Month", "Stock", "AvgQuantity_3M", "RiskScore")
+    panel = _cached(stock_panel(lines, key))
+    try:
+        assembler, model = fit_stockout_model(panel)
+        reporting = panel.agg(F.max("_m")).first()[0]
+    finally:
+        panel.unpersist()
+    return score_stockout(assembler, model, carried_panel(lines, key, reporting)).select(
+        key, "Month", "Stock", "AvgQuantity_3M", "RiskScore")
+
+
+def carried_panel(lines: DataFrame, key: str, month: int) -> DataFrame:
+    """Each product's features in one month; its latest reading stands where the month has none."""
+    panel = stock_panel(lines, key)
+    last = panel.groupBy(key).agg(F.max_by(F.struct(*[c for c in panel.columns if c != key]), "_m").alias("last"))
+    rows = last.select(key, "last.*")
+    gap = F.lit(month) - F.col("_m")
+    average = F.when(gap == 0, F.col("AvgQuantity_3M")).when(gap < 3, F.col("AvgQuantity_3M") * (3 - gap) / 3).otherwise(0.0)
+    supply = F.when(F.col("AvgQuantity_3M") > 0, F.col("Stock") / F.col("AvgQuantity_3M") * 30)
+    start = F.make_date((F.lit(month) / 12).cast("int"), (F.lit(month) % 12 + 1).cast("int"), F.lit(1))
+    return rows.withColumn("AvgQuantity_3M", average).withColumns({
+        "Month": start, "Units": F.when(gap == 0, F.col("Units")).otherwise(0),
+        "_log_units": F.when(gap == 0, F.col("_log_units")).otherwise(0.0),
+        "_log_avg": F.log1p(F.greatest(F.col("AvgQuantity_3M"), F.lit(0.0))),
+        "_log_days": F.log1p(F.greatest(F.coalesce(supply, F.lit(0.0)), F.lit(0.0))),
+        "_no_demand": supply.isNull().cast("double")})

@@ -39,7 +39,8 @@ def demand_forecast_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def brand_sales_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Brands grouped by the shape of their monthly sales curve (k-means)."""
-    return models.sales_curve_clusters(read_order_lines(spark, tables_dir), "Brand", *SPAN)
+    lines = read_order_lines(spark, tables_dir)
+    return models.sales_curve_clusters(lines, "Brand", *demand.month_span(lines))
 
 
 def stockout_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
