@@ -33,23 +33,24 @@ class LoadResult:
     """Where a load wrote its lines; ``lines`` and ``quarantine`` read the two outputs."""
     root: str
     with_measures: bool = False
+    extra: tuple[T.StructField, ...] = ()
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """The typed line table: valid lines with OrderDate a date (and the measures, if loaded with them)."""
-        return read_loaded(spark, self.root, self.with_measures)
+        return read_loaded(spark, self.root, self.with_measures, self.extra)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """Lines whose order date did not parse, with their raw values."""
-        stored = spark.read.schema(stored_schema(self.with_measures)).parquet(self.root)
-        return stored.where(F.col(STATUS) == QUARANTINE).select(*ORDER_LINE_COLUMNS)
+        stored = spark.read.schema(stored_schema(self.with_measures, self.extra)).parquet(self.root)
+        return stored.where(F.col(STATUS) == QUARANTINE).select(*ORDER_LINE_COLUMNS, *[f"`{f.name}`" for f in self.extra])
 
 
-def stored_schema(with_measures: bool = False) -> T.StructType:
-    """Columns as written: the raw columns, the typed order date, the measures, the status partition."""
+def stored_schema(with_measures: bool = False, extra: tuple[T.StructField, ...] = ()) -> T.StructType:
+    """Columns as written: the raw ones, the typed order date, the measures, the source's extra ones, the status partition."""
     fields = list(ORDER_LINES_SCHEMA.fields) + [T.StructField(ORDER_DAY, T.DateType())]
     if with_measures:
         fields += MEASURE_FIELDS
-    return T.StructType(fields + [T.StructField(STATUS, T.StringType())])
+    return T.StructType([*fields, *extra, T.StructField(STATUS, T.StringType())])
 
 
 def load_lines(spark: SparkSession, raw: DataFrame, out_dir: str, with_measures: bool = False) -> LoadResult:
@@ -59,26 +60,31 @@ def load_lines(spark: SparkSession, raw: DataFrame, out_dir: str, with_measures:
     load order, which follows the order date, so each task already covers a
     narrow range of dates; the sort tightens the min/max statistics of every
     row group and the Parquet reader then skips row groups outside a report's
-    date range, without any shuffle.
+    date range, without any shuffle. Columns that only the source knows are kept
+    after the others.
     """
-    tagged = with_parsed_order_date(raw.select(*ORDER_LINE_COLUMNS))
+    taken = {f.name for f in stored_schema(True).fields}
+    extra = tuple(f for f in raw.schema.fields if f.name not in taken)
+    tagged = with_parsed_order_date(raw.select(*ORDER_LINE_COLUMNS, *[f"`{f.name}`" for f in extra]))
     rows = (tagged.withColumn(STATUS, F.when(F.col(PARSED).isNull(), F.lit(QUARANTINE)).otherwise(F.lit(VALID)))
             .withColumnRenamed(PARSED, ORDER_DAY))
     if with_measures:
         rows = enrich(rows)
-    columns = [f.name for f in stored_schema(with_measures).fields]
+    columns = [f.name for f in stored_schema(with_measures, extra).fields]
     root = f"{out_dir.rstrip('/')}/lines"
-    (rows.select(*columns).sortWithinPartitions(STATUS, ORDER_DAY, "RowSeq")
+    (rows.select(*[f"`{c}`" for c in columns]).sortWithinPartitions(STATUS, ORDER_DAY, "RowSeq")
      .write.mode("errorifexists").partitionBy(STATUS).parquet(root))
-    return LoadResult(root, with_measures)
+    return LoadResult(root, with_measures, extra)
 
 
-def read_loaded(spark: SparkSession, path: str, with_measures: bool = False) -> DataFrame:
+def read_loaded(spark: SparkSession, path: str, with_measures: bool = False,
+                extra: tuple[T.StructField, ...] = ()) -> DataFrame:
     """The typed line table written by :func:`load_lines`: OrderDate a date, optionally with its measures.
 
     Only the ``valid`` partition is read, and date filters on OrderDate reach
     the Parquet reader as filters on the stored typed date.
     """
-    stored = spark.read.schema(stored_schema(with_measures)).parquet(path).where(F.col(STATUS) == VALID)
+    stored = spark.read.schema(stored_schema(with_measures, extra)).parquet(path).where(F.col(STATUS) == VALID)
     cols = ENRICHED_COLUMNS if with_measures else ORDER_LINE_COLUMNS
-    return stored.select(*[F.col(ORDER_DAY).alias("OrderDate") if c == "OrderDate" else F.col(c) for c in cols])
+    return stored.select(*[F.col(ORDER_DAY).alias("OrderDate") if c == "OrderDate" else F.col(c) for c in cols],
+                         *[F.col(f"`{f.name}`") for f in extra])

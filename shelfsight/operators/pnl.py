@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.operators.growth import dimension_column
@@ -39,11 +39,16 @@ def monthly_pnl(lines: DataFrame, by: str | None = None) -> DataFrame:
 
 def _item_series(monthly: DataFrame) -> DataFrame:
     """(Item, series) where series is the item's (year, month, value) structs in calendar order."""
-    stacked = monthly.select("Year", "Month", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("Item"), F.col(i).alias("value")) for i in ITEMS])))
-    # a series holds one entry per calendar month with lines: bounded by the date span
-    return stacked.groupBy("Item").agg(
-        F.sort_array(F.collect_list(F.struct("Year", "Month", "value"))).alias("series"))
+    # one entry per calendar month with lines, so the list is bounded by the date span;
+    # without a grouping key there is a row even if no line has a date
+    months = monthly.agg(F.sort_array(F.collect_list(F.struct("Year", "Month", *ITEMS))).alias("months"))
+
+    def series(item: str) -> Column:
+        values = F.transform("months", lambda m: F.struct(
+            m["Year"].alias("Year"), m["Month"].alias("Month"), m[item].alias("value")))
+        return F.struct(F.lit(item).alias("Item"), values.alias("series"))
+
+    return months.select(F.inline(F.array(*[series(item) for item in ITEMS])))
 
 
 def pnl_series(lines: DataFrame, split: tuple[int, int] = (13, 8)) -> DataFrame:

@@ -202,3 +202,24 @@ def dead_stock(lines: DataFrame, as_of="2024-09-30", n_month: int = 3, dim: str
         F.max_by("StockValue", "_month").cast("double").alias("StockValue"))
     return per.where((F.col("AvgQuantity") <= 0) & (F.col("Stock") > 0)).select(col, "AvgQuantity", "Stock",
                                                                                   "StockValue")
+
+
+def dead_stock_value(lines: DataFrame, as_of="2024-09-30", n_month: int = 3, by: str = "Brand",
+                     order_by: str = ORDER_KEY) -> DataFrame:
+    """Stock value tied up in dead-stock products, summed per group.
+
+    The products are those of :func:`dead_stock`. Each belongs to the group of the line that gives
+    its latest stock reading. A group whose readings have no value counts 0; groups without dead
+    stock are absent. Columns: <group>, StockValue.
+    """
+    col = dimension_column(by)
+    dated = dated_sales(lines)
+    d = F.col("OrderDate")
+    lo, hi = trailing_window(as_of, n_month)
+    monthly = dated.where(d.between(F.lit(lo), F.lit(hi))).groupBy("SKU", month_index(d).alias("_month")).agg(
+        F.coalesce(F.sum("Quantity"), F.lit(0)).alias("Quantity"),
+        *[F.max_by(c, order_by).alias(c) for c in ("Stock", "StockValue", col)])
+    products = monthly.groupBy("SKU").agg(
+        F.sum("Quantity").alias("Quantity"), *[F.max_by(c, "_month").alias(c) for c in ("Stock", "StockValue", col)])
+    return (products.where("Quantity <= 0 AND Stock > 0").groupBy(col)
+            .agg(F.coalesce(F.sum("StockValue"), F.lit(0)).cast("double").alias("StockValue")))

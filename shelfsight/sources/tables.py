@@ -88,18 +88,21 @@ def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
     """Order lines from CSV files with a header, cast by column name.
 
     Every field is read as text; each known column is then cast to its type.
-    Columns the file lacks come back null, extra columns are dropped, and the
-    file's column order does not matter.
+    Columns the file lacks come back null, extra columns follow as text, and the
+    file's column order does not matter. Quotes inside a quoted field are
+    doubled, and such a field may hold line breaks, so one file is read by one task.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("escape", '"').option("multiLine", True)
            .csv(path))
     present = set(raw.columns)
     cols = []
     for field in ORDER_LINES_SCHEMA.fields:
         src = F.col(f"`{field.name}`") if field.name in present else F.lit(None)
         cols.append(src.cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    known = {field.name for field in ORDER_LINES_SCHEMA.fields}
+    return raw.select(*cols, *[F.col(f"`{c}`") for c in raw.columns if c not in known])
 
 
 def stream_path(path: str) -> str:
