@@ -13,6 +13,7 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -72,7 +73,7 @@ class SegmentEncoder:
     pattern lets a space only begin a word, so no token ever crosses such a cut.
     """
 
-    def __init__(self, definition: str, max_segments: int = 500_000):
+    def __init__(self, definition: str, max_segments: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.max_segments = Tokenizer.from_str(definition), max_segments
         self._clear()
@@ -111,6 +112,12 @@ class SegmentEncoder:
         return np.split(ids, bounds[np.searchsorted(starts, offsets[1:-1])])
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> SegmentEncoder:
+    """The encoder of this Python worker, which goes on using its known segments from task to task."""
+    return SegmentEncoder(definition)
+
+
 class Packer:
     """Fills sequences with documents in the order they come; pieces are cut at sequence ends."""
 
@@ -168,7 +175,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, *, length: int = 1024)
             [pa.record_batch([texts], ["text"])])] or [pa.array([], pa.int64())])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SegmentEncoder(definition.value)
+        encoder = worker_encoder(definition.value)
         packer = Packer(length, TaskContext.get().partitionId() << 40)
         for batch in slices(batches, max_bytes=2 << 20):
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
