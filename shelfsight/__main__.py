@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from shelfsight.plans import insights, inventory, lines, overview, pages, sales, streams
+from shelfsight.plans import insights, inventory, lines, overview, pages, reviews, sales, streams
 from shelfsight.session import build_session
 
-_MODULES = (sales, overview, inventory, lines, insights, streams, pages)
+_MODULES = (reviews, sales, overview, inventory, lines, insights, streams, pages)
 
 
 def reports() -> dict:
@@ -26,7 +26,7 @@ def reports() -> dict:
         for name in dir(module):
             job = getattr(module, name)
             if (inspect.isfunction(job) and not name.startswith("_") and job.__module__ == module.__name__
-                    and list(inspect.signature(job).parameters) == ["spark", "tables_dir"]):
+                    and [p.name for p in inspect.signature(job).parameters.values() if p.default is p.empty] == ["spark", "tables_dir"]):
                 found[name] = job
     return found
 

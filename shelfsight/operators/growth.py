@@ -63,10 +63,10 @@ def growth_all_dimensions(lines: DataFrame, as_of: dt.date | str = "2024-09-30",
                           dimensions: dict[str, str] | None = None, to_date: bool = False) -> DataFrame:
     """Growth for every dimension, range and group in one long table.
 
-    Each line is fanned out once per dimension (three rows, like a grouping-sets
-    expansion) and all three ranges are summed in the same aggregate, so the
-    whole sales page costs one scan and one shuffle. Member is the group value
-    as text. Columns: Dimension, Member, Range, Current, Growth.
+    All three ranges are summed in one aggregate over the combinations of the
+    dimensions, and only these few totals are fanned out, once per dimension, and
+    summed again. Member is the group value as text. Columns: Dimension, Member,
+    Range, Current, Growth.
     """
     dims = dimensions or DIMENSIONS
     comps = comparisons(as_of, to_date)
@@ -80,9 +80,10 @@ def growth_all_dimensions(lines: DataFrame, as_of: dt.date | str = "2024-09-30",
         cur, prior = _current_and_prior(comp, m, d)
         sums += [cur.alias(f"cur_{comp.range}"), prior.alias(f"prior_{comp.range}")]
     windows = [c.current for c in comps] + [c.prior for c in comps]
-    wide = (dated.where(any_window(d, windows))
-            .select(F.inline(members), d, m)
-            .groupBy("Dimension", "Member").agg(*sums))
+    totals = [f"{kind}_{r}" for r in RANGES for kind in ("cur", "prior")]
+    wide = (dated.where(any_window(d, windows)).groupBy(*dims.values()).agg(*sums)
+            .select(F.inline(members), *totals)
+            .groupBy("Dimension", "Member").agg(*[F.sum(t).alias(t) for t in totals]))
     long = wide.select("Dimension", "Member", F.inline(F.array(*[
         F.struct(F.lit(r).alias("Range"), F.col(f"cur_{r}").alias("_cur"), F.col(f"prior_{r}").alias("_prior"))
         for r in RANGES])))

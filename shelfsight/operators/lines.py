@@ -9,10 +9,9 @@ the greatest RowSeq per LineID.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from shelfsight.sources.sinks import SnapshotTable
+from shelfsight.sources.sinks import SnapshotTable, if_written
 from shelfsight.sources.tables import ORDER_LINE_COLUMNS
 
 
@@ -65,23 +64,24 @@ class LatestByKeyTable:
         self.order_by = order_by
         self.columns = list(columns)
 
-    def _log_after(self, folded: int) -> DataFrame | None:
-        try:
-            entries = self.spark.read.parquet(self.log)
-        except AnalysisException:
+    def _log_after(self, folded: int, last: int | None = None) -> DataFrame | None:
+        entries = if_written(self.spark.read.parquet, self.log)
+        if entries is None:
             return None
-        # the log is partitioned by batch id, so this filter prunes whole folders
-        return entries.where(F.col("batch") > folded).select(*self.columns)
+        # the log is partitioned by batch id, so these filters prune whole folders
+        entries = entries.where(F.col("batch") > folded)
+        return (entries if last is None else entries.where(F.col("batch") <= last)).select(*self.columns)
 
     def current_version(self) -> int | None:
         return self.base.version()
 
-    def current(self) -> DataFrame | None:
+    def current(self, last: int | None = None) -> DataFrame | None:
+        """The current state; with ``last``, without the batches logged after that one."""
         version, folded = self.base.state()
         parts = []
         if version is not None:
             parts.append(self.base.read().select(*self.columns))
-        recent = self._log_after(folded)
+        recent = self._log_after(folded, last)
         if recent is not None:
             parts.append(recent)
         if not parts:
@@ -94,26 +94,29 @@ class LatestByKeyTable:
         latest.write.mode("overwrite").parquet(f"{self.log}/batch={batch_id}")
 
     def _last_logged(self) -> int:
-        try:
-            top = self.spark.read.parquet(self.log).agg(F.max("batch")).first()[0]
-        except AnalysisException:
-            return -1
+        entries = if_written(self.spark.read.parquet, self.log)
+        top = entries.agg(F.max("batch")).first()[0] if entries is not None else None
         return -1 if top is None else int(top)
 
     def compact(self) -> DataFrame | None:
-        """Fold every logged batch into a new base snapshot and return the current state."""
-        state = self.current()
+        """Fold every logged batch into a new base snapshot and return the current state.
+
+        A batch that lands meanwhile stays in the log for the next time.
+        """
+        last = self._last_logged()
+        state = self.current(last)
         if state is not None:
-            self.base.write(state, tag=self._last_logged())
+            self.base.write(state, tag=last)
         return self.current()
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge ``batch`` (and any logged batches) into a new base snapshot; return the current state."""
         rows = batch.select(*self.columns)
-        stored = self.current()
+        last = self._last_logged()
+        stored = self.current(last)
         if stored is not None:
             rows = stored.unionByName(rows)
-        self.base.write(latest_versions(rows, self.key, self.order_by), tag=self._last_logged())
+        self.base.write(latest_versions(rows, self.key, self.order_by), tag=last)
         return self.current()
 
 

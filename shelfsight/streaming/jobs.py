@@ -6,7 +6,7 @@ checkpoint folder, so a stopped job restarts where it left off without losing
 or repeating rows. ``trigger`` defaults to processing everything available
 and stopping; pass ``{"processingTime": "1 minute"}`` to run continuously.
 Stateful jobs keep their state in RocksDB, split over ``state_partitions``
-partitions (the cluster's core count unless given).
+partitions (``STATE_PARTITIONS`` unless given).
 
 Aggregated figures are small (a few rows per group), so their streaming
 state is written out whole after every micro-batch as a versioned snapshot;
@@ -18,7 +18,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +28,7 @@ from shelfsight.operators.ingest import PARSED, enrich, with_parsed_order_date
 from shelfsight.operators.lines import LatestByKeyTable, LineVersionTable
 from shelfsight.operators.periods import RANGES, any_window, comparisons
 from shelfsight.operators.turnover import roll_up_months, with_stock_status
-from shelfsight.sources.sinks import SnapshotTable
+from shelfsight.sources.sinks import SnapshotTable, if_written
 from shelfsight.sources.tables import ORDER_LINE_COLUMNS, ORDER_LINES_SCHEMA, stream_path
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -211,13 +210,9 @@ class CutoffTables:
 
     def read_closed(self, before_batch: int | None = None) -> DataFrame | None:
         """On-time figures of the closed months, as far as they were written before a micro-batch."""
-        spark = self.figures.spark
-        try:
-            entries = spark.read.parquet(self.closed)
-        except AnalysisException as e:
-            if e.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
+        entries = if_written(self.figures.spark.read.parquet, self.closed)
+        if entries is None:
+            return None
         if before_batch is not None:
             entries = entries.where(F.col("batch") < before_batch)
         return entries.groupBy("Year", "Month", "CategoryName").agg(

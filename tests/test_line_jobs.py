@@ -80,3 +80,21 @@ def test_line_table_log_and_compaction(spark, odd, scratch):
     table.compact()
     assert table.base.state() == (2, 3)
     same_rows([tuple(r) for r in table.current().collect()], expected)
+
+
+def test_a_batch_that_lands_during_compaction_is_kept(spark, odd, scratch):
+    raw = read_order_lines(spark, odd)
+    early, late = raw.where("RowSeq % 2 = 0"), raw.where("RowSeq % 2 = 1")
+    table = LineVersionTable(spark, f"{scratch}/busy")
+    table.append(early, 0)
+    read = table.current
+
+    def landing(*args):
+        state = read(*args)
+        table.append(late, 1)
+        return state
+
+    table.current = landing
+    table.compact()
+    got = LineVersionTable(spark, f"{scratch}/busy").current()
+    same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in latest_versions(raw).collect()])
