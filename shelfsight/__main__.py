@@ -4,7 +4,11 @@
     python -m shelfsight report period_kpis_sales --tables /data/retail --out /shared/kpis
     spark-submit --py-files shelfsight.zip shelfsight/__main__.py refresh --tables /data/retail --out /shared/dashboard
 
-A report is written as Parquet to ``--out`` (or shown when ``--out`` is left out).
+A report is written as Parquet to ``--out`` (or shown when ``--out`` is left out). ``load`` writes
+the typed sales table; with ``--loaded`` a report reads the lines from it:
+
+    python -m shelfsight load --tables /data/retail --out /shared/sales
+    python -m shelfsight report growth_brand_mtd --tables /data/retail --loaded /shared/sales
 """
 
 from __future__ import annotations
@@ -13,8 +17,10 @@ import argparse
 import inspect
 import sys
 
+from shelfsight.operators.load import load_lines, read_loaded
 from shelfsight.plans import insights, inventory, lines, overview, pages, reviews, sales, streams
 from shelfsight.session import build_session
+from shelfsight.sources.tables import LoadedTables, read_order_lines
 
 _MODULES = (reviews, sales, overview, inventory, lines, insights, streams, pages)
 
@@ -39,6 +45,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("name")
     run.add_argument("--tables", required=True, help="folder holding order_lines.parquet, brands.parquet, teams.parquet")
     run.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    run.add_argument("--loaded", help="read the order lines from the folder that 'load' wrote")
+    load = sub.add_parser("load", help="write the typed sales table and the quarantine")
+    load.add_argument("--tables", required=True)
+    load.add_argument("--out", required=True)
     refresh = sub.add_parser("refresh", help="load the lines once and write the three dashboard pages")
     refresh.add_argument("--tables", required=True)
     refresh.add_argument("--out", required=True)
@@ -53,10 +63,16 @@ def main(argv: list[str] | None = None) -> int:
         result = pages.refresh_dashboard(spark, args.tables, args.out, args.as_of)
         print(result)
         return 0
+    if args.command == "load":
+        print(load_lines(spark, read_order_lines(spark, args.tables), args.out, with_measures=True).root)
+        return 0
     jobs = reports()
     if args.name not in jobs:
         parser.error(f"unknown report {args.name!r}; see 'list'")
-    df = jobs[args.name](spark, args.tables)
+    tables = args.tables
+    if args.loaded:
+        tables = LoadedTables(tables, lambda s: read_loaded(s, f"{args.loaded.rstrip('/')}/lines", with_measures=True))
+    df = jobs[args.name](spark, tables)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

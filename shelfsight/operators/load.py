@@ -53,6 +53,16 @@ def stored_schema(with_measures: bool = False, extra: tuple[T.StructField, ...]
     return T.StructType([*fields, *extra, T.StructField(STATUS, T.StringType())])
 
 
+def stored_rows(raw: DataFrame, with_measures: bool = False, extra: tuple[T.StructField, ...] = ()) -> DataFrame:
+    """Raw lines (a table or a stream) with the columns of :func:`stored_schema`."""
+    tagged = with_parsed_order_date(raw.select(*ORDER_LINE_COLUMNS, *[f"`{f.name}`" for f in extra]))
+    rows = (tagged.withColumn(STATUS, F.when(F.col(PARSED).isNull(), F.lit(QUARANTINE)).otherwise(F.lit(VALID)))
+            .withColumnRenamed(PARSED, ORDER_DAY))
+    if with_measures:
+        rows = enrich(rows)
+    return rows.select(*[f"`{f.name}`" for f in stored_schema(with_measures, extra).fields])
+
+
 def load_lines(spark: SparkSession, raw: DataFrame, out_dir: str, with_measures: bool = False) -> LoadResult:
     """Write the typed (optionally enriched) lines and the quarantine to ``out_dir``/lines in one job.
 
@@ -65,14 +75,8 @@ def load_lines(spark: SparkSession, raw: DataFrame, out_dir: str, with_measures:
     """
     taken = {f.name for f in stored_schema(True).fields}
     extra = tuple(f for f in raw.schema.fields if f.name not in taken)
-    tagged = with_parsed_order_date(raw.select(*ORDER_LINE_COLUMNS, *[f"`{f.name}`" for f in extra]))
-    rows = (tagged.withColumn(STATUS, F.when(F.col(PARSED).isNull(), F.lit(QUARANTINE)).otherwise(F.lit(VALID)))
-            .withColumnRenamed(PARSED, ORDER_DAY))
-    if with_measures:
-        rows = enrich(rows)
-    columns = [f.name for f in stored_schema(with_measures, extra).fields]
     root = f"{out_dir.rstrip('/')}/lines"
-    (rows.select(*[f"`{c}`" for c in columns]).sortWithinPartitions(STATUS, ORDER_DAY, "RowSeq")
+    (stored_rows(raw, with_measures, extra).sortWithinPartitions(STATUS, ORDER_DAY, "RowSeq")
      .write.mode("errorifexists").partitionBy(STATUS).parquet(root))
     return LoadResult(root, with_measures, extra)
 

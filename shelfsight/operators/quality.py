@@ -33,17 +33,19 @@ def late_arrival(order_date: Column, loaded_at: Column, days: int = LATE_AFTER_D
     return F.unix_micros(loaded_at) > deadline
 
 
-QUALITY_CHECKS = (["rows", "repeated_rows", "amended_line_ids", "missing_order_date", "unparsable_order_date"]
-                  + [f"null_{c}" for c in ORDER_LINE_COLUMNS]
-                  + ["zero_quantity", "negative_quantity", "unlisted_brand", "unknown_team", "late_arrival"])
+def _stacked(counts: DataFrame) -> DataFrame:
+    """The columns of a single row as rows (check, lines)."""
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check"), F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("lines"))
+        for name in counts.columns])))
 
 
 def quality_report(lines: DataFrame, brands: DataFrame, teams: DataFrame) -> DataFrame:
     """One row per named check: (check, lines), every check present, 0 when nothing matches.
 
-    One scan and three hash aggregations: per delivered row (RowSeq), per
-    LineID, then global, each combining map-side, so repeats and amended
-    versions are counted without a second pass or a distinct-count expansion.
+    Defects are counted in one global aggregate, which shuffles one row per
+    task. Repeats and amended versions need the lines grouped, so a second scan
+    reads and shuffles LineID and RowSeq only.
     """
     checked = with_parsed_order_date(_with_catalog(lines, brands, teams))
     parsed = F.col(PARSED)
@@ -60,23 +62,14 @@ def quality_report(lines: DataFrame, brands: DataFrame, teams: DataFrame) -> Dat
         "unknown_team": F.col("TeamID").isNotNull() & F.col("_team_known").isNull(),
         "late_arrival": parsed.isNotNull() & late_arrival(parsed, F.col("LoadedAt")),
     }
-    # level one: one row per delivered row (copies share RowSeq), with its copy count
-    per_row = checked.groupBy("LineID", "RowSeq").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.coalesce(c, F.lit(False))).alias(name) for name, c in flags.items()])
-    # level two: one row per LineID, with the number of distinct versions
-    per_line = per_row.groupBy("LineID").agg(
-        F.count(F.lit(1)).alias("_versions"), F.sum("rows").alias("rows"),
-        *[F.sum(name).alias(name) for name in flags])
-    totals = per_line.agg(
-        F.sum("rows").alias("rows"),
-        (F.sum("rows") - F.sum("_versions")).alias("repeated_rows"),
-        F.count_if(F.col("_versions") > 1).alias("amended_line_ids"),
-        *[F.sum(name).alias(name) for name in flags])
-    stacked = F.array(*[F.struct(F.lit(name).alias("check"),
-                                 F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("lines"))
-                        for name in QUALITY_CHECKS])
-    return totals.select(F.inline(stacked))
+    defects = checked.agg(F.count(F.lit(1)).alias("rows"),
+                          *[F.count_if(F.coalesce(c, F.lit(False))).alias(name) for name, c in flags.items()])
+    # copies share RowSeq, and the versions of a line share LineID
+    per_line = (lines.groupBy("LineID", "RowSeq").agg(F.count(F.lit(1)).alias("copies"))
+                .groupBy("LineID").agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("versions")))
+    repeats = per_line.agg((F.sum("copies") - F.sum("versions")).alias("repeated_rows"),
+                           F.count_if(F.col("versions") > 1).alias("amended_line_ids"))
+    return _stacked(defects).unionAll(_stacked(repeats))
 
 
 def catalog_conformance(lines: DataFrame, brands: DataFrame, teams: DataFrame) -> DataFrame:

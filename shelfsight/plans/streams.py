@@ -13,7 +13,7 @@ from shelfsight.plans.inventory import STOCK_STATUS_UNITS_SQL
 from shelfsight.plans.lines_sql import DATED_LINES_SQL
 from shelfsight.plans.sales import PERIOD_KPIS_SALES_SQL
 from shelfsight.session import fresh_dir
-from shelfsight.sources.tables import ORDER_LINE_COLUMNS, table_path
+from shelfsight.sources.tables import table_path
 from shelfsight.streaming import jobs
 
 
@@ -23,8 +23,8 @@ def _outputs(spark: SparkSession, kind: str) -> jobs.StreamOutputs:
 
 def stream_ingest_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the lines as a stream into the typed line table, once per RowSeq; return the table."""
-    typed, _ = jobs.ingest_stream(spark, table_path(tables_dir, "order_lines"), _outputs(spark, "stream-ingest"))
-    return spark.read.parquet(typed).select(*ORDER_LINE_COLUMNS)
+    result = jobs.ingest_stream(spark, table_path(tables_dir, "order_lines"), _outputs(spark, "stream-ingest"))
+    return result.lines(spark)
 
 
 def stream_upsert_line_versions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ position.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,12 +60,24 @@ TEAMS_SCHEMA = T.StructType([
 ])
 
 
-def table_path(tables_dir: str, name: str) -> str:
+@dataclass(frozen=True)
+class LoadedTables:
+    """A folder of tables whose order lines are read from their loaded copy.
+
+    Named reports take it in place of the folder: they then parse no dates, and
+    their date ranges reach the Parquet reader. ``lines`` reads the copy.
+    """
+    tables_dir: str
+    lines: Callable[[SparkSession], DataFrame]
+
+
+def table_path(tables_dir: str | LoadedTables, name: str) -> str:
     """Location of table ``name`` (one Parquet file or folder) under ``tables_dir``."""
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+    folder = tables_dir.tables_dir if isinstance(tables_dir, LoadedTables) else tables_dir
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str | LoadedTables, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet table; with a known schema no job is spent inferring it.
 
     Parquet binds the declared columns to the file's columns by name.
@@ -71,8 +86,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
     return reader.parquet(table_path(tables_dir, name))
 
 
-def read_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw order lines, columns in their documented order."""
+def read_order_lines(spark: SparkSession, tables_dir: str | LoadedTables) -> DataFrame:
+    """Raw order lines, columns in their documented order, or the typed ones of a loaded copy."""
+    if isinstance(tables_dir, LoadedTables):
+        return tables_dir.lines(spark)
     return read_table(spark, tables_dir, "order_lines", ORDER_LINES_SCHEMA)
 
 

@@ -26,6 +26,7 @@ from shelfsight.functions.dates import month_close
 from shelfsight.functions.ratios import growth
 from shelfsight.operators.ingest import PARSED, enrich, with_parsed_order_date
 from shelfsight.operators.lines import LatestByKeyTable, LineVersionTable
+from shelfsight.operators.load import STATUS, LoadResult, stored_rows
 from shelfsight.operators.periods import RANGES, any_window, comparisons
 from shelfsight.operators.turnover import roll_up_months, with_stock_status
 from shelfsight.sources.sinks import SnapshotTable, if_written
@@ -122,22 +123,17 @@ class StreamOutputs:
 
 
 def ingest_stream(spark: SparkSession, source: str, out: StreamOutputs, trigger: dict | None = None,
-                  state_partitions: int | None = None) -> tuple[str, str]:
+                  state_partitions: int | None = None) -> LoadResult:
     """Append arriving lines, once per RowSeq, to the typed line table and the quarantine.
 
-    Both outputs are Parquet file sinks, which commit each micro-batch exactly
-    once together with the checkpoint. Returns (typed table, quarantine) paths.
+    One query reads the source once and writes both outputs, in the layout of the
+    batch load, to a Parquet file sink that commits each micro-batch exactly once.
     """
-    typed_path, quarantine_path = out.table("lines"), out.table("quarantine")
-    tagged = with_parsed_order_date(once_per_row(order_line_stream(spark, source)))
-    typed = (tagged.where(F.col(PARSED).isNotNull()).withColumn("OrderDate", F.col(PARSED))
-             .select(*ORDER_LINE_COLUMNS))
-    quarantine = tagged.where(F.col(PARSED).isNull()).select(*ORDER_LINE_COLUMNS)
-    _run(typed.writeStream.format("parquet").option("path", typed_path), f"{out.checkpoints}/lines", trigger,
-         spark, state_partitions)
-    _run(quarantine.writeStream.format("parquet").option("path", quarantine_path),
-         f"{out.checkpoints}/quarantine", trigger, spark, state_partitions)
-    return typed_path, quarantine_path
+    rows = stored_rows(once_per_row(order_line_stream(spark, source)))
+    result = LoadResult(out.table("lines"))
+    _run(rows.writeStream.partitionBy(STATUS).format("parquet").option("path", result.root), f"{out.checkpoints}/lines",
+         trigger, spark, state_partitions)
+    return result
 
 
 def upsert_stream(spark: SparkSession, source: str, out: StreamOutputs,

@@ -1,6 +1,7 @@
 """The command line lists and runs the named reports."""
 
 from shelfsight.__main__ import main, reports
+from tests.compare import same_rows
 
 
 def test_every_named_report_is_listed():
@@ -12,3 +13,10 @@ def test_every_named_report_is_listed():
 def test_report_writes_parquet(spark, sf001, scratch):
     assert main(["report", "growth_brand_mtd", "--tables", sf001, "--out", f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() > 0
+
+
+def test_report_reads_the_loaded_table(spark, sf001, scratch):
+    assert main(["load", "--tables", sf001, "--out", f"{scratch}/sales"]) == 0
+    for out, extra in (("raw", []), ("typed", ["--loaded", f"{scratch}/sales"])):
+        assert main(["report", "growth_brand_mtd", "--tables", sf001, "--out", f"{scratch}/{out}", *extra]) == 0
+    same_rows(*[[tuple(r) for r in spark.read.parquet(f"{scratch}/{out}").collect()] for out in ("raw", "typed")])

@@ -14,7 +14,7 @@ from shelfsight.operators import growth, kpis, matrix, pnl, turnover
 from shelfsight.operators.load import ORDER_DAY, load_lines
 from shelfsight.__main__ import reports
 from shelfsight.plans import lines as line_jobs, sales
-from shelfsight.sources.tables import read_order_lines
+from shelfsight.sources.tables import LoadedTables, read_order_lines
 from tests.compare import same_rows
 
 # every named job that only reads: loads, page refreshes, upserts, streams and model fits write or train
@@ -25,6 +25,8 @@ REPORT_JOBS = [job for name, job in sorted(reports().items())
                if not name.startswith("stream_") and name not in _WRITES_OR_TRAINS]
 # its total is a scalar subquery over the same per-SKU shuffle, reused when the plan runs
 _REUSED_SCAN = {"approx_top_skus_quantity"}
+# a second scan reads the two key columns only
+_KEY_SCAN = {"quality_report": "ReadSchema: struct<LineID:string,RowSeq:bigint>"}
 
 
 def _plan(df) -> str:
@@ -39,7 +41,9 @@ def test_building_runs_no_job_and_no_python(spark, sf001, job):
     plan = _plan(df)
     assert set(tracker.getJobIdsForGroup(None)) == before
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    if job.__name__ not in _REUSED_SCAN:
+    if job.__name__ in _KEY_SCAN:
+        assert plan.count("order_lines.parquet") == 2 and _KEY_SCAN[job.__name__] in plan
+    elif job.__name__ not in _REUSED_SCAN:
         assert plan.count("order_lines.parquet") == 1
 
 
@@ -62,6 +66,17 @@ def test_date_range_reaches_the_parquet_reader(typed, report):
     assert ORDER_DAY in pushed and ("GreaterThanOrEqual" in pushed or "LessThanOrEqual" in pushed)
 
 
+def test_named_reports_read_the_loaded_table(spark, odd, tmp_path):
+    result = load_lines(spark, read_order_lines(spark, odd), str(tmp_path), with_measures=True)
+    loaded = LoadedTables(odd, result.lines)
+    for job in (sales.growth_brand_mtd, sales.team_scorecard):
+        report = job(spark, loaded)
+        assert "order_lines.parquet" not in _plan(report)
+        same_rows([tuple(r) for r in report.collect()], [tuple(r) for r in job(spark, odd).collect()])
+    plan = _plan(sales.growth_brand_mtd(spark, loaded))
+    assert ORDER_DAY in plan[plan.index("PushedFilters"):].split("]", 1)[0]
+
+
 def test_sales_equals_profit_plus_cost(spark, odd):
     for r in pnl.monthly_pnl(read_order_lines(spark, odd)).collect():
         assert math.isclose(r["Sales"], r["Profit"] + r["Cost"], rel_tol=1e-12, abs_tol=1e-6)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfsight.operators.lines import latest_versions
 from shelfsight.plans import streams as ST
-from shelfsight.sources.tables import ORDER_LINES_SCHEMA, ORDER_LINE_COLUMNS, read_order_lines
+from shelfsight.sources.tables import ORDER_LINES_SCHEMA, read_order_lines
 from shelfsight.streaming import jobs
 from tests.compare import assert_same, duck, same_rows
 
@@ -50,14 +50,16 @@ def test_restarts_neither_lose_nor_repeat(spark, odd, scratch):
         jobs.upsert_stream(spark, source, out)
     # the whole delivery arrives once more: nothing may change
     read_order_lines(spark, odd).coalesce(1).write.parquet(f"{landing}/part-again")
-    jobs.ingest_stream(spark, source, out)
+    ingested = jobs.ingest_stream(spark, source, out)
     jobs.period_kpis_stream(spark, source, out)
     jobs.upsert_stream(spark, source, out)
 
-    typed = spark.read.parquet(out.table("lines")).select(*ORDER_LINE_COLUMNS)
+    typed = ingested.lines(spark)
     _, expected = duck(odd, ST.STREAM_INGEST_ORDER_LINES_SQL)
     same_rows([tuple(r) for r in typed.collect()], expected)
     assert typed.count() == typed.select("RowSeq").distinct().count()
+    rows = read_order_lines(spark, odd).select("RowSeq").distinct().count()
+    assert ingested.quarantine(spark).count() == rows - typed.count() > 0
 
     _, expected = duck(odd, ST.STREAM_PERIOD_KPIS_SQL)
     same_rows([tuple(r) for r in kpis.read().collect()], expected)
@@ -95,5 +97,5 @@ def test_a_line_delivered_months_late_is_kept(spark, odd, scratch):
     out = jobs.StreamOutputs(os.path.join(scratch, "late"))
     jobs.ingest_stream(spark, f"{landing}/*", out)
     late.write.parquet(f"{landing}/2")
-    typed, _ = jobs.ingest_stream(spark, f"{landing}/*", out)
-    assert sorted(r.RowSeq for r in spark.read.parquet(typed).collect())[0] == -5 and spark.read.parquet(typed).count() == 2
+    typed = jobs.ingest_stream(spark, f"{landing}/*", out).lines(spark)
+    assert sorted(r.RowSeq for r in typed.collect())[0] == -5 and typed.count() == 2
