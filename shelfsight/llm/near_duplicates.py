@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents by b-bit MinHash.
 
 Texts with the same word shingles form a class and go on as one. A class keeps the minima of its
-shingles under many hash functions only as band keys, which find candidates, and as their lowest
-bits, packed into a few integers. Counting equal bits and correcting for chance gives an estimate
+shingles under many hash functions only as band keys, which find candidates, and as one bit of
+each, packed into a few integers. Counting equal bits and correcting for chance gives an estimate
 of the similarity that discards most candidates, and the parities of the sets' bins, which bound
 their difference, discard most of the others. The rest are compared on their full sets.
 
@@ -30,7 +30,7 @@ N_BITS = BANDS * ROWS
 WORDS_64 = -(-N_BITS // 64)
 PARITY_64 = 16
 #: Estimates fall below a similarity of 0.8 by more than this for a few pairs in a million only.
-MARGIN = 0.17
+MARGIN = 0.19
 #: Bands whose candidates are compared first.
 FIRST_BANDS = 6
 #: Members of each band that still holds different groups to compare with all its others.
@@ -38,6 +38,7 @@ HUBS = 4
 
 _MULTIPLY = (mix(np.arange(1, N_BITS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _ADD = (mix(np.arange(1001, N_BITS + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
+_NUMBERS = np.arange(1, N_BITS + 1, dtype=np.uint64) << np.uint64(32)
 _BAND_FACTORS = mix(np.arange(2001, N_BITS + 2001, dtype=np.uint64)).reshape(BANDS, ROWS) | np.uint64(1)
 
 
@@ -51,14 +52,18 @@ def minima(codes: np.ndarray) -> np.ndarray:
 
 
 def pack_bits(low: np.ndarray) -> np.ndarray:
-    """The lowest bits of minima (one row each) as 64-bit integers."""
+    """One bit of each minimum (one row per set) as 64-bit integers.
+
+    The bit comes from a hash of the minimum and its function's number. A minimum's own lowest bit
+    would be that of the winning shingle, up to a constant, and so repeat between the functions.
+    """
     bits = np.zeros((len(low), WORDS_64 * 64), np.uint8)
-    bits[:, :N_BITS] = low & 1
+    bits[:, :N_BITS] = mix(low + _NUMBERS) & np.uint64(1)
     return np.packbits(bits, axis=1, bitorder="little").view("<i8")
 
 
 def estimated_similarity(left: str, right: str) -> Column:
-    """Similarity from packed bits: two unequal minima still agree in their lowest bit half the time."""
+    """Similarity from packed bits: two unequal minima still agree in their bit half the time."""
     unequal = sum((F.bit_count(F.col(f"{left}{i}").bitwiseXOR(F.col(f"{right}{i}"))) for i in range(WORDS_64)), F.lit(0))
     return 1 - 2 * unequal / N_BITS
 

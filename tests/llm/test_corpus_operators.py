@@ -86,6 +86,16 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts, width):
     assert kept.columns == docs.columns and kept.count() == len(set(group))
 
 
+def test_short_texts_at_the_limit_are_linked(spark):
+    rnd, rows = random.Random(11), []
+    for n, removed in [(5, 1), (10, 2), (15, 3)]:
+        for _ in range(700):
+            text = [f"{rnd.getrandbits(40):x}" for _ in range(n)]
+            rows += [(len(rows), " ".join(text)), (len(rows) + 1, " ".join(text[removed:]))]
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in got) and len(got) == len(rows)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
