@@ -54,12 +54,12 @@ class PivotLists:
 
 
 def search(vectors: DataFrame, is_query: Column, *, k: int = 20, n_pivots: int = 128, depth: int = 24,
-           candidates: float = 0.25, least_candidates: int = 1000, queries_per_pass: int = 20_000) -> DataFrame:
+           candidates: float = 0.5, queries_per_pass: int = 20_000) -> DataFrame:
     """The ``k`` nearest other rows of every query row: ``query_id, rank, vec_id, score``.
 
     ``vectors`` has ``vec_id, embedding``; queries are its rows where ``is_query`` holds. ``score``
     is the inner product in double precision and ties go to the smaller id. Each block of the
-    index gives its best ``candidates`` share by footrule distance, ``least_candidates`` at least,
+    index gives ``k`` rows and a share of ``candidates`` of its rows, the best by footrule distance,
     to the exact ranking. Null and zero vectors, vectors with null or non-finite components and
     those of another length than most take no part. A row never finds rows with its own id.
     """
@@ -88,7 +88,7 @@ def search(vectors: DataFrame, is_query: Column, *, k: int = 20, n_pivots: int =
                     continue
                 block = _matrix(batch.column("embedding"))
                 lists = PivotLists(batch.column("vec_id").to_numpy(), block, nearest_pivots(block, pivots, depth), len(pivots))
-                n = max(least_candidates, int(candidates * len(block)))
+                n = k + int(candidates * len(block))
                 out = []
                 for query_id, vector, order in zip(query_ids, query_vectors, query_orders):
                     near = lists.candidates(order, n)

@@ -218,6 +218,15 @@ def test_vector_search_recall(spark):
     assert hits / 300 >= 0.9 and got["rank"].max() == 10 and set(got.query_id) == set(range(0, 3000, 100))
 
 
+@pytest.mark.parametrize("n", [4000, 10_000])
+def test_vector_search_recall_in_large_blocks(spark, n):
+    vectors = np.random.default_rng(12).normal(size=(n, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = permutation_index.search(table.coalesce(1), F.col("vec_id") % 50 == 0).toPandas().groupby("query_id").vec_id.agg(set)
+    near = {q: [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:20] for q in range(0, n, 50)}
+    assert np.mean([len(got[q] & set(near[q])) / 20 for q in near]) >= 0.93
+
+
 def luhn(digits):
     return sum(int(d) if i % 2 == 0 else sum(map(int, str(2 * int(d)))) for i, d in enumerate(reversed(digits))) % 10 == 0
 
