@@ -189,5 +189,12 @@ def group_near_duplicates(docs: DataFrame, *, width: int = 5, similarity: float
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """One document of each group, with all its columns; settings are those of :func:`group_near_duplicates`."""
-    return without(docs, group_near_duplicates(docs, **settings).where("NOT kept"))
+    """One row of each group, with all its columns; settings are those of :func:`group_near_duplicates`.
+
+    Rows are told apart by a number stored with them, so ids may repeat or be null.
+    """
+    path = fresh_dir(docs.sparkSession, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    groups = group_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), **settings)
+    return without(rows, groups.where("NOT kept"), "_row").drop("_row")

@@ -86,6 +86,13 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts, width):
     assert kept.columns == docs.columns and kept.count() == len(set(group))
 
 
+def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
+    rows = [(1, "one text that came often")] * 5 + [(None, "one text that came often"), (None, "a second one"),
+                                                    (None, "a second one"), (None, None), (2, "a third text")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=2)
+    assert sorted(r.text or "" for r in kept.collect()) == ["", "a second one", "a third text", "one text that came often"]
+
+
 def test_short_texts_at_the_limit_are_linked(spark):
     rnd, rows = random.Random(11), []
     for n, removed in [(5, 1), (10, 2), (15, 3)]:
