@@ -190,7 +190,7 @@ def test_suffix_tree_base_is_exact_and_context_helps(spark):
     common, passage = prose(rnd, 400), prose(rnd, 60)
     rows = [(i, f"{' '.join(rnd.choices(common.split(), k=300))} {passage if i % 2 else ''}") for i in range(40)] + [(50, None)]
     scores = suffix_tree_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 == 1,
-                                        context_share=1.0, common_share=1e-3).toPandas().set_index("doc_id")
+                                        common_share=1e-3).toPandas().set_index("doc_id")
     counts = Counter(w for i, t in rows if i % 5 != 1 for w in [*words(t), None])
     total = sum(counts.values())
     for i, t in rows:
@@ -202,6 +202,21 @@ def test_suffix_tree_base_is_exact_and_context_helps(spark):
     assert held_out.score.sum() > held_out.base_score.sum() and (scores.score < 0).all()
 
 
+def test_states_after_frequent_words_and_shorter_ones_when_the_longest_is_unknown(spark):
+    rnd = random.Random(13)
+    follows = {w: rnd.sample("pqrstuvw", k=2) for w in "abcdefgh"}
+    rows = []
+    for i in range(60):
+        text = ["a"]
+        while len(text) < 200:  # two words before each follower lies a new one, so only the last word tells it
+            text += [f"n{rnd.getrandbits(40)}", w := rnd.choice("abcdefgh"), rnd.choice(follows[w])]
+        rows.append((i, " ".join(text)))
+    got = suffix_tree_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 == 1)
+    plain = suffix_tree_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 == 1, weight=1e9)
+    held_out = lambda scores: scores.where("held_out").agg(F.sum("score") / F.sum("n_tokens")).first()[0]
+    assert held_out(got) > held_out(plain) + 0.1
+
+
 def test_toxicity_of_held_out_texts(spark):
     rnd = random.Random(7)
     rows = [(i, f"{prose(rnd, 60)}{' nastyword' + rnd.choice(['s', 'er', '']) if i % 5 == 0 else ''}") for i in range(600)] + [(900, None)]
