@@ -39,7 +39,7 @@ class ItemIndex:
         hashes, first = word_hashes(items.column("text").combine_chunks())
         codes, bounds = shingles(hashes, first, width)
         sets = [np.unique(codes[a:b]) for a, b in zip(bounds, bounds[1:])]
-        self.ids = items.column("item_id").to_numpy()
+        self.ids = items.column("item_id").to_pylist()
         self.sizes = np.array([len(s) for s in sets])
         self.full = self._postings(sets)
         keep, need = [], np.ones(len(sets), np.int64)
@@ -88,14 +88,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, width: int = 5, containment
     A match holds at least ``containment`` of the item's distinct shingles of ``width`` words. An
     item with fewer words is one shingle, found only in documents that consist of just these
     words. Null and empty texts match nothing. Items with equal texts each give their own rows;
-    rows repeated in ``docs`` or ``items`` repeat their matches. An item without an id can't be
-    named and is left out.
+    rows repeated in ``docs`` or ``items`` repeat their matches. Matches of an item
+    without an id have a null ``item_id``.
 
     The items are the fixed query set and go to the tasks in blocks of ``items_per_pass``, each
     with its own pass over the documents, so a benchmark of any size fits; documents are read as
     they lie, without a shuffle.
     """
-    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id IS NOT NULL")
+    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     passes = max(1, -(-items.count() // items_per_pass))
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, item_id long, n_shared long, n_item long, containment double"
@@ -107,7 +107,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, width: int = 5, containment
             index = ItemIndex(table, width, containment, minima)
             for batch in slices(batches):
                 ids = batch.column("doc_id")
-                hits = [(ids[int(d)].as_py(), int(index.ids[i]), int(n), int(index.sizes[i]), n / index.sizes[i])
+                hits = [(ids[int(d)].as_py(), index.ids[i], int(n), int(index.sizes[i]), n / index.sizes[i])
                         for d, i, n in index.search(*shingles(*word_hashes(batch.column("text")), width))
                         if n >= containment * index.sizes[i] - 1e-9]
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*hits) if hits else [[]] * 5, [
@@ -118,7 +118,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, width: int = 5, containment
 
     if passes == 1:
         return one_pass(items)
-    part = F.pmod(F.xxhash64("item_id"), F.lit(passes))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     out = one_pass(items.where(part == 0))
     for k in range(1, passes):
         out = out.unionAll(one_pass(items.where(part == k)))

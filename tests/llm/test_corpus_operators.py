@@ -166,6 +166,14 @@ def test_benchmark_items_are_found_inside_long_texts(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(5)]
 
 
+def test_benchmark_items_without_an_id_are_found(spark):
+    item = prose(random.Random(14), 30)
+    docs = spark.createDataFrame([(1, f"before {item} after"), (2, "something else")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, item), (7, "other words")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()] == [(1, None)]
+    assert [r.doc_id for r in decontamination.drop_leaked(docs, items).collect()] == [2]
+
+
 def test_packing_covers_every_token_once(docs, texts):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
