@@ -18,6 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shelfsight.llm import (curve_packing, decontamination, language_id, near_duplicates, permutation_index,
                             personal_data, suffix_tree_lm, token_counts, toxicity, web_archive)
 from shelfsight.llm.components import connected_components
@@ -144,6 +145,12 @@ def test_language_of_held_out_texts(spark):
     assert all((got[i].lang_pred, got[i].score) == ("und", 0.0) for i in (900, 901, 902))
 
 
+def test_texts_stay_if_no_language_was_learned(spark):
+    rows = [(1, "some text", None), (2, "12 34", None), (3, "漢字", None)]
+    kept = corpus_pipeline.keep_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_forward_sums_all_segmentations():
     pieces = {b"a": .2, b"b": .3, b"ab": .4, b"ba": .1}
     codes = {language_id._piece_code(p): v for p, v in pieces.items()}
