@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from . import (curve_packing, decontamination, language_id, near_duplicates, permutation_index, personal_data,
-               suffix_tree_lm, token_counts, toxicity, web_archive)
+               suffix_tree_lm, text_quality, token_alignment, token_counts, toxicity, web_archive)
 
 
 def tokenizer_file(name: str) -> str:
@@ -85,3 +85,21 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document, as counts and spans."""
     return personal_data.find_personal_data(_table(spark, tables, "documents"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and quality verdict of every document, learned from the labelled ones."""
+    docs = _table(spark, tables, "documents")
+    return text_quality.judge_quality(docs, text_quality.train_quality(docs, _table(spark, tables, "labels")))
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document; the groups themselves as a digest."""
+    path = fresh_dir(spark, "aligned-tokens")
+    aligned = token_alignment.align_tokens(_table(spark, tables, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                           tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256))
+    (aligned.withColumn("groups_sha256", digest).drop("groups").withColumn("row", F.monotonically_increasing_id())
+     .write.parquet(path))
+    return token_alignment.rate_links(spark.read.parquet(path)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
