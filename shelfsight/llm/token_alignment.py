@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import lru_cache, reduce
 from itertools import chain
 from typing import NamedTuple
@@ -50,7 +50,10 @@ def _byte_alphabet() -> dict[str, int]:
 
 
 class Closed(NamedTuple):
-    """Finished groups of a range: their text, linked id pairs with how often each occurs, and sizes."""
+    """Finished groups of a range: their text, linked id pairs with how often each occurs, and sizes.
+
+    Every group ends with a semicolon here; results leave out the last one.
+    """
 
     groups: str
     pairs: np.ndarray
@@ -63,7 +66,7 @@ class Closed(NamedTuple):
 class Aligner:
     """Aligns a byte-level tokenizer (A) with a sentencepiece model (B), each distinct segment once."""
 
-    def __init__(self, definition: str, model: bytes, max_segments: int = 400_000):
+    def __init__(self, definition: str, model: bytes, max_segments: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a = Tokenizer.from_str(definition)
         self.a.encode_special_tokens = True
@@ -72,77 +75,85 @@ class Aligner:
         self.a_bytes = {i: bytes(letters[c] for c in t) if all(c in letters for c in t) else t.encode()
                         for t, i in self.a.get_vocab(with_added_tokens=True).items()}
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE_MARK, " ").encode()
-                        for i, p in enumerate(pieces)]
+        self.b_bytes = {i: bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE_MARK, " ").encode()
+                        for i, p in enumerate(pieces)}
         joined = {p[i - 1] for p in pieces for i in range(1, len(p)) if p[i] == SPACE_MARK} - {SPACE_MARK}
         # U+180E counts as white space in some versions of Unicode only.
         self.between = re.compile(rf" (?<=[^\s\u180e{re.escape(''.join(sorted(joined)))}] )(?=[^\s\u180e])")
+        self.a_sizes = np.zeros(max(self.a_bytes) + 1, np.int64)
+        self.a_sizes[list(self.a_bytes)] = [len(x) for x in self.a_bytes.values()]
+        self.b_sizes = np.array([len(x) for x in self.b_bytes.values()])
         self.max_segments = max_segments
         self._clear()
 
     def _clear(self) -> None:
         self.known: dict[str, int] = {}
         self.texts: list[str | None] = []
-        self.sizes, self.pairs = np.empty((0, 4), np.int64), np.empty(0, np.int64)
-
-    def _align(self, a: list[int], b: list[int], text: str) -> tuple[str | None, list[int], int]:
-        """Groups, linked pairs and number of groups of one segment; no groups if bytes got lost."""
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == f" {text}".encode():
-            return None, [], 0
-        groups, links, i, j, begin_i, begin_j, end_a, end_b = [], [], 0, 0, 0, 0, len(a_bytes[0]), len(b_bytes[0])
-        while True:
-            links.append(a[i] * B_IDS + b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(f"{','.join(map(str, a[begin_i:i]))}|{','.join(map(str, b[begin_j:j]))}")
-                if i == len(a):
-                    return ";".join(groups), links, len(groups)
-                begin_i, begin_j = i, j
-            end_a += len(a_bytes[i]) if step_a else 0
-            end_b += len(b_bytes[j]) if step_b else 0
+        self.sizes, self.pairs = np.zeros((1, 4), np.int64), np.empty(0, np.int64)
+
+    @staticmethod
+    def _decoded(entries: Mapping[int, bytes], ids: list[list[int]]) -> bytes:
+        return b"".join(map(entries.__getitem__, chain.from_iterable(ids)))
 
     def learn(self, segments: list[str]) -> None:
-        """Align segments that aren't known yet."""
-        sizes, pairs = [self.sizes], [self.pairs]
-        total = len(self.pairs)
-        for k in range(0, len(segments), 2000):  # few at a time: the library's results are large
-            part = segments[k:k + 2000]
-            a_ids = [e.ids for e in self.a.encode_batch_fast([f" {s}" for s in part], add_special_tokens=False)]
-            for text, a, b in zip(part, a_ids, self.b.encode(part, num_threads=1)):
-                groups, links, n = self._align(a, b, text)
-                self.known[text] = len(self.texts)
-                self.texts.append(groups)
-                sizes.append((total, len(a), len(b), n))
-                pairs.append(links)
-                total += len(links)
-        self.pairs = np.fromiter(chain.from_iterable(pairs), np.int64, total) if segments else self.pairs
-        self.sizes = np.concatenate([self.sizes, np.array(sizes[1:], np.int64).reshape(-1, 4)])
+        """Align segments that aren't known yet, all at once: they lie one after another."""
+        a_ids = [e.ids for k in range(0, len(segments), 1000)  # few at a time: the library's results are large
+                 for e in self.a.encode_batch_fast([f" {s}" for s in segments[k:k + 1000]], add_special_tokens=False)]
+        b_ids = self.b.encode(segments, num_threads=1)
+        raw = [f" {s}".encode() for s in segments]
+        lost = []
+        if not self._decoded(self.a_bytes, a_ids) == b"".join(raw) == self._decoded(self.b_bytes, b_ids):
+            lost = [i for i, r in enumerate(raw)
+                    if not self._decoded(self.a_bytes, a_ids[i:i + 1]) == r == self._decoded(self.b_bytes, b_ids[i:i + 1])]
+        for i in lost:
+            a_ids[i], b_ids[i], raw[i] = [], [], b""
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_ids, b_ids))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        ends = np.union1d(a_ends, b_ends)
+        at_a, at_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+        links = a[at_a] * B_IDS + b[at_b] if len(ends) else self.pairs[:0]
+        both = ends[(a_ends[at_a] == ends) & (b_ends[at_b] == ends)] if len(ends) else ends
+        # Every id is written with what follows it: a comma, or the end of its half of the group.
+        order = np.argsort(np.concatenate([np.searchsorted(both, a_ends) * 2, np.searchsorted(both, b_ends) * 2 + 1]), kind="stable")
+        marks = np.concatenate([np.isin(a_ends, both) * 1, np.isin(b_ends, both) * 2])
+        written = [f"{i}{',|;'[m]}" for i, m in zip(np.concatenate([a, b])[order].tolist(), marks[order].tolist())]
+        segment_ends = np.cumsum([len(r) for r in raw])
+        n_a, n_b = np.fromiter(map(len, a_ids), np.int64), np.fromiter(map(len, b_ids), np.int64)
+        cuts = np.cumsum(n_a + n_b).tolist()
+        groups = ["".join(written[i:j]) for i, j in zip([0, *cuts], cuts)]
+        for i in lost:
+            groups[i] = None
+        self.known.update(zip(segments, range(len(self.texts), len(self.texts) + len(segments))))
+        self.texts += groups
+        sizes = [np.searchsorted(ends, segment_ends, "right") + len(self.pairs), n_a, n_b,
+                 np.diff(np.searchsorted(both, segment_ends, "right"), prepend=0)]
+        self.sizes = np.concatenate([self.sizes, np.stack(sizes, axis=1)])
+        self.pairs = np.concatenate([self.pairs, links])
 
     def close(self, texts: list[list[str]]) -> list[Closed | None]:
         """The groups of texts given as segments; None where bytes got lost."""
         if len(self.known) > self.max_segments:
             self._clear()
-        self.learn(list(dict.fromkeys(s for t in texts for s in t if s not in self.known)))
+        if new := list(dict.fromkeys(s for t in texts for s in t if s not in self.known)):
+            self.learn(new)
         codes = [np.fromiter(map(self.known.__getitem__, t), np.int64, len(t)) for t in texts]
         flat = np.concatenate([*codes, np.empty(0, np.int64)])
         text = np.repeat(np.arange(len(texts)), [len(c) for c in codes])
-        begins = self.sizes[:, 0]
-        n_links = np.append(begins[1:], len(self.pairs))[flat] - begins[flat] if len(flat) else flat
+        begins = self.sizes[:, 0]  # row i + 1 belongs to segment i and begins with the end of its links
+        n_links = begins[flat + 1] - begins[flat]
         before = np.cumsum(n_links) - n_links
         links = self.pairs[np.arange(n_links.sum()) + np.repeat(begins[flat] - before, n_links)]
         ids, code = np.unique(links, return_inverse=True)
         found, times = np.unique(np.repeat(text, n_links) * max(len(ids), 1) + code, return_counts=True)
         cuts = np.searchsorted(found, np.arange(len(texts) + 1) * max(len(ids), 1))
         found = ids[found % max(len(ids), 1)] if len(found) else found
-        sums = [np.bincount(text, self.sizes[flat, k], len(texts)).astype(np.int64) for k in (1, 2, 3)]
+        sums = [np.bincount(text, self.sizes[flat + 1, k], len(texts)).astype(np.int64) for k in (1, 2, 3)]
         out = []
         for t, c in enumerate(codes):
             groups = [self.texts[i] for i in c.tolist()]
             span = slice(cuts[t], cuts[t + 1])
             out.append(None if None in groups else
-                       Closed(";".join(groups), found[span], times[span], *(int(s[t]) for s in sums)))
+                       Closed("".join(groups), found[span], times[span], *(int(s[t]) for s in sums)))
         return out
 
 
@@ -167,7 +178,7 @@ def _merge(parts: list[Closed]) -> Closed:
     """Closed groups of neighbouring ranges as one."""
     pairs, at = np.unique(np.concatenate([p.pairs for p in parts]), return_inverse=True)
     times = np.bincount(at, np.concatenate([p.times for p in parts]), len(pairs)).astype(np.int64)
-    return Closed(";".join(p.groups for p in parts if p.n_groups), pairs, times, *(sum(p[k] for p in parts) for k in (3, 4, 5)))
+    return Closed("".join(p.groups for p in parts), pairs, times, *(sum(p[k] for p in parts) for k in (3, 4, 5)))
 
 
 class Fragment(NamedTuple):
@@ -250,7 +261,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_model_path: str, *
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = shared_aligner(*files.value)
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=1 << 20):
             texts = [aligner.between.split(t) if t else [] for t in batch.column("text").to_pylist()]
             yield pa.record_batch([batch.column("doc_id"), *_closed_columns(aligner.close(texts))], ["doc_id", *names])
 
@@ -286,7 +297,7 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_model_path: str, *
             for i, (_, f) in enumerate(_fragments(pa.Table.from_batches([batch]))):
                 yield pa.record_batch([batch.column("row").slice(i, 1), *_closed_columns([finish(aligner, f)])], ["row", *names])
 
-    size = F.octet_length("text")
+    size, listed = F.octet_length("text"), F.rtrim("groups", F.lit(";"))
     short = rows.where(size <= chunk).mapInArrow(aligned, f"doc_id long, {GROUPS}")
     path = fresh_dir(spark, "long-texts")
     (rows.where(size > chunk).withColumn("row", F.monotonically_increasing_id())
@@ -294,14 +305,14 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_model_path: str, *
     parts = spark.read.parquet(path)
     last = parts.agg(F.max("node")).first()[0]
     if last is None:
-        return short
+        return short.withColumn("groups", listed)
     found = parts.drop("doc_id").repartition("row", "node").mapInArrow(opened, FRAGMENT)
     while last:
         above = F.floor(F.col("node") / FAN_IN).cast("long").alias("above")
         found = found.groupBy("row", above).applyInArrow(joined, FRAGMENT)
         last //= FAN_IN
     whole = found.mapInArrow(finished, f"row long, {GROUPS}")
-    return short.unionByName(parts.where("node = 0").select("doc_id", "row").join(whole, "row").drop("row"))
+    return short.unionByName(parts.where("node = 0").select("doc_id", "row").join(whole, "row").drop("row")).withColumn("groups", listed)
 
 
 def rate_links(aligned: DataFrame, *, common_share: float = 2e-7) -> DataFrame:

@@ -92,7 +92,7 @@ def expected_alignment(aligner, text):
 
 
 def found_alignment(closed):
-    return closed and (closed.groups, dict(zip(closed.pairs.tolist(), closed.times.tolist())), *closed[3:])
+    return closed and (closed.groups.rstrip(";"), dict(zip(closed.pairs.tolist(), closed.times.tolist())), *closed[3:])
 
 
 def test_fragments_join_in_any_order_to_the_alignment_of_the_whole_text(aligner):
