@@ -92,22 +92,30 @@ class Aligner:
         self.sizes, self.pairs = np.zeros((1, 4), np.int64), np.empty(0, np.int64)
 
     @staticmethod
-    def _decoded(entries: Mapping[int, bytes], ids: list[list[int]]) -> bytes:
-        return b"".join(map(entries.__getitem__, chain.from_iterable(ids)))
+    def _decoded(entries: Mapping[int, bytes], ids: list[int]) -> bytes:
+        return b"".join(map(entries.__getitem__, ids))
+
+    def _encode(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of A and of B for all segments in a row, and the bytes of each segment, 0 where bytes got lost.
+
+        Segments that the split pattern finds again in their joined text are encoded as one text.
+        """
+        text = " ".join(segments)
+        joined = len(segments) > 1 and len(self.between.split(text)) == len(segments)
+        texts = [text] if joined else segments
+        a = list(chain.from_iterable(e.ids for e in self.a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)))
+        b = list(chain.from_iterable(self.b.encode(texts, num_threads=1)))
+        raw = "".join(f" {t}" for t in texts).encode()
+        if self._decoded(self.a_bytes, a) == raw == self._decoded(self.b_bytes, b):
+            return np.array(a, np.int64), np.array(b, np.int64), np.array([len(s.encode()) + 1 for s in segments])
+        if len(segments) == 1:
+            return np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(1, np.int64)
+        half = len(segments) // 2
+        return tuple(map(np.concatenate, zip(self._encode(segments[:half]), self._encode(segments[half:]))))
 
     def learn(self, segments: list[str]) -> None:
         """Align segments that aren't known yet, all at once: they lie one after another."""
-        a_ids = [e.ids for k in range(0, len(segments), 1000)  # few at a time: the library's results are large
-                 for e in self.a.encode_batch_fast([f" {s}" for s in segments[k:k + 1000]], add_special_tokens=False)]
-        b_ids = self.b.encode(segments, num_threads=1)
-        raw = [f" {s}".encode() for s in segments]
-        lost = []
-        if not self._decoded(self.a_bytes, a_ids) == b"".join(raw) == self._decoded(self.b_bytes, b_ids):
-            lost = [i for i, r in enumerate(raw)
-                    if not self._decoded(self.a_bytes, a_ids[i:i + 1]) == r == self._decoded(self.b_bytes, b_ids[i:i + 1])]
-        for i in lost:
-            a_ids[i], b_ids[i], raw[i] = [], [], b""
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_ids, b_ids))
+        a, b, n_bytes = map(np.concatenate, zip(*[self._encode(segments[k:k + 200]) for k in range(0, len(segments), 200)]))
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         ends = np.union1d(a_ends, b_ends)
         at_a, at_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
@@ -117,16 +125,13 @@ class Aligner:
         order = np.argsort(np.concatenate([np.searchsorted(both, a_ends) * 2, np.searchsorted(both, b_ends) * 2 + 1]), kind="stable")
         marks = np.concatenate([np.isin(a_ends, both) * 1, np.isin(b_ends, both) * 2])
         written = [f"{i}{',|;'[m]}" for i, m in zip(np.concatenate([a, b])[order].tolist(), marks[order].tolist())]
-        segment_ends = np.cumsum([len(r) for r in raw])
-        n_a, n_b = np.fromiter(map(len, a_ids), np.int64), np.fromiter(map(len, b_ids), np.int64)
+        segment_ends = np.cumsum(n_bytes)
+        n_a, n_b, n_groups = (np.diff(np.searchsorted(x, segment_ends, "right"), prepend=0) for x in (a_ends, b_ends, both))
         cuts = np.cumsum(n_a + n_b).tolist()
-        groups = ["".join(written[i:j]) for i, j in zip([0, *cuts], cuts)]
-        for i in lost:
-            groups[i] = None
+        groups = ["".join(written[i:j]) or None for i, j in zip([0, *cuts], cuts)]
         self.known.update(zip(segments, range(len(self.texts), len(self.texts) + len(segments))))
         self.texts += groups
-        sizes = [np.searchsorted(ends, segment_ends, "right") + len(self.pairs), n_a, n_b,
-                 np.diff(np.searchsorted(both, segment_ends, "right"), prepend=0)]
+        sizes = [np.searchsorted(ends, segment_ends, "right") + len(self.pairs), n_a, n_b, n_groups]
         self.sizes = np.concatenate([self.sizes, np.stack(sizes, axis=1)])
         self.pairs = np.concatenate([self.pairs, links])
 
