@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -43,7 +45,7 @@ def abc_classes(lines: DataFrame, year: int, dim: str = "SKU", a_percent: int =
     stored first, because a repeated range shuffle could cut them elsewhere.
     """
     col = dimension_column(dim)
-    sales = (dated_sales(lines).where(F.year("OrderDate") == year).groupBy(F.col(col).alias("_group"))
+    sales = (dated_sales(lines).where(Window(dt.date(year, 1, 1), dt.date(year, 12, 31)).contains(F.col("OrderDate"))).groupBy(F.col(col).alias("_group"))
              .agg(F.coalesce(F.sum("Sales"), F.lit(0)).alias("_sales")))
     rank = [F.col("_sales").desc(), F.col("_group")]
     path = fresh_dir(lines.sparkSession, "ranked-sales")

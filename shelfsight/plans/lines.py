@@ -8,9 +8,10 @@ from shelfsight.operators import lines as line_ops
 from shelfsight.operators import quality as quality_ops
 from shelfsight.operators.ingest import enrich
 from shelfsight.operators.load import load_lines
+from shelfsight.operators.text_lines import load_text_lines
 from shelfsight.plans.lines_sql import DATED_LINES_SQL, PARSED_LINES_SQL
 from shelfsight.session import fresh_dir
-from shelfsight.sources.tables import read_brands, read_order_lines, read_teams
+from shelfsight.sources.tables import read_brands, read_order_lines, read_table, read_teams
 
 
 def ingest_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,6 +43,14 @@ def upsert_latest_line_version(spark: SparkSession, tables_dir: str) -> DataFram
     return table.merge(read_order_lines(spark, tables_dir))
 
 
+def load_partner_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a partner's text export; return every line with its typed values and what was wrong with them."""
+    raw = read_table(spark, tables_dir, "partner_lines")
+    return load_text_lines(spark, raw, fresh_dir(spark, "partner-lines")).all(spark).select(
+        "ExportRow", "LineID", "OrderDate", "CategoryName", "BrandName", "SKU", "TeamID", "UnitPrice", "Discount", "Cost",
+        "Quantity", "Stock", "Sales", "StockValue", "Profit", "Rejected")
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Defect counts of the delivered lines, one row per named check."""
     return quality_ops.quality_report(read_order_lines(spark, tables_dir), read_brands(spark, tables_dir),
@@ -73,6 +82,41 @@ SELECT LineID, RowSeq, (UnitPrice - Discount) * Quantity AS Sales, (UnitPrice -
 FROM order_lines
 """
 
+# Numbers are split into sign and digits, whole part and fraction without closing zeros.
+LOAD_PARTNER_LINES_SQL = PARSED_LINES_SQL.replace("order_lines", "partner_lines") + """
+, amounts AS (
+  SELECT ExportRow, c, v, regexp_full_match(v, '-?[0-9]+([.][0-9]+)?') AS number,
+         rtrim(regexp_extract(v, '[.]([0-9]+)$', 1), '0') AS fraction, ltrim(regexp_extract(v, '^-?([0-9]+)', 1), '0') AS whole
+  FROM (SELECT ExportRow, unnest([
+          {'c': 'TeamID', 'v': TeamID}, {'c': 'Quantity', 'v': Quantity}, {'c': 'Stock', 'v': Stock},
+          {'c': 'UnitPrice', 'v': UnitPrice}, {'c': 'Discount', 'v': Discount}, {'c': 'Cost', 'v': Cost}], recursive := true)
+        FROM partner_lines) WHERE v <> ''
+), judged AS (
+  SELECT *, CASE WHEN NOT number THEN c || ': malformed'
+                 WHEN c IN ('TeamID', 'Quantity', 'Stock')
+                   THEN CASE WHEN fraction <> '' OR length(whole) > 38 OR TRY_CAST(regexp_extract(v, '^-?[0-9]+') AS BIGINT) IS NULL THEN c || ': unfit' END
+                 WHEN length(fraction) > 4 OR length(whole) > 14 THEN c || ': unfit' END AS reason
+  FROM amounts
+), wide AS (
+  SELECT ExportRow, list(reason) FILTER (WHERE reason IS NOT NULL) AS reasons,
+    max(CASE WHEN c = 'TeamID' AND reason IS NULL THEN CAST(regexp_extract(v, '^-?[0-9]+') AS BIGINT) END) AS TeamID,
+    max(CASE WHEN c = 'Quantity' AND reason IS NULL THEN CAST(regexp_extract(v, '^-?[0-9]+') AS BIGINT) END) AS Quantity,
+    max(CASE WHEN c = 'Stock' AND reason IS NULL THEN CAST(regexp_extract(v, '^-?[0-9]+') AS BIGINT) END) AS Stock,
+    max(CASE WHEN c = 'UnitPrice' AND reason IS NULL THEN CAST(v AS DECIMAL(18,4)) END) AS UnitPrice,
+    max(CASE WHEN c = 'Discount' AND reason IS NULL THEN CAST(v AS DECIMAL(18,4)) END) AS Discount,
+    max(CASE WHEN c = 'Cost' AND reason IS NULL THEN CAST(v AS DECIMAL(18,4)) END) AS Cost
+  FROM judged GROUP BY ExportRow
+)
+SELECT p.ExportRow, p.LineID, p.parsed_date AS OrderDate, p.CategoryName, p.BrandName, p.SKU, w.TeamID, w.UnitPrice, w.Discount,
+       w.Cost, w.Quantity, w.Stock, (w.UnitPrice - w.Discount) * w.Quantity AS Sales,
+       (w.UnitPrice - w.Discount) * w.Stock AS StockValue,
+       (w.UnitPrice - w.Discount) * w.Quantity - w.Cost * w.Quantity AS Profit,
+       list_sort(list_concat(coalesce(w.reasons, []),
+         CASE WHEN p.OrderDate IS NULL OR p.OrderDate = '' THEN ['OrderDate: missing']
+              WHEN p.parsed_date IS NULL THEN ['OrderDate: malformed'] ELSE [] END)) AS Rejected
+FROM parsed p LEFT JOIN wide w USING (ExportRow)
+"""
+
 DEDUPE_ORDER_LINES_SQL = "SELECT DISTINCT * FROM order_lines"
 
 UPSERT_LATEST_LINE_VERSION_SQL = """

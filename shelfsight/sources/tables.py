@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,10 @@ TEAMS_SCHEMA = T.StructType([
 ])
 
 
+# What the CSV reader gives for a quoted empty field, to tell it from a missing one.
+_EMPTY_FIELD = "\ue000empty\ue000"
+
+
 @dataclass(frozen=True)
 class LoadedTables:
     """A folder of tables whose order lines are read from their loaded copy.
@@ -101,25 +106,42 @@ def read_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "teams", TEAMS_SCHEMA)
 
 
-def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Order lines from CSV files with a header, cast by column name.
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """The fields of CSV files with a header as they stand there, all as text.
 
-    Every field is read as text; each known column is then cast to its type.
-    Columns the file lacks come back null, extra columns follow as text, and the
-    file's column order does not matter. Quotes inside a quoted field are
+    A quoted empty field is empty text, an unquoted one is null. Quotes inside a quoted field are
     doubled, and such a field may hold line breaks, so one file is read by one task.
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("escape", '"').option("multiLine", True)
+           .option("escape", '"').option("multiLine", True).option("emptyValue", _EMPTY_FIELD)
            .csv(path))
-    present = set(raw.columns)
-    cols = []
-    for field in ORDER_LINES_SCHEMA.fields:
-        src = F.col(f"`{field.name}`") if field.name in present else F.lit(None)
-        cols.append(src.cast(field.dataType).alias(field.name))
-    known = {field.name for field in ORDER_LINES_SCHEMA.fields}
-    return raw.select(*cols, *[F.col(f"`{c}`") for c in raw.columns if c not in known])
+    return raw.select(*[F.when(F.col(f"`{c}`") == _EMPTY_FIELD, "").otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns])
+
+
+def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Order lines from clean CSV files, cast by column name; a value that can't be read is an error.
+
+    Columns the file lacks come back null, extra columns follow as text, and the file's column
+    order does not matter. To load files that may hold bad values, use
+    :func:`shelfsight.operators.text_lines.load_text_lines`.
+    """
+    raw = read_csv_text(spark, path)
+    known = [(F.col(f.name) if f.name in raw.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in ORDER_LINES_SCHEMA.fields]
+    return raw.select(*known, *[f"`{c}`" for c in raw.columns if c not in ORDER_LINE_COLUMNS])
+
+
+def read_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Several CSV exports as one table of text, matched by column name.
+
+    Each path is one export: a file, or a folder of files with the same header. Columns that only
+    some exports have are kept and null for the others, so the order of the exports only changes
+    the order of such columns, and known columns come first, in their documented order.
+    """
+    exports = [read_csv_text(spark, path) for path in paths]
+    lines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), exports)
+    known = [c for c in ORDER_LINE_COLUMNS if c in lines.columns]
+    return lines.select(*known, *sorted(f"`{c}`" for c in lines.columns if c not in known))
 
 
 def stream_path(path: str) -> str:

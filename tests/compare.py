@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("order_lines", "brands", "teams")
+TABLES = ("order_lines", "brands", "teams", "partner_lines")
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -9,16 +9,17 @@ not depend on how the input is partitioned.
 import math
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from shelfsight.operators import growth, kpis, matrix, pnl, turnover
+from shelfsight.operators import growth, kpis, matrix, pnl, reviews, turnover
 from shelfsight.operators.load import ORDER_DAY, load_lines
 from shelfsight.__main__ import reports
 from shelfsight.plans import lines as line_jobs, sales
 from shelfsight.sources.tables import LoadedTables, read_order_lines
 from tests.compare import same_rows
 
-# every named job that only reads: loads, page refreshes, upserts, streams and model fits write or train
-_WRITES_OR_TRAINS = {"ingest_order_lines", "load_sales_table", "upsert_latest_line_version", "sales_page_refresh",
+# every named job that only reads: loads, page refreshes, upserts, ranked classes, streams and model fits write or train
+_WRITES_OR_TRAINS = {"ingest_order_lines", "load_sales_table", "load_partner_lines", "abc_classes_sku", "upsert_latest_line_version", "sales_page_refresh",
                      "overview_page_refresh", "inventory_page_refresh", "brand_sales_clusters",
                      "stockout_risk_model"}
 REPORT_JOBS = [job for name, job in sorted(reports().items())
@@ -47,6 +48,16 @@ def test_building_runs_no_job_and_no_python(spark, sf001, job):
         assert plan.count("order_lines.parquet") == 1
 
 
+def test_product_classes_read_the_lines_once_and_never_in_python(spark, odd, monkeypatch):
+    stored = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, write=DataFrameWriter.parquet: (
+        stored.append(_plan(self._df)), write(self, path)))
+    classes = reviews.abc_classes(read_order_lines(spark, odd), 2024)
+    assert len(stored) == 1 and stored[0].count("order_lines.parquet") == 1
+    assert "order_lines.parquet" not in _plan(classes)
+    assert "EvalPython" not in stored[0] + _plan(classes)
+
+
 @pytest.fixture(scope="module")
 def typed(spark, odd, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("typed"))
