@@ -33,6 +33,28 @@ def compare_windows(lines: DataFrame, dim: str, current: Window, others: dict[st
         *[growth(F.col("_now"), F.col(f"_{name}")).alias(name) for name in others])
 
 
+def growth_bridge(lines: DataFrame, current: Window, prior: Window, dim: str = "Category") -> DataFrame:
+    """What a group's growth from one date window to another is made of, product by product.
+
+    Products sold in one window only are new or dropped. For the others, ``Volume`` is the change
+    in units at last year's average price, and ``Price`` the rest; where units aren't positive in
+    both windows there is no such price, and all of the change counts as volume. One row per group
+    with a line in either window: <group>, LastPeriod, CurrentPeriod, NewProducts, DroppedProducts,
+    Volume, Price. LastPeriod plus the four effects equals CurrentPeriod. Lines without sales are left out.
+    """
+    col, day = dimension_column(dim), F.col("OrderDate")
+    sums = {f"{name}{i}": F.sum(F.when(w.contains(day), F.coalesce(c, F.lit(0))))
+            for i, w in enumerate((prior, current)) for name, c in (("_s", F.col("Sales")), ("_q", F.col("Quantity")))}
+    products = (dated_sales(lines).where(any_window(day, [current, prior]) & F.col("Sales").isNotNull())
+                .groupBy(col, F.col("SKU").alias("_sku")).agg(*[c.alias(name) for name, c in sums.items()]))
+    s0, s1, q0, q1 = (F.col(c).cast("double") for c in ("_s0", "_s1", "_q0", "_q1"))
+    both, priced = s0.isNotNull() & s1.isNotNull(), (q0 > 0) & (q1 > 0)
+    effects = {"LastPeriod": s0, "CurrentPeriod": s1, "NewProducts": F.when(s0.isNull(), s1), "DroppedProducts": F.when(s1.isNull(), -s0),
+               "Volume": F.when(both & priced, (q1 - q0) * F.try_divide(s0, q0)).when(both, s1 - s0),
+               "Price": F.when(both & priced, s1 - q1 * F.try_divide(s0, q0))}
+    return products.groupBy(col).agg(*[F.coalesce(F.sum(e), F.lit(0.0)).alias(name) for name, e in effects.items()])
+
+
 def abc_classes(lines: DataFrame, year: int, dim: str = "SKU", a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Class A, B or C for every group with a line in ``year``, by its share of the year's sales.
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfsight.operators import lines as line_ops
 from shelfsight.operators import quality as quality_ops
+from shelfsight.operators.deliveries import DailySummary, SalesTable
 from shelfsight.operators.ingest import enrich
 from shelfsight.operators.load import load_lines
 from shelfsight.operators.text_lines import load_text_lines
@@ -13,6 +15,8 @@ from shelfsight.plans.lines_sql import DATED_LINES_SQL, PARSED_LINES_SQL
 from shelfsight.session import fresh_dir
 from shelfsight.sources.tables import read_brands, read_order_lines, read_table, read_teams
 
+OCTOBER_2024 = 1727740800  # 2024-10-01 00:00 UTC in seconds
+
 
 def ingest_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed line table (and its quarantine) to a new folder in the shared working folder; return it."""
@@ -51,6 +55,22 @@ def load_partner_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         "Quantity", "Stock", "Sales", "StockValue", "Profit", "Rejected")
 
 
+def nightly_sales_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the stored sales table, merge the delivery of October 2024 and later; return the months it changed."""
+    lines, loaded = read_order_lines(spark, tables_dir), F.unix_timestamp("LoadedAt")
+    table = SalesTable(spark, fresh_dir(spark, "sales-table"))
+    table.merge(lines.where(loaded < OCTOBER_2024), "before-2024-10")
+    return table.merge(lines.where(loaded >= OCTOBER_2024), "from-2024-10")
+
+
+def daily_summary_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum up the deliveries of every month by day, category, team and brand; return the stored summary."""
+    summary = DailySummary(spark, fresh_dir(spark, "daily-summary"))
+    day = F.date_from_unix_date(F.floor(F.unix_timestamp("LoadedAt") / 86400).cast("int"))
+    summary.apply(read_order_lines(spark, tables_dir), F.date_format(day, "yyyy-MM"))
+    return summary.read()
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Defect counts of the delivered lines, one row per named check."""
     return quality_ops.quality_report(read_order_lines(spark, tables_dir), read_brands(spark, tables_dir),
@@ -82,6 +102,30 @@ SELECT LineID, RowSeq, (UnitPrice - Discount) * Quantity AS Sales, (UnitPrice -
 FROM order_lines
 """
 
+NIGHTLY_SALES_REFRESH_SQL = DATED_LINES_SQL + """
+, versions AS (
+  SELECT *, flag FROM lines, (VALUES ('before'), ('after')) f(flag)
+  WHERE flag = 'after' OR LoadedAt < TIMESTAMPTZ '2024-10-01 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY flag, LineID ORDER BY RowSeq DESC) = 1
+), months AS (
+  SELECT year(OrderDate) AS Year, month(OrderDate) AS Month,
+         COUNT(*) FILTER (WHERE flag = 'before') AS LinesBefore, COUNT(*) FILTER (WHERE flag = 'after') AS Lines,
+         coalesce(SUM(Sales) FILTER (WHERE flag = 'before'), 0) AS SalesBefore, coalesce(SUM(Sales) FILTER (WHERE flag = 'after'), 0) AS Sales,
+         coalesce(SUM(Profit) FILTER (WHERE flag = 'before'), 0) AS ProfitBefore, coalesce(SUM(Profit) FILTER (WHERE flag = 'after'), 0) AS Profit
+  FROM versions GROUP BY ALL
+)
+SELECT CAST(Year AS INTEGER) AS Year, CAST(Month AS INTEGER) AS Month, LinesBefore, Lines, CAST(SalesBefore AS DOUBLE) AS SalesBefore,
+       CAST(Sales AS DOUBLE) AS Sales, CAST(ProfitBefore AS DOUBLE) AS ProfitBefore, CAST(Profit AS DOUBLE) AS Profit
+FROM months WHERE LinesBefore <> Lines OR SalesBefore <> Sales OR ProfitBefore <> Profit
+"""
+
+DAILY_SUMMARY_REFRESH_SQL = DATED_LINES_SQL + """
+SELECT OrderDate, CategoryName, TeamID, BrandName, COUNT(*) AS Lines, CAST(coalesce(SUM(Quantity), 0) AS BIGINT) AS Quantity,
+       coalesce(SUM(Sales), 0) AS Sales, coalesce(SUM(Profit), 0) AS Profit, MAX(RowSeq) AS LastSeq,
+       arg_max_null(Stock, RowSeq) AS Stock, arg_max_null(StockValue, RowSeq) AS StockValue
+FROM lines GROUP BY ALL
+"""
+
 # Numbers are split into sign and digits, whole part and fraction without closing zeros.
 LOAD_PARTNER_LINES_SQL = PARSED_LINES_SQL.replace("order_lines", "partner_lines") + """
 , amounts AS (

@@ -8,15 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsight.operators import reviews as review_ops
 from shelfsight.operators import stock as stock_ops
+from shelfsight.operators.baskets import bought_together
 from shelfsight.operators.periods import Window
 from shelfsight.plans.lines_sql import DATED_LINES_SQL
 from shelfsight.sources.tables import read_order_lines
 
 PROMOTION = Window(dt.date(2024, 11, 8), dt.date(2024, 11, 14))
 LAST_PROMOTION = Window(dt.date(2023, 11, 8), dt.date(2023, 11, 14))
+THIRD_QUARTER = Window(dt.date(2024, 7, 1), dt.date(2024, 9, 30))
+LAST_THIRD_QUARTER = Window(dt.date(2023, 7, 1), dt.date(2023, 9, 30))
 WEEK_BEFORE = Window(dt.date(2024, 11, 1), dt.date(2024, 11, 7))
 
 
+def sales_growth_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales growth of the third quarter of 2024 by category: new and dropped products, volume and price."""
+    return review_ops.growth_bridge(read_order_lines(spark, tables_dir), THIRD_QUARTER, LAST_THIRD_QUARTER)
+
+
+def brands_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of brands in the same order, with how much more often than chance."""
+    return bought_together(read_order_lines(spark, tables_dir))
+
+
 def promotion_week_review(spark: SparkSession, tables_dir: str, promotion: Window = PROMOTION,
                           last_year: Window = LAST_PROMOTION, week_before: Window = WEEK_BEFORE) -> DataFrame:
     """Each brand's sales in a promotion week against last year's promotion and the week before."""
@@ -92,3 +105,29 @@ SELECT s.SKU, s.RowSeq AS StartSeq, s.OrderDate AS OutFrom, b.OrderDate AS BackO
        CAST(b.OrderDate - s.OrderDate AS INTEGER) AS Days
 FROM starts s LEFT JOIN runs b ON b.SKU = s.SKU AND NOT b.is_out AND b.run = s.run + 1
 """
+
+SALES_GROWTH_BRIDGE_SQL = DATED_LINES_SQL + """
+, products AS (
+  SELECT CategoryName, SKU, COUNT(*) FILTER (WHERE year(OrderDate) = 2024) AS n1, COUNT(*) FILTER (WHERE year(OrderDate) = 2023) AS n0,
+    CAST(SUM(Sales) FILTER (WHERE year(OrderDate) = 2024) AS DOUBLE) AS s1, CAST(SUM(Sales) FILTER (WHERE year(OrderDate) = 2023) AS DOUBLE) AS s0,
+    CAST(SUM(Quantity) FILTER (WHERE year(OrderDate) = 2024) AS DOUBLE) AS q1, CAST(SUM(Quantity) FILTER (WHERE year(OrderDate) = 2023) AS DOUBLE) AS q0
+  FROM lines WHERE quarter(OrderDate) = 3 AND year(OrderDate) IN (2023, 2024) AND Sales IS NOT NULL GROUP BY ALL
+)
+SELECT CategoryName, coalesce(SUM(s0), 0) AS LastPeriod, coalesce(SUM(s1), 0) AS CurrentPeriod,
+  coalesce(SUM(s1) FILTER (WHERE n0 = 0), 0) AS NewProducts, coalesce(-SUM(s0) FILTER (WHERE n1 = 0), 0) AS DroppedProducts,
+  coalesce(SUM(CASE WHEN q0 > 0 AND q1 > 0 THEN (q1 - q0) * s0 / q0 ELSE s1 - s0 END) FILTER (WHERE n0 > 0 AND n1 > 0), 0) AS Volume,
+  coalesce(SUM(CASE WHEN q0 > 0 AND q1 > 0 THEN s1 - q1 * s0 / q0 ELSE 0 END) FILTER (WHERE n0 > 0 AND n1 > 0), 0) AS Price
+FROM products GROUP BY CategoryName
+"""
+
+BRANDS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (
+  SELECT DISTINCT CASE WHEN contains(LineID, '-') THEN left(LineID, length(LineID) - position('-' IN reverse(LineID))) ELSE LineID END AS o,
+         BrandName AS b
+  FROM order_lines WHERE BrandName IS NOT NULL AND Quantity > 0
+), totals AS (SELECT b, COUNT(*) AS n FROM baskets GROUP BY b)
+SELECT x.b AS BrandA, y.b AS BrandB, COUNT(*) AS Orders,
+       CAST(COUNT(*) AS DOUBLE) * (SELECT COUNT(DISTINCT o) FROM baskets) / (CAST(any_value(s.n) AS DOUBLE) * any_value(t.n)) AS Lift
+FROM baskets x JOIN baskets y ON x.o = y.o AND x.b < y.b JOIN totals s ON s.b = x.b JOIN totals t ON t.b = y.b
+GROUP BY x.b, y.b
+"""

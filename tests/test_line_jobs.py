@@ -15,6 +15,8 @@ REPORTS = [
     (L.ingest_order_lines, L.INGEST_ORDER_LINES_SQL),
     (L.load_sales_table, L.LOAD_SALES_TABLE_SQL),
     (L.load_partner_lines, L.LOAD_PARTNER_LINES_SQL),
+    (L.nightly_sales_refresh, L.NIGHTLY_SALES_REFRESH_SQL),
+    (L.daily_summary_refresh, L.DAILY_SUMMARY_REFRESH_SQL),
     (L.enrich_order_lines, L.ENRICH_ORDER_LINES_SQL),
     (L.dedupe_order_lines, L.DEDUPE_ORDER_LINES_SQL),
     (L.upsert_latest_line_version, L.UPSERT_LATEST_LINE_VERSION_SQL),

@@ -18,8 +18,9 @@ from shelfsight.plans import lines as line_jobs, sales
 from shelfsight.sources.tables import LoadedTables, read_order_lines
 from tests.compare import same_rows
 
-# every named job that only reads: loads, page refreshes, upserts, ranked classes, streams and model fits write or train
-_WRITES_OR_TRAINS = {"ingest_order_lines", "load_sales_table", "load_partner_lines", "abc_classes_sku", "upsert_latest_line_version", "sales_page_refresh",
+# every named job that only reads: loads, page refreshes, upserts, ranked classes, baskets, streams and model fits write or train
+_WRITES_OR_TRAINS = {"ingest_order_lines", "load_sales_table", "load_partner_lines", "nightly_sales_refresh",
+                     "daily_summary_refresh", "abc_classes_sku", "brands_bought_together", "upsert_latest_line_version", "sales_page_refresh",
                      "overview_page_refresh", "inventory_page_refresh", "brand_sales_clusters",
                      "stockout_risk_model"}
 REPORT_JOBS = [job for name, job in sorted(reports().items())
