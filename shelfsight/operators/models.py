@@ -56,7 +56,11 @@ def sales_curve_clusters(lines: DataFrame, dim: str = "Brand", start: str = "202
     shaped = (totals.where(F.col("Sales") > 0)
               .withColumn("shape", F.transform("Units", lambda x: x.cast("double") / F.col("Sales"))))
     features = _cached(shaped.withColumn("features", array_to_vector("shape")))
+    unshaped = totals.where(~F.coalesce(F.col("Sales") > 0, F.lit(False))).select(
+        col, F.lit(None).cast("int").alias("Cluster"), "Sales", F.lit(None).cast("date").alias("PeakMonth"))
     try:
+        if features.isEmpty():
+            return unshaped
         model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="Cluster").fit(features)
     finally:
         features.unpersist()
@@ -65,8 +69,7 @@ def sales_curve_clusters(lines: DataFrame, dim: str = "Brand", start: str = "202
     clustered = model.transform(features).select(
         col, F.col("Cluster").cast("int").alias("Cluster"), "Sales",
         F.add_months(F.lit(first), peak.cast("int")).alias("PeakMonth"))
-    return clustered.unionAll(totals.where(~F.coalesce(F.col("Sales") > 0, F.lit(False))).select(
-        col, F.lit(None).cast("int"), "Sales", F.lit(None).cast("date")))
+    return clustered.unionAll(unshaped)
 
 
 def stock_panel(lines: DataFrame, key: str = "SKU", order_by: str = "RowSeq") -> DataFrame:
@@ -129,12 +132,16 @@ def stockout_risk(lines: DataFrame, key: str = "SKU") -> DataFrame:
     Trains on every product-month whose next month is known, then scores every
     product for the same reporting month: a product without lines in it keeps its
     latest stock reading and has had no demand since. Columns: <key>, Month (the
-    reporting month), Stock, AvgQuantity_3M, RiskScore.
+    reporting month), Stock, AvgQuantity_3M, RiskScore. Without any product-month
+    to train on, RiskScore is null.
     """
     panel = _cached(stock_panel(lines, key))
     try:
+        reporting, known = panel.agg(F.max("_m"), F.count("StockOut")).first()
+        if not known:
+            return carried_panel(lines, key, reporting or 0).select(
+                key, "Month", "Stock", "AvgQuantity_3M", F.lit(None).cast("double").alias("RiskScore"))
         assembler, model = fit_stockout_model(panel)
-        reporting = panel.agg(F.max("_m")).first()[0]
     finally:
         panel.unpersist()
     return score_stockout(assembler, model, carried_panel(lines, key, reporting)).select(

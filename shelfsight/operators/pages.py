@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.functions.ratios import growth
+from shelfsight.operators.growth import DIMENSIONS
 from shelfsight.operators.ingest import dated_sales
 from shelfsight.operators.periods import RANGES, any_window, comparisons
 from shelfsight.operators.turnover import roll_up_months, with_stock_status
 
-PAGE_DIMENSIONS = {"Category": "CategoryName", "Team": "TeamID", "Brand": "BrandName"}
 DRILL_CHILD = {"Category": "BrandName", "Team": "BrandName", "Brand": "SubcategoryName"}
 
 
@@ -44,7 +44,7 @@ def sales_page(lines: DataFrame, as_of: dt.date | str = "2024-09-30", to_date: b
     d, m = F.col("OrderDate"), F.col("Sales")
     views = F.array(F.struct(F.lit("Total").alias("Dimension"), F.lit(None).cast("string").alias("Member")),
                     *[F.struct(F.lit(k).alias("Dimension"), _text(c).alias("Member"))
-                      for k, c in PAGE_DIMENSIONS.items()])
+                      for k, c in DIMENSIONS.items()])
     sums = []
     for c in comps:
         sums.append(F.sum(F.when(c.current.contains(d), F.coalesce(m, F.lit(0)))).alias(f"cur_{c.range}"))
@@ -74,10 +74,10 @@ def overview_page(lines: DataFrame) -> DataFrame:
     dated = dated_sales(lines)
     d = F.col("OrderDate")
     views = [_view("Total", "Top", F.lit(None).cast("string"), F.lit(None).cast("string"))]
-    for k, c in PAGE_DIMENSIONS.items():
+    for k, c in DIMENSIONS.items():
         views.append(_view(k, "Top", F.lit(None).cast("string"), _text(c)))
         views.append(_view(k, "DrillDown", _text(c), _text(DRILL_CHILD[k])))
-    finest = (dated.groupBy(*PAGE_DIMENSIONS.values(), "SubcategoryName", F.year(d).alias("Year"), F.month(d).alias("Month"))
+    finest = (dated.groupBy(*DIMENSIONS.values(), "SubcategoryName", F.year(d).alias("Year"), F.month(d).alias("Month"))
               .agg(F.sum("Sales").alias("Sales"), F.sum("Profit").alias("Profit")))
     sums = (finest.select(F.inline(F.array(*views)), "Year", "Month", "Sales", "Profit")
             .groupBy("Dimension", "Level", "Member", "Group", "Year", "Month")
@@ -96,7 +96,7 @@ def inventory_page(lines: DataFrame, order_by: str = "RowSeq") -> DataFrame:
     dated = dated_sales(lines)
     d = F.col("OrderDate")
     views = F.array(*[F.struct(F.lit(k).alias("Dimension"), _text(c).alias("Member"))
-                      for k, c in PAGE_DIMENSIONS.items()])
+                      for k, c in DIMENSIONS.items()])
     monthly = (dated.select(F.inline(views), F.month(d).alias("_month"), "Sales", "Quantity", "StockValue", "Stock",
                             order_by)
                .groupBy("Dimension", "Member", "_month")

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -122,17 +122,40 @@ class StreamOutputs:
         return f"{self.root}/{name}"
 
 
-def ingest_stream(spark: SparkSession, source: str, out: StreamOutputs, trigger: dict | None = None,
-                  state_partitions: int | None = None) -> LoadResult:
+# The ingested table is stored in blocks of so many days by LoadedAt, which copies of a line share.
+DAYS_PER_BLOCK = 30
+
+
+def _block() -> Column:
+    return F.coalesce(F.floor(F.unix_timestamp("LoadedAt") / (86400 * DAYS_PER_BLOCK)), F.lit(-1)).alias("block")
+
+
+def ingest_stream(spark: SparkSession, source: str, out: StreamOutputs, trigger: dict | None = None) -> LoadResult:
     """Append arriving lines, once per RowSeq, to the typed line table and the quarantine.
 
-    One query reads the source once and writes both outputs, in the layout of the
-    batch load, to a Parquet file sink that commits each micro-batch exactly once.
+    The stream keeps no state. Lines that came before are found by their RowSeq in the stored table,
+    of which only the blocks that a micro-batch touches are read: the newest ones as a rule, and an
+    old one when a copy comes months late. Every micro-batch writes its own folder, so a replayed one
+    replaces what it had written.
     """
-    rows = stored_rows(once_per_row(order_line_stream(spark, source)))
     result = LoadResult(out.table("lines"))
-    _run(rows.writeStream.partitionBy(STATUS).format("parquet").option("path", result.root), f"{out.checkpoints}/lines",
-         trigger, spark, state_partitions)
+    # Creates the folder, so that the table can be read before the first line arrives.
+    (stored_rows(spark.createDataFrame([], ORDER_LINES_SCHEMA)).write.mode("append").partitionBy(STATUS).parquet(result.root))
+    known_columns = f"RowSeq long, {STATUS} string, batch long, block long"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["RowSeq"]).persist()
+        try:
+            touched = [r[0] for r in rows.select(_block()).distinct().collect()]
+            known = (batch.sparkSession.read.schema(known_columns).parquet(result.root)
+                     .where(F.col("block").isin(touched) & (F.col("batch") != batch_id)).select("RowSeq"))
+            new = rows.join(known, "RowSeq", "left_anti")
+            (stored_rows(new).withColumn("block", _block())
+             .write.mode("overwrite").partitionBy("block", STATUS).parquet(f"{result.root}/batch={batch_id}"))
+        finally:
+            rows.unpersist()
+
+    _run(order_line_stream(spark, source).writeStream.foreachBatch(append), f"{out.checkpoints}/lines", trigger)
     return result
 
 

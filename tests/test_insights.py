@@ -148,3 +148,11 @@ def test_forecast_carries_the_latest_stock_reading_of_the_span(spark, odd):
         if stock is not None and got[brand]["ForecastQuantity"] > 0:
             expected = round(stock / got[brand]["ForecastQuantity"] * 30)
             assert abs(got[brand]["ProjectedDaysOfSupply"] - expected) <= 1
+
+
+def test_models_without_anything_to_learn_from(spark, odd):
+    lines = read_order_lines(spark, odd)
+    assert models.sales_curve_clusters(lines.where("false")).count() == 0
+    assert models.stockout_risk(lines.where("false")).count() == 0
+    one_month = models.stockout_risk(lines.where("OrderDate = '9/17/24'")).collect()
+    assert one_month and all(r.RiskScore is None for r in one_month)

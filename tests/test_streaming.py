@@ -99,3 +99,15 @@ def test_a_line_delivered_months_late_is_kept(spark, odd, scratch):
     late.write.parquet(f"{landing}/2")
     typed = jobs.ingest_stream(spark, f"{landing}/*", out).lines(spark)
     assert sorted(r.RowSeq for r in typed.collect())[0] == -5 and typed.count() == 2
+
+
+def test_ingest_keeps_no_state_and_drops_copies(spark, odd, scratch):
+    landing, out = os.path.join(scratch, "blocks"), jobs.StreamOutputs(os.path.join(scratch, "blocks-out"))
+    _land(spark, odd, landing, 1)
+    table = jobs.ingest_stream(spark, f"{landing}/*", out)
+    first = table.lines(spark).count()
+    _land(spark, odd, landing, 2)
+    jobs.ingest_stream(spark, f"{landing}/*", out)
+    rows = table.lines(spark)
+    assert rows.count() == rows.select("RowSeq").distinct().count() > first > 0
+    assert not os.path.exists(f"{out.checkpoints}/lines/state")
