@@ -100,6 +100,6 @@ def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
                                            tokenizer_file("piece_bpe_32k.model"))
     digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2("groups", 256))
     (aligned.withColumn("groups_sha256", digest).drop("groups").withColumn("row", F.monotonically_increasing_id())
-     .write.parquet(path))
+     .write.option("parquet.block.size", 16 << 20).parquet(path))  # the lists of pairs are buffered by block
     return token_alignment.rate_links(spark.read.parquet(path)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -66,7 +66,7 @@ class Closed(NamedTuple):
 class Aligner:
     """Aligns a byte-level tokenizer (A) with a sentencepiece model (B), each distinct segment once."""
 
-    def __init__(self, definition: str, model: bytes, max_segments: int = 250_000):
+    def __init__(self, definition: str, model: bytes, max_segments: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a = Tokenizer.from_str(definition)
         self.a.encode_special_tokens = True
@@ -84,12 +84,23 @@ class Aligner:
         self.a_sizes[list(self.a_bytes)] = [len(x) for x in self.a_bytes.values()]
         self.b_sizes = np.array([len(x) for x in self.b_bytes.values()])
         self.max_segments = max_segments
-        self._clear()
-
-    def _clear(self) -> None:
         self.known: dict[str, int] = {}
         self.texts: list[str | None] = []
-        self.sizes, self.pairs = np.zeros((1, 4), np.int64), np.empty(0, np.int64)
+        self.sizes, self.pairs, self.used = np.zeros((1, 4), np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _forget(self) -> None:
+        """Keep only the segments that came up again after they were learned."""
+        kept = np.flatnonzero(self.used > 1) if self.used.sum() > len(self.used) else np.empty(0, np.int64)
+        kept = kept[:self.max_segments // 2]
+        keep, begins = np.zeros(len(self.texts), bool), self.sizes[:, 0]
+        keep[kept] = True
+        n_links = np.diff(begins)
+        self.pairs = self.pairs[np.repeat(keep, n_links)]
+        self.known = {s: i for i, s in enumerate(s for s, k in zip(self.known, keep.tolist()) if k)}
+        self.texts = [self.texts[i] for i in kept.tolist()]
+        self.sizes = np.concatenate([self.sizes[:1], self.sizes[1:][keep]])
+        self.sizes[1:, 0] = np.cumsum(n_links[keep])
+        self.used = np.zeros(len(kept), np.int64)
 
     @staticmethod
     def _decoded(entries: Mapping[int, bytes], ids: list[int]) -> bytes:
@@ -98,15 +109,15 @@ class Aligner:
     def _encode(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of A and of B for all segments in a row, and the bytes of each segment, 0 where bytes got lost.
 
-        Segments that the split pattern finds again in their joined text are encoded as one text.
+        Segments that the split pattern finds again in their joined text are one text for A; B is faster one by one.
         """
         text = " ".join(segments)
         joined = len(segments) > 1 and len(self.between.split(text)) == len(segments)
         texts = [text] if joined else segments
         a = list(chain.from_iterable(e.ids for e in self.a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)))
-        b = list(chain.from_iterable(self.b.encode(texts, num_threads=1)))
+        b = list(chain.from_iterable(self.b.encode(segments, num_threads=1)))
         raw = "".join(f" {t}" for t in texts).encode()
-        if self._decoded(self.a_bytes, a) == raw == self._decoded(self.b_bytes, b):
+        if raw == self._decoded(self.b_bytes, b) and (self.a.normalizer is None or raw == self._decoded(self.a_bytes, a)):
             return np.array(a, np.int64), np.array(b, np.int64), np.array([len(s.encode()) + 1 for s in segments])
         if len(segments) == 1:
             return np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(1, np.int64)
@@ -138,12 +149,13 @@ class Aligner:
     def close(self, texts: list[list[str]]) -> list[Closed | None]:
         """The groups of texts given as segments; None where bytes got lost."""
         if len(self.known) > self.max_segments:
-            self._clear()
-        if new := list(dict.fromkeys(s for t in texts for s in t if s not in self.known)):
+            self._forget()
+        if new := [s for s in dict.fromkeys(chain.from_iterable(texts)) if s not in self.known]:
             self.learn(new)
         codes = [np.fromiter(map(self.known.__getitem__, t), np.int64, len(t)) for t in texts]
         flat = np.concatenate([*codes, np.empty(0, np.int64)])
         text = np.repeat(np.arange(len(texts)), [len(c) for c in codes])
+        self.used = np.bincount(flat, minlength=len(self.texts)) + np.append(self.used, np.zeros(len(self.texts) - len(self.used), np.int64))
         begins = self.sizes[:, 0]  # row i + 1 belongs to segment i and begins with the end of its links
         n_links = begins[flat + 1] - begins[flat]
         before = np.cumsum(n_links) - n_links

@@ -109,6 +109,15 @@ def test_fragments_join_in_any_order_to_the_alignment_of_the_whole_text(aligner)
         assert found_alignment(token_alignment.finish(aligner, parts[0])) == expected
 
 
+def test_forgotten_segments_are_learned_again(aligner, monkeypatch):
+    monkeypatch.setattr(aligner, "max_segments", 20)
+    rnd = random.Random(6)
+    for _ in range(200):
+        texts = ["".join(rnd.choices(PARTS, k=rnd.randint(1, 9))) for _ in range(5)]
+        found = aligner.close([aligner.between.split(t) for t in texts])
+        assert [found_alignment(c) for c in found] == [expected_alignment(aligner, t) for t in texts]
+
+
 @pytest.mark.parametrize("share", [2e-7, 0.01])
 def test_alignment_of_a_table_matches_brute_force(spark, aligner, tmp_path, share):
     rnd = random.Random(3)
