@@ -142,17 +142,18 @@ def fit_quality(texts: pa.Array, good: np.ndarray, share_good: float, *, least_t
     ``good`` marks texts of good quality, whose share in the corpus is ``share_good``; both
     classes are weighted to their true shares. Features in fewer than ``least_texts`` texts are ignored.
     """
-    t, n = Measured.of(texts), len(texts)
+    n = len(texts)
     importance = np.where(good, share_good / max(good.sum(), 1), (1 - share_good) / max((~good).sum(), 1))
     fitted = np.arange(n) % 3 != 0
     rows, columns, values = [], [], []
-    for kind, (codes, a, b) in enumerate(grams(t)):
-        row = np.repeat(np.arange(n), b - a)
-        at = np.arange(len(row)) + np.repeat(a - np.concatenate([[0], np.cumsum(b - a)[:-1]]), b - a)
-        keys, times = np.unique((row << BITS) | codes[at].astype(np.int64), return_counts=True)
-        rows.append(keys >> BITS)
-        columns.append((keys & ((1 << BITS) - 1)) + (kind << BITS))
-        values.append(times / np.maximum(b - a, 1)[rows[-1]])
+    for start in range(0, n, 200):  # few at a time: a text has many features before equal ones are counted
+        for kind, (codes, a, b) in enumerate(grams(Measured.of(texts[start:start + 200]))):
+            row = np.repeat(np.arange(len(a)), b - a)
+            at = np.arange(len(row)) + np.repeat(a - np.concatenate([[0], np.cumsum(b - a)[:-1]]), b - a)
+            keys, times = np.unique((row << BITS) | codes[at].astype(np.int64), return_counts=True)
+            rows.append((keys >> BITS) + start)
+            columns.append((keys & ((1 << BITS) - 1)) + (kind << BITS))
+            values.append(times / np.maximum(b - a, 1)[keys >> BITS])
     row, column, value = map(np.concatenate, (rows, columns, values))
     known = np.bincount(column[fitted[row]], minlength=3 << BITS) >= least_texts
     row, column, value = row[known[column]], column[known[column]], value[known[column]]
