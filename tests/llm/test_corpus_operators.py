@@ -232,6 +232,57 @@ def test_states_after_frequent_words_and_shorter_ones_when_the_longest_is_unknow
     assert held_out(got) > held_out(plain) + 0.1
 
 
+def longer_context(shorter, depth, training, weight, least):
+    """Predictions after ``depth`` words by plain counting; a context that is no state leaves them to its suffix."""
+    follow, states = {}, {}
+    for r in training:
+        follow.setdefault(r[2 - depth:2], Counter())[r[2]] += 1
+    for context, n_next in follow.items():
+        total = sum(n_next.values())
+        listed = {w: n for w, n in n_next.items() if total < suffix_tree_lm.HOT * least or n >= least}
+        back, norm = weight + total - sum(listed.values()), weight + total
+        gain = sum(n * log10((n - 1 + back * (p := shorter(context, w))) / ((norm - 1) * p)) for w, n in listed.items())
+        if gain + (back - weight) * log10(back / norm) > 1e-6:
+            states[context] = listed, back, norm
+
+    def predict(context, word):
+        listed, back, norm = states.get(context[-depth:], ({}, 1, 1))
+        return (listed.get(word, 0) + back * shorter(context, word)) / norm
+    return predict
+
+
+def plain_tree_scores(texts, learned, weight, least):
+    runs = [[(a, b, c) for a, b, c in zip(["<s>", "<s>", *w], ["<s>", *w], [*w, None])] for w in map(words, texts)]
+    training = [r for rs, ok in zip(runs, learned) if ok for r in rs]
+    counts = Counter(r[2] for r in training)
+    common = {w: n for w, n in counts.items() if n >= least}
+    rest = (len(training) - sum(common.values()) + 1) / (len(counts) - len(common) + 1)
+    predict = lambda context, word: common.get(word, rest) / (len(training) + 1)
+    for depth in (1, 2):
+        predict = longer_context(predict, depth, training, weight, least)
+    return [sum(log10(predict(r[:2], r[2])) for r in rs) for rs in runs]
+
+
+@pytest.mark.parametrize("common_share", [2e-7, 4e-4])
+def test_suffix_tree_equals_plain_counting(spark, common_share):
+    rnd = random.Random(21)
+    vocabulary = [f"w{i}" for i in range(300)]
+    texts = []
+    for i in range(150):
+        text = ["the"]
+        while len(text) < 80:
+            text += ["of", "the"] if rnd.random() < .2 else [vocabulary[int(rnd.paretovariate(.7)) % 300], "the"] if rnd.random() < .4 \
+                else [vocabulary[zlib.crc32(text[-1].encode()) % 300]]
+        texts.append(" ".join(text))
+    texts += ["", None, "unseen Words only", texts[0], "x " * 500]
+    held_out = [i % 7 == 2 for i in range(len(texts))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = suffix_tree_lm.score_texts(docs, F.col("doc_id") % 7 == 2, common_share=common_share, bucket_tokens=3000).toPandas()
+    got = got.set_index("doc_id").sort_index()
+    least = max(2.0, common_share * got.train_tokens[0])
+    assert got.score.tolist() == pytest.approx(plain_tree_scores(texts, [not h for h in held_out], 0.5, least))
+
+
 def test_toxicity_of_held_out_texts(spark):
     rnd = random.Random(7)
     rows = [(i, f"{prose(rnd, 60)}{' nastyword' + rnd.choice(['s', 'er', '']) if i % 5 == 0 else ''}") for i in range(600)] + [(900, None)]
