@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string,score:double>"
 CONTEXT = 40
+BLOCK = 64
 
 
 class Kind(NamedTuple):
@@ -83,8 +84,25 @@ def _parts(text: Column, kind: Kind) -> Column:
                         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("hit"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _block_starts(blocks: Column) -> Column:
+    """Position at which each block of parts starts, and where the last one ends."""
+    def length(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda n, p: n + F.length(p["gap"]) + F.coalesce(F.length(p["hit"]), F.lit(0)))
+
+    return F.aggregate(blocks, F.array(F.lit(0)), lambda starts, b: F.concat(starts, F.array(F.element_at(starts, -1) + length(b))))
+
+
 def _spans(text: Column, kind: Kind, rank: int) -> Column:
-    """Confirmed spans of one kind; positions count characters, the end is exclusive."""
+    """Confirmed spans of one kind; positions count characters, the end is exclusive.
+
+    A list that grows by one span at a time is copied each time. Matches are therefore located in
+    blocks of ``BLOCK``, which keeps the time in proportion to their number.
+    """
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
@@ -96,8 +114,11 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
         return F.struct(end.alias("at"), found.alias("found"))
 
     none = F.array().cast(f"array<{SPAN}>")
-    state = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike(kind.hint), F.aggregate(_parts(text, kind), state, add, lambda s: s["found"])).otherwise(none)
+    found_in = lambda block, at: F.aggregate(block, F.struct(at.alias("at"), none.alias("found")), add, lambda s: s["found"])
+    in_blocks = lambda parts: F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK)), lambda i: F.slice(parts, i, BLOCK))
+    located = _once(_once(_parts(text, kind), in_blocks), lambda blocks: F.flatten(
+        F.zip_with(blocks, F.slice(_block_starts(blocks), F.lit(1), F.size(blocks)), found_in)))
+    return F.when(text.rlike(kind.hint), located).otherwise(none)
 
 
 def _listed(spans: Column) -> Column:
