@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import without
-from .textblocks import mix, shingles, slices, word_hashes
+from .textblocks import mix, shingles, short_runs, slices, word_hashes
 
 MISS = 1e-9
 
@@ -38,6 +38,7 @@ class ItemIndex:
     def __init__(self, items: pa.Table, width: int, containment: float, minima: int):
         hashes, first = word_hashes(items.column("text").combine_chunks())
         codes, bounds = shingles(hashes, first, width)
+        self.width, self.short = width, [n for n in range(1, width) if (np.diff(first) == n).any()]
         sets = [np.unique(codes[a:b]) for a, b in zip(bounds, bounds[1:])]
         self.ids = items.column("item_id").to_pylist()
         self.sizes = np.array([len(s) for s in sets])
@@ -69,12 +70,19 @@ class ItemIndex:
         where = np.repeat(a - np.concatenate([[0], np.cumsum(b - a)[:-1]]), b - a) + np.arange((b - a).sum())
         return np.bincount(postings[1][where], minlength=n)
 
-    def search(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(text, item, shared shingles) of every candidate."""
+    def search(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item, shared shingles) of every candidate among texts given by their words."""
+        codes, bounds = shingles(hashes, first, self.width)
         likely = np.flatnonzero(self.flags[codes >> np.uint64(40)])
-        docs = np.searchsorted(bounds, likely, "right") - 1
-        for part in np.split(np.arange(len(likely)), np.flatnonzero(np.diff(docs)) + 1) if len(likely) else []:
-            found = np.unique(codes[likely[part]])
+        codes, docs = codes[likely], np.searchsorted(bounds, likely, "right") - 1
+        for n in self.short:
+            runs, texts = short_runs(hashes, first, n)
+            likely = np.flatnonzero(self.flags[runs >> np.uint64(40)])
+            codes, docs = np.append(codes, runs[likely]), np.append(docs, texts[likely])
+        order = np.argsort(docs, kind="stable")
+        codes, docs = codes[order], docs[order]
+        for part in np.split(np.arange(len(docs)), np.flatnonzero(np.diff(docs)) + 1) if len(docs) else []:
+            found = np.unique(codes[part])
             candidates = np.flatnonzero(self._hits(self.minima, found, len(self.ids)) >= self.need)
             if len(candidates):
                 shared = self._hits(self.full, found, len(self.ids))
@@ -86,8 +94,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, width: int = 5, containment
     """One row per document and test item it contains: ``doc_id, item_id, n_shared, n_item, containment``.
 
     A match holds at least ``containment`` of the item's distinct shingles of ``width`` words. An
-    item with fewer words is one shingle, found only in documents that consist of just these
-    words. Null and empty texts match nothing. Items with equal texts each give their own rows;
+    item with fewer words is one shingle, found wherever a document has these words in a row. Null and empty texts match nothing. Items with equal texts each give their own rows;
     rows repeated in ``docs`` or ``items`` repeat their matches. Matches of an item
     without an id have a null ``item_id``.
 
@@ -108,7 +115,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, width: int = 5, containment
             for batch in slices(batches):
                 ids = batch.column("doc_id")
                 hits = [(ids[int(d)].as_py(), index.ids[i], int(n), int(index.sizes[i]), n / index.sizes[i])
-                        for d, i, n in index.search(*shingles(*word_hashes(batch.column("text")), width))
+                        for d, i, n in index.search(*word_hashes(batch.column("text")))
                         if n >= containment * index.sizes[i] - 1e-9]
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*hits) if hits else [[]] * 5, [
                     pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64()])],

@@ -126,6 +126,18 @@ def shingles(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndar
     return mix(out), bounds
 
 
+def short_runs(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every ``n`` words in a row as the shingle of a text of just these words, and the text of each."""
+    at = np.arange(len(hashes) - n + 1)
+    texts = np.searchsorted(first, at, "right") - 1
+    inside = at + n <= first[texts + 1] if len(at) else np.empty(0, bool)
+    at, texts = at[inside], texts[inside]
+    codes = hashes[at]
+    for k in range(1, n):
+        codes = codes * _SHINGLE_FACTOR + hashes[at + k]
+    return mix(codes + np.uint64(n)), texts
+
+
 class HashCache:
     """Values by 64-bit key, computed once per key as long as they fit.
 

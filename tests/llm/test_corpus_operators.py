@@ -9,6 +9,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from math import log10
@@ -167,10 +168,10 @@ def test_benchmark_items_are_found_inside_long_texts(spark):
     rnd = random.Random(4)
     items = [(i, prose(rnd, n)) for i, n in enumerate([8, 30, 60, 400])] + [(4, "two words"), (5, None), (6, "")]
     rows = [(i, f"{prose(rnd, 3000)} {items[i][1].upper()} {prose(rnd, 50)}") for i in range(4)]
-    rows += [(4, "Two\nWORDS"), (5, "two words more"), (6, None), (7, prose(rnd, 500)), (8, items[3][1][:300])]
+    rows += [(4, "Two\nWORDS"), (5, "in a long text of many\ttwo Words more"), (6, None), (7, prose(rnd, 500)), (8, items[3][1][:300])]
     found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
                                        spark.createDataFrame(items, "item_id long, text string"))
-    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(5)]
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [*((i, i) for i in range(5)), (5, 4)]
 
 
 def test_benchmark_items_without_an_id_are_found(spark):
@@ -349,6 +350,16 @@ def test_personal_data_is_masked_and_very_long_texts_are_safe(spark):
     assert masked == ["write to [EMAIL] now", "IBAN [IBAN].", *texts[2:]]
 
 
+def test_very_many_spans_take_time_in_proportion(spark):
+    # Made-up addresses from a range for documentation.
+    text = " ".join(f"192.0.2.{i % 256}" for i in range(100_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    began = time.monotonic()
+    found = personal_data.find_personal_data(docs).first()
+    assert found.n_ip == 100_000 and found.base_sha256 == hashlib.sha256(plain_spans(text).encode()).hexdigest()
+    assert time.monotonic() - began < 60
+
+
 def test_empty_tables(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
