@@ -105,9 +105,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, *, ma
                    max_unlabelled: int = 8000, max_chars: int = 20_000) -> ToxicityModel:
     """Train on rows of ``docs`` (``doc_id, text``) and of ``labels`` (``doc_id, toxic``) where ``learn_from`` holds.
 
-    The sample is bounded: at most ``max_toxic`` toxic and ``max_unlabelled`` other texts of up to
-    ``max_chars`` characters, chosen by a hash of their id. The class prior is the toxic share of
-    the labels. Null labels and ids are ignored; without any toxic example every text gets the
+    The sample is bounded: at most ``max_toxic`` toxic texts and ``max_unlabelled`` of all texts, known
+    toxic ones included, of up to ``max_chars`` characters, chosen by a hash of their id. The class
+    prior is the toxic share of the labels. Null labels and ids are ignored; without any toxic example every text gets the
     prior 0.001 as its score.
     """
     known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & learn_from)
@@ -121,7 +121,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, *, ma
               .select("doc_id", F.col("toxic").isNotNull().alias("is_toxic")))
     order = F.xxhash64("doc_id"), F.col("doc_id")
     chosen = (marked.where("is_toxic").orderBy(*order).limit(max_toxic)
-              .unionAll(marked.where("NOT is_toxic").orderBy(*order).limit(max_unlabelled)))
+              .unionAll(marked.select("doc_id", F.lit(False)).orderBy(*order).limit(max_unlabelled)))
 
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -12,7 +12,8 @@ import re
 import time
 import zlib
 from collections import Counter
-from math import log10
+from fractions import Fraction
+from math import log, log10
 
 import numpy as np
 import pytest
@@ -152,11 +153,38 @@ def test_texts_stay_if_no_language_was_learned(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
 
 
+def test_random_letters_are_in_no_language(spark):
+    rnd = random.Random(16)
+    rows = [(i, prose(rnd, 30), "xx") for i in range(60)]
+    # Made-up noise: letters in no order, and codes with digits beside ordinary words.
+    rows += [(100, " ".join("".join(rnd.choices("qwxzjkvbgf", k=8)) for _ in range(30)), None),
+             (101, f"{prose(rnd, 8)} 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b2b0b822cd15d6c15b0f00a08", None)]
+    kept = corpus_pipeline.keep_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r.doc_id for r in kept.collect()} == {*range(60), 101}
+
+
+def test_whole_pipeline(spark, tmp_path):
+    rnd = random.Random(17)
+    item = prose(rnd, 30)
+    texts = [prose(rnd, 80) for _ in range(12)]
+    # The address is made up.
+    texts += [texts[0], texts[1] + " end", f"{texts[2][:100]} {item}", f"{prose(rnd, 50)} a@b.example", None, "12 34", texts[0]]
+    rows = [(i, t, "xx", len(t or "")) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).toPandas()
+    kept = set(packed.doc_id)
+    assert len(kept) == 13 and {*range(2, 12), 15} < kept and len(kept & {0, 12, 18}) == 1 == len(kept & {1, 13})
+    masked = texts[15].replace("a@b.example", "[EMAIL]")
+    ids = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).encode(masked, add_special_tokens=False).ids
+    assert packed[packed.doc_id == 15].length.sum() == len(ids) + 1
+
+
 def test_forward_sums_all_segmentations():
     pieces = {b"a": .2, b"b": .3, b"ab": .4, b"ba": .1}
     codes = {language_id._piece_code(p): v for p, v in pieces.items()}
     order = np.array(sorted(codes), np.uint64)
-    model = language_id.PieceModel(["xx"], order, np.array([[codes[int(c)]] for c in order]))
+    model = language_id.PieceModel(["xx"], order, np.array([[codes[int(c)]] for c in order]), 2)
     got = model.log_probabilities(np.frombuffer(b"abab", np.uint8), np.array([0]), np.array([4]))[0, 0]
 
     def total(text):
@@ -164,6 +192,27 @@ def test_forward_sums_all_segmentations():
     assert got == pytest.approx(np.log(total(b"abab")))
 
 
+def test_all_pieces_count_and_long_words_are_summed_whole():
+    rnd = random.Random(15)
+    pieces, longest = language_id.vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    assert longest > 8 and language_id._piece_code(b"responsibility") in pieces
+    own = {bytes(rnd.choices(b"ab", k=n)): rnd.random() / 9 for n in [1, 2, 3, 5, 9, 13, 13, 20] for _ in range(3)} | {b"a": .1, b"b": .2}
+    codes = {language_id._piece_code(p): v for p, v in own.items()}
+    order = np.array(sorted(codes), np.uint64)
+    table = np.array([[codes[int(c)], codes[int(c)] / 3] for c in order])
+    model = language_id.PieceModel(["xx", "yy"], order, table, max(map(len, own)))
+    texts = [bytes(rnd.choices(b"ab", k=n)) for n in [1, 7, 23, 24, 25, 26, 47, 48, 49, 72, 100, 3000]]
+    ends = np.cumsum([len(t) for t in texts])
+    got = model.log_probabilities(np.frombuffer(b"".join(texts), np.uint8), ends - [len(t) for t in texts], ends)
+    for text, logs in zip(texts[:-1], got):
+        for k, divisor in enumerate([1, 3]):
+            sums = [Fraction(1)]
+            for end in range(1, len(text) + 1):
+                sums.append(sum(Fraction(v / divisor) * sums[end - len(p)] for p, v in own.items() if text[:end].endswith(p)))
+            assert logs[k] == pytest.approx(log(sums[-1].numerator) - log(sums[-1].denominator))
+    assert np.isfinite(got).all()
+
+
 def test_benchmark_items_are_found_inside_long_texts(spark):
     rnd = random.Random(4)
     items = [(i, prose(rnd, n)) for i, n in enumerate([8, 30, 60, 400])] + [(4, "two words"), (5, None), (6, "")]
