@@ -20,14 +20,15 @@ from shelfsight.session import fresh_dir
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told; the model learns from the labelled ones.
+    """Drop documents without a letter and those whose words are likelier random than in any learned language.
 
-    If it learned no language, only documents without a letter go.
+    The model learns from the labelled documents. If it learned no language, only documents without
+    a letter go.
     """
     model = train_language_model(docs, F.lit(True), tokenizer_file("piece_bpe_32k.model"))
     if not model.languages:
         return without(docs, docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).select("doc_id"))
-    return without(docs, identify_language(docs, model).where(F.col("lang_pred") == UNDETERMINED))
+    return without(docs, identify_language(docs, model).where((F.col("lang_pred") == UNDETERMINED) | (F.col("evidence") < 0)))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
