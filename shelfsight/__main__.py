@@ -4,7 +4,7 @@
     python -m shelfsight report period_kpis_sales --tables /data/retail --out /shared/kpis
     spark-submit --py-files shelfsight.zip shelfsight/__main__.py refresh --tables /data/retail --out /shared/dashboard
 
-A report is written as Parquet to ``--out`` (or shown when ``--out`` is left out). ``load`` writes
+A report is written as Parquet to ``--out``, or shown in order of its columns when ``--out`` is left out. ``load`` writes
 the typed sales table; with ``--loaded`` a report reads the lines from it:
 
     python -m shelfsight load --tables /data/retail --out /shared/sales
@@ -17,6 +17,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql.types import AtomicType
+
 from shelfsight.operators.load import load_lines, read_loaded
 from shelfsight.plans import insights, inventory, lines, overview, pages, reviews, sales, streams
 from shelfsight.session import build_session
@@ -76,7 +78,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:
-        df.show(50, truncate=False)
+        df.orderBy(*[f.name for f in df.schema if isinstance(f.dataType, AtomicType)]).show(50, truncate=False)
     return 0
 
 

@@ -1,4 +1,4 @@
-"""Demand series per group: smoothing and a next-month forecast.
+"""Demand series per group: smoothing and next-month forecasts, with and without a season.
 
 A group's monthly unit totals over a fixed calendar span form a short array
 (one entry per month, zero when the group sold nothing). The recurrences run
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsight.functions.dates import month_index
@@ -23,12 +23,21 @@ SMOOTHING_ALPHA = 0.3
 # Level and trend weights of the two-parameter (Holt) forecast.
 HOLT_ALPHA = 0.3
 HOLT_BETA = 0.1
+# Smoothing weights that the seasonal forecast chooses from for every group.
+SEASONAL_ALPHAS = (0.1, 0.3, 0.5)
 
 
 def _first_of(month: str) -> dt.date:
     return dt.date.fromisoformat(month + "-01") if len(month) == 7 else dt.date.fromisoformat(month)
 
 
+def _span(start: str, end: str) -> tuple[dt.date, dt.date, int]:
+    """First and last day of a span of months, and how many months it has."""
+    lo, hi = _first_of(start), _first_of(end)
+    after = dt.date(hi.year + (hi.month == 12), hi.month % 12 + 1, 1)
+    return lo, after - dt.timedelta(days=1), (after.year * 12 + after.month) - (lo.year * 12 + lo.month)
+
+
 def month_span(lines: DataFrame) -> tuple[str, str]:
     """First and last calendar month with a dated line, as ``YYYY-MM``; without one, this month twice."""
     first, last = dated_sales(lines).agg(F.min("OrderDate"), F.max("OrderDate")).first()
@@ -45,9 +54,7 @@ def monthly_units(lines: DataFrame, dim: str = "Brand", start: str = "2023-01",
     the greatest ``order_by`` in the span.
     """
     col = dimension_column(dim)
-    lo, hi = _first_of(start), _first_of(end)
-    n = (hi.year * 12 + hi.month) - (lo.year * 12 + lo.month) + 1
-    hi_day = (dt.date(hi.year + (hi.month == 12), hi.month % 12 + 1, 1) - dt.timedelta(days=1))
+    lo, hi_day, n = _span(start, end)
     dated = dated_sales(lines)
     d = F.col("OrderDate")
     first = lo.year * 12 + lo.month - 1
@@ -115,3 +122,76 @@ def holt_forecast(lines: DataFrame, dim: str = "Brand", start: str = "2023-01",
     if with_stock:
         out += ["Stock", days_of_supply(F.col("Stock"), forecast).alias("ProjectedDaysOfSupply")]
     return series.select(*out)
+
+
+def season_factors(lines: DataFrame, start: str = "2023-01", end: str = "2024-12") -> Column:
+    """How far each calendar month lies above or below its surroundings, as one array of 12 for all groups.
+
+    The first entry belongs to the first month of the span. A month's factor is its total over the
+    mean of the twelve months around it, averaged over the years. It comes from the sum of all lines,
+    since two or three years of one group say little about its season. With less than a year, every
+    factor is 1.
+    """
+    first, last, months = _span(start, end)
+    if months < 12:
+        return F.array_repeat(F.lit(1.0), 12)
+    day = F.col("OrderDate")
+    totals = (dated_sales(lines).where(day.between(F.lit(first), F.lit(last)))
+              .groupBy((month_index(day) - (first.year * 12 + first.month - 1)).alias("_i"))
+              .agg(F.coalesce(F.sum("Quantity"), F.lit(0)).cast("double").alias("_total")))
+    by_month = F.map_from_entries(F.collect_list(F.struct("_i", "_total")))
+    total = F.transform(F.sequence(F.lit(0), F.lit(months - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
+    near = F.transform(F.col("_t"), lambda x, i: F.filter(F.col("_t"), lambda y, j: (j >= i - 6) & (j < i + 6)))
+    ratio = F.transform(F.arrays_zip(F.col("_t").alias("own"), near.alias("near")), lambda x: F.try_divide(
+        x["own"] * F.size(x["near"]), F.aggregate(x["near"], F.lit(0.0), lambda a, b: a + b)))
+
+    def factor(month: Column) -> Column:
+        own = F.filter(F.col("_r"), lambda x, i: (i % 12 == month) & x.isNotNull())
+        mean = F.try_divide(F.aggregate(own, F.lit(0.0), lambda a, b: a + b), F.size(own))
+        return F.greatest(F.coalesce(mean, F.lit(1.0)), F.lit(0.05))
+
+    return (totals.agg(by_month.alias("_m")).select(total.alias("_t")).select(ratio.alias("_r"))
+            .select(F.transform(F.sequence(F.lit(0), F.lit(11)), factor)).scalar())
+
+
+def seasonal_forecast(lines: DataFrame, dim: str = "Brand", start: str = "2023-01", end: str = "2024-12",
+                      alphas: tuple[float, ...] = SEASONAL_ALPHAS, with_stock: bool = False) -> DataFrame:
+    """Next month's units per group by the smoothing that would have forecast its past months best.
+
+    A group's level is its units without the season, smoothed exponentially; the forecast is the level
+    times the next month's season factor. Every group tries each weight of ``alphas`` with and without
+    the season, and keeps the one with the smallest absolute error over the second half of its months,
+    each forecast from the months before it. Columns: <group>, ForecastMonth, ForecastQuantity,
+    LastQuantity, Seasonal, Smoothing (the weight), PastError (mean units per month); with
+    ``with_stock`` also Stock and ProjectedDaysOfSupply as in :func:`holt_forecast`.
+    """
+    col = dimension_column(dim)
+    _, last_day, months = _span(start, end)
+    series = monthly_units(lines, dim, start, end, with_stock=with_stock)
+    judged = max(months - months // 2, 1)  # months before this one only set the level
+
+    def tried(alpha: float, seasonal: bool) -> Column:
+        season = (lambda i: F.col("_season")[i % 12]) if seasonal else (lambda i: F.lit(1.0))
+        a = F.lit(float(alpha))
+
+        def step(state: Column, i: Column) -> Column:
+            units = F.col("Units")[i].cast("double")
+            missed = F.when(i >= judged, F.abs(units - state["level"] * season(i))).otherwise(0.0)
+            return F.struct((a * units / season(i) + (1 - a) * state["level"]).alias("level"),
+                            (state["error"] + missed).alias("error"))
+
+        first = F.struct((F.col("Units")[0] / season(F.lit(0))).cast("double").alias("level"), F.lit(0.0).alias("error"))
+        last = F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(months)), 2, months - 1), first, step)
+        return F.transform(F.array(last), lambda s: F.struct(
+            s["error"].alias("error"), F.lit(not seasonal).alias("plain"), a.alias("alpha"),
+            F.greatest(s["level"] * season(F.lit(months)), F.lit(0.0)).alias("forecast")))[0]
+
+    best = F.array_min(F.array(*[tried(a, seasonal) for seasonal in (True, False) for a in alphas]))
+    forecast = F.col("_best.forecast")
+    out = [col, F.lit(last_day + dt.timedelta(days=1)).alias("ForecastMonth"),
+           forecast.alias("ForecastQuantity"), F.element_at("Units", -1).alias("LastQuantity"),
+           (~F.col("_best.plain")).alias("Seasonal"), F.col("_best.alpha").alias("Smoothing"),
+           (F.col("_best.error") / max(months - judged, 1)).alias("PastError")]
+    if with_stock:
+        out += ["Stock", days_of_supply(F.col("Stock"), forecast).alias("ProjectedDaysOfSupply")]
+    return series.withColumn("_season", season_factors(lines, start, end)).withColumn("_best", best).select(*out)

@@ -33,8 +33,8 @@ def smoothed_demand_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def demand_forecast_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next month's units per brand (Holt's linear smoothing) and the days of supply it projects."""
-    return demand.holt_forecast(read_order_lines(spark, tables_dir), "Brand", *SPAN, with_stock=True)
+    """Next month's units per brand, with the season where it helped before, and the days of supply they project."""
+    return demand.seasonal_forecast(read_order_lines(spark, tables_dir), "Brand", *SPAN, with_stock=True)
 
 
 def brand_sales_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,6 +95,57 @@ def test_holt_forecast_matches_brute_force(spark):
         assert got[brand]["ForecastMonth"] == dt.date(2024, 7, 1)
 
 
+def _seasonal(series, total, alphas=(0.1, 0.3, 0.5)):
+    """(error, no season, weight, forecast) of the best smoothing, by plain loops."""
+    n, factors = len(series), []
+    for month in range(12):
+        near = {k: total[max(k - 6, 0):k + 6] for k in range(month, n, 12)}
+        ratios = [total[k] * len(x) / sum(x) for k, x in near.items() if sum(x)]
+        factors.append(max(sum(ratios) / len(ratios), 0.05) if ratios and n >= 12 else 1.0)
+    tried = []
+    for plain in (False, True):
+        season = [1.0] * 12 if plain else factors
+        for alpha in alphas:
+            level, error = series[0] / season[0], 0.0
+            for i in range(1, n):
+                if i >= n - n // 2:
+                    error += abs(series[i] - level * season[i % 12])
+                level = alpha * series[i] / season[i % 12] + (1 - alpha) * level
+            tried.append((error, plain, alpha, max(level * season[n % 12], 0.0)))
+    return min(tried)
+
+
+@pytest.mark.parametrize("end", ["2024-12", "2024-03", "2023-07", "2023-01"])
+def test_seasonal_forecast_matches_plain_loops(spark, end):
+    # made-up units: a brand with a November peak, one without a season, one that sells seldom
+    last = (int(end[:4]) - 2023) * 12 + int(end[-2:])
+    units = {"Peak": [10 + i + 40 * (i % 12 == 10) for i in range(last)], "Even": [20 + i % 3 for i in range(last)],
+             "Seldom": [5 * (i % 7 == 0) for i in range(last)]}
+    rows = [_line(100 * k + i, dt.date(2023 + i // 12, i % 12 + 1, 9), brand, q)
+            for k, (brand, series) in enumerate(units.items()) for i, q in enumerate(series) if q]
+    lines = spark.createDataFrame(rows, ORDER_LINES_SCHEMA)
+    got = {r["BrandName"]: r for r in demand.seasonal_forecast(lines, "Brand", "2023-01", end).collect()}
+    total = [sum(month) for month in zip(*units.values())]
+    for brand, series in units.items():
+        error, plain, alpha, forecast = _seasonal(series, total)
+        assert got[brand]["ForecastQuantity"] == pytest.approx(forecast)
+        assert got[brand]["PastError"] == pytest.approx(error / max(last // 2, 1))
+        assert got[brand]["LastQuantity"] == series[-1] and got[brand]["ForecastMonth"] == dt.date(2023 + last // 12, last % 12 + 1, 1)
+    if end == "2024-12":
+        assert got["Peak"]["Seasonal"]
+
+
+def test_seasonal_forecast_misses_less_than_the_trend(spark, sf001):
+    lines = read_order_lines(spark, sf001)
+    sold = {r["BrandName"]: r["Units"] for r in demand.monthly_units(lines).collect()}
+    missed = {demand.seasonal_forecast: 0.0, demand.holt_forecast: 0.0}
+    for forecast in missed:
+        for end in ("2024-04", "2024-08", "2024-11"):
+            missed[forecast] += sum(abs(r["ForecastQuantity"] - sold[r["BrandName"]][12 + int(end[-2:])])
+                                    for r in forecast(lines, "Brand", "2023-01", end).collect())
+    assert missed[demand.seasonal_forecast] < 0.92 * missed[demand.holt_forecast]
+
+
 def _line(seq, day, brand, qty, stock=10, price="10"):
     from decimal import Decimal
     return (f"SO{seq:012d}-01", seq, f"{day.month}/{day.day}/{day.year % 100:02d}", "Cat", "Sub", brand, 1,

@@ -27,8 +27,9 @@ REPORT_JOBS = [job for name, job in sorted(reports().items())
                if not name.startswith("stream_") and name not in _WRITES_OR_TRAINS]
 # its total is a scalar subquery over the same per-SKU shuffle, reused when the plan runs
 _REUSED_SCAN = {"approx_top_skus_quantity"}
-# a second scan reads the two key columns only
-_KEY_SCAN = {"quality_report": "ReadSchema: struct<LineID:string,RowSeq:bigint>"}
+# a second scan reads these two columns only
+_KEY_SCAN = {"quality_report": "ReadSchema: struct<LineID:string,RowSeq:bigint>",
+             "demand_forecast_brand": "ReadSchema: struct<OrderDate:string,Quantity:bigint>"}
 
 
 def _plan(df) -> str:
