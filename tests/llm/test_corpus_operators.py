@@ -357,14 +357,27 @@ def test_vector_search_recall(spark):
 
 
 @pytest.mark.parametrize("n", [4000, 10_000])
-def test_vector_search_recall_in_large_blocks(spark, n):
-    vectors = np.random.default_rng(12).normal(size=(n, 64))
+@pytest.mark.parametrize("spread", [0.0, 0.6])
+def test_vector_search_recall_in_large_blocks(spark, n, spread):
+    rnd = np.random.default_rng(12)
+    vectors = rnd.normal(size=(n, 64)) * np.exp(rnd.normal(0, spread, (n, 1)))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     got = permutation_index.search(table.coalesce(1), F.col("vec_id") % 50 == 0).toPandas().groupby("query_id").vec_id.agg(set)
     near = {q: [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:20] for q in range(0, n, 50)}
     assert np.mean([len(got[q] & set(near[q])) / 20 for q in near]) >= 0.93
 
 
+def test_vector_search_order_ties_and_exact_scores(spark):
+    rnd = np.random.default_rng(18)
+    vectors = np.repeat(rnd.integers(-3, 4, size=(40, 6)).astype(float), 3, axis=0)
+    vectors[(vectors == 0).all(axis=1)] = 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = permutation_index.search(table.repartition(3), F.col("vec_id") % 4 == 0, k=7).orderBy("query_id", "rank").collect()
+    plain = [(q, place + 1, i, vectors[i] @ vectors[q]) for q in range(0, 120, 4) for place, i in enumerate(
+        sorted((i for i in range(120) if i != q), key=lambda i: (-(vectors[i] @ vectors[q]), i))[:7])]
+    assert [tuple(r) for r in got] == plain
+
+
 def luhn(digits):
     return sum(int(d) if i % 2 == 0 else sum(map(int, str(2 * int(d)))) for i, d in enumerate(reversed(digits))) % 10 == 0
 
