@@ -35,12 +35,13 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, *, captured_at: Column | None = None, least_bytes: int = 0,
-                   records_per_file: int = 1000) -> None:
+                   records_per_file: int = 1000, file_bytes: int = 64 << 20) -> None:
     """Write one WARC record for each row of ``page_id, url, html`` to files below ``path``.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the largest id is
     stored in full and the others refer to it. A null page has an empty payload; without a URL the
-    record has no target. ``captured_at`` is the capture time; without it page ids, given in order
+    record has no target. A file holds at most ``records_per_file`` records and about ``file_bytes``
+    bytes, so larger pages share a file with fewer others or none. ``captured_at`` is the capture time; without it page ids, given in order
     of capture, count as seconds. Other columns are ignored.
     """
     spark = pages.sparkSession
@@ -69,8 +70,14 @@ def write_archives(pages: DataFrame, path: str, *, captured_at: Column | None =
             F.col("stored"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "), F.octet_length("block"),
         F.lit("\r\n\r\n"), F.col("block"))
-    (known.withColumn("block", block).select(record.alias("value")).write
-     .option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file).text(path))
+    records = known.withColumn("block", block).select("size", record.alias("value"))
+    usual, large = file_bytes // records_per_file, file_bytes // max(records_per_file // 32, 1)
+    size = F.col("size")
+    for fits, n, mode in [(size <= usual, records_per_file, "errorifexists"),
+                          ((size > usual) & (size <= large), max(records_per_file // 32, 1), "append"),
+                          ((size > usual) & (size > large), 1, "append")]:
+        (records.where(fits).select("value").write.mode(mode)
+         .option("lineSep", RECORD_END).option("maxRecordsPerFile", n).text(path))
 
 
 def url_key(url: str | None) -> str:
@@ -168,11 +175,17 @@ class LoserTree:
             self._play(run)
 
 
-def merge_runs(entries: DataFrame) -> DataFrame:
+def merge_runs(entries: DataFrame, *, entries_per_range: int = 200_000) -> DataFrame:
     """All index entries in order of URL key, time and page, over partitions and within them.
 
-    Ranges end between any two captures, so a URL with very many captures is spread as well.
+    The entries are stored first, so the archives are read only once. Each task merges a range of
+    about ``entries_per_range`` entries, however many there are in all. Ranges end between any two
+    captures, so a URL with very many captures is spread as well.
     """
+    path = fresh_dir(entries.sparkSession, "capture-runs")
+    entries.write.parquet(path)
+    entries = entries.sparkSession.read.parquet(path)
+    ranges = entries.count() // entries_per_range + 1
     key = ["url_key", "captured_at", "page_id"]
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,4 +198,4 @@ def merge_runs(entries: DataFrame) -> DataFrame:
         runs = [keys[a:b] for a, b in zip(starts, [*starts[1:], len(keys)])]
         yield from table.take(pa.array([starts[run] + i for run, i in LoserTree(runs)])).combine_chunks().to_batches()
 
-    return entries.repartitionByRange(*key).sortWithinPartitions("archive", *key).mapInArrow(merged, ENTRY)
+    return entries.repartitionByRange(ranges, *key).sortWithinPartitions("archive", *key).mapInArrow(merged, ENTRY)

@@ -128,6 +128,20 @@ def test_archives_round_trip_in_order(spark, tmp_path):
     assert len(rows) == len(pages)
 
 
+def test_archive_files_are_bounded_and_ranges_follow_each_other(spark, tmp_path):
+    rnd = random.Random(19)
+    sizes = [rnd.choice([10, 90, 1500, 4000]) for _ in range(150)] + [30_000, 50_000]
+    pages = [(i, f"http://site{i % 7}.example/{i % 3}", f"{i:06}" + "x" * n) for i, n in enumerate(sizes)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2)
+    web_archive.write_archives(table, str(tmp_path / "a"), records_per_file=64, file_bytes=6400)
+    files = [f.stat().st_size for f in (tmp_path / "a").glob("*.txt")]
+    assert all(size < 6400 + 64 * 500 or size > 30_000 for size in files) and sum(size > 30_000 for size in files) == 2
+    merged = web_archive.merge_runs(web_archive.index_archives(spark, str(tmp_path / "a")), entries_per_range=40)
+    assert merged.rdd.getNumPartitions() == 4
+    keys = [(r.url_key, r.captured_at, r.page_id) for r in merged.collect()]
+    assert keys == sorted(keys) and sorted(k[2] for k in keys) == list(range(len(pages)))
+
+
 def test_loser_tree_merges_any_runs():
     rnd = random.Random(2)
     for k in range(7):
