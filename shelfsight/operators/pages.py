@@ -1,8 +1,9 @@
 """Whole dashboard pages, each computed in one aggregation pass.
 
 A page shows the same measure for several dimensions. Rather than running one
-report per dimension, each line is fanned out once per view (like a
-grouping-sets expansion) and every view is aggregated in the same shuffle.
+report per dimension, the lines are summed by all dimensions together, and
+these few rows are copied for every view (like a grouping-sets expansion) and
+summed again.
 Members are text so that all dimensions share one column; team numbers are
 written in plain digits.
 """
@@ -50,8 +51,10 @@ def sales_page(lines: DataFrame, as_of: dt.date | str = "2024-09-30", to_date: b
         sums.append(F.sum(F.when(c.current.contains(d), F.coalesce(m, F.lit(0)))).alias(f"cur_{c.range}"))
         sums.append(F.sum(F.when(c.prior.contains(d) & ~c.current.contains(d), m)).alias(f"prior_{c.range}"))
     windows = [c.current for c in comps] + [c.prior for c in comps]
-    wide = (dated.where(any_window(d, windows)).select(F.inline(views), d, m)
-            .groupBy("Dimension", "Member").agg(*sums))
+    finest = dated.where(any_window(d, windows)).groupBy(*DIMENSIONS.values()).agg(*sums)
+    totals = [c for c in finest.columns if c.startswith(("cur_", "prior_"))]
+    wide = (finest.select(F.inline(views), *totals).groupBy("Dimension", "Member")
+            .agg(*[F.sum(c).alias(c) for c in totals]))
     long = wide.select("Dimension", "Member", F.inline(F.array(*[
         F.struct(F.lit(r).alias("Range"), F.col(f"cur_{r}").alias("_cur"), F.col(f"prior_{r}").alias("_prior"))
         for r in RANGES])))
@@ -97,13 +100,16 @@ def inventory_page(lines: DataFrame, order_by: str = "RowSeq") -> DataFrame:
     d = F.col("OrderDate")
     views = F.array(*[F.struct(F.lit(k).alias("Dimension"), _text(c).alias("Member"))
                       for k, c in DIMENSIONS.items()])
-    monthly = (dated.select(F.inline(views), F.month(d).alias("_month"), "Sales", "Quantity", "StockValue", "Stock",
-                            order_by)
+    finest = (dated.groupBy(*DIMENSIONS.values(), F.month(d).alias("_month"))
+              .agg(F.sum("Sales").alias("Sales"), F.sum("Quantity").alias("Quantity"),
+                   F.max_by("StockValue", order_by).alias("StockValue"), F.max_by("Stock", order_by).alias("Stock"),
+                   F.max(order_by).alias("_last")))
+    monthly = (finest.select(F.inline(views), "_month", "Sales", "Quantity", "StockValue", "Stock", "_last")
                .groupBy("Dimension", "Member", "_month")
                .agg(F.coalesce(F.sum("Sales"), F.lit(0)).alias("Sales"),
                     F.coalesce(F.sum("Quantity"), F.lit(0)).alias("Quantity"),
-                    F.max_by("StockValue", order_by).alias("StockValue"),
-                    F.max_by("Stock", order_by).alias("Stock")))
+                    F.max_by("StockValue", "_last").alias("StockValue"),
+                    F.max_by("Stock", "_last").alias("Stock")))
     report = roll_up_months(monthly, ["Dimension", "Member"], "12M")
     by_value = with_stock_status(report, "DollarTurnover").withColumnRenamed("TurnoverStatus", "DollarStatus")
     rated = with_stock_status(by_value, "Turnover")
