@@ -1,7 +1,7 @@
 """A stored table of the latest row per key, cut into buckets that deliveries rewrite one by one.
 
-A key's hash decides its bucket. A merge first finds the delivered rows that really replace or add
-something, and then rewrites only the buckets of these; all other files stay as they are. Every
+A key's hash decides its bucket. A merge first finds the buckets in which delivered rows really
+replace or add something, and then rewrites only these; all other files stay as they are. Every
 merge writes to a new version folder and ends by storing which version each bucket is in, so
 readers never see half a merge, an interrupted one changes nothing, and the table as it was before
 can still be read.
@@ -9,14 +9,13 @@ can still be read.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfsight.operators.lines import latest_versions
-from shelfsight.session import fresh_dir
 from shelfsight.sources.sinks import SnapshotTable
 
 BUCKET, VERSION = "bucket", "version"
@@ -26,13 +25,16 @@ class BucketTable:
     """The latest row per ``key``, that with the greatest ``order_by``.
 
     ``buckets`` is fixed when the table is first written; choose it so that a bucket at its full size
-    is about what one task handles well. Columns are those of ``schema``.
+    is about what one task handles well. Columns are those of ``schema``. Those named ``derived``
+    follow from the others of their row; ``derive`` adds them when the row is written.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str = "LineID",
-                 order_by: str = "RowSeq", buckets: int = 64):
+                 order_by: str = "RowSeq", buckets: int = 64, derived: Sequence[str] = (),
+                 derive: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
         self.key, self.order_by, self.buckets = key, order_by, buckets
+        self.given, self.derive = [c for c in schema.names if c not in derived], derive
         self.places = SnapshotTable(spark, f"{self.root}/places")
 
     def _bucket(self) -> Column:
@@ -57,36 +59,43 @@ class BucketTable:
         """The table as it is now, or as it was after an earlier merge."""
         return self._read(list(self._folders(self.version() if version is None else version).values()))
 
-    def _newer(self, delivered: DataFrame, folders: list[str]) -> DataFrame:
-        """The delivered rows that the table lacks or has in an older version, stored for the steps that follow."""
-        stored = self._read(folders).select(self.key, F.col(self.order_by).alias("_stored"))
-        newer = F.col("_stored").isNull() | (F.col(self.order_by) > F.col("_stored"))
-        path = fresh_dir(self.spark, "changes")
-        delivered.join(stored, self.key, "left").where(newer).drop("_stored").write.parquet(path)
-        return self.spark.read.parquet(path)
+    def _changed(self, delivered: DataFrame, folders: dict[int, str]) -> list[int]:
+        """The buckets for which there are delivered rows that the table lacks or has in an older version.
+
+        Only keys and ``order_by`` are compared, so this moves a small part of the data.
+        """
+        touched = sorted(r[0] for r in delivered.select(BUCKET).distinct().collect())
+        known = [folders[b] for b in touched if b in folders]
+        if not known:
+            return touched
+        newest = delivered.groupBy(BUCKET, self.key).agg(F.max(self.order_by).alias("_newest"))
+        stored = self._read(known).select(self.key, F.col(self.order_by).alias("_stored"))
+        newer = F.col("_stored").isNull() | (F.col("_newest") > F.col("_stored"))
+        return sorted(r[0] for r in newest.join(stored, self.key, "left").where(newer).select(BUCKET).distinct().collect())
 
     def merge(self, delivery: DataFrame) -> list[int]:
         """Merge delivered rows and return the buckets that changed.
 
         A stored row is replaced only by one with a greater ``order_by``, so merging the same rows
-        again changes nothing and writes no data. Rows without a key are left out.
+        again changes nothing and writes no data. Rows without a key are left out. Whole rows are
+        moved once, to the task that writes their bucket.
         """
         current = self.version()
         folders = self._folders(current)
-        rows = latest_versions(delivery.where(F.col(self.key).isNotNull()).select(*self.schema.names), self.key, self.order_by)
-        path = fresh_dir(self.spark, "delivered")
-        rows.withColumn(BUCKET, self._bucket()).write.parquet(path)
-        delivered = self.spark.read.parquet(path)
-        touched = [r[0] for r in delivered.select(BUCKET).distinct().collect()]
-        known = [folders[b] for b in touched if b in folders]
-        changes = self._newer(delivered, known) if known else delivered
-        changed = sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
+        delivered = (delivery.where(F.col(self.key).isNotNull()).select(*self.given)
+                     .withColumn(BUCKET, self._bucket()))
+        changed = self._changed(delivered, folders)
         if not changed:
             return []
         version = (current or 0) + 1
-        kept = self._read([folders[b] for b in changed if b in folders]).join(changes.select(self.key), self.key, "left_anti")
-        (kept.withColumn(BUCKET, self._bucket()).unionByName(changes.select(*self.schema.names, BUCKET))
-         .repartition(len(changed), BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.root}/data/{VERSION}={version}"))
+        rows = delivered.where(F.col(BUCKET).isin(changed)).withColumn("_stored", F.lit(False))
+        known = [folders[b] for b in changed if b in folders]
+        if known:
+            rows = rows.unionByName(self._read(known).select(*self.given, self._bucket().alias(BUCKET), F.lit(True).alias("_stored")))
+        latest = F.max_by(F.struct(*self.given), F.struct(self.order_by, "_stored")).alias("_row")
+        latest_rows = rows.repartitionById(self.buckets, BUCKET).groupBy(BUCKET, self.key).agg(latest).select("_row.*", BUCKET)
+        (self.derive(latest_rows).select(*self.schema.names, BUCKET).write.mode("overwrite").option("compression", "zstd")
+         .partitionBy(BUCKET).parquet(f"{self.root}/data/{VERSION}={version}"))
         places = {b: int(f.split(f"{VERSION}=")[1].split("/")[0]) for b, f in folders.items()} | dict.fromkeys(changed, version)
         self.places.write(self.spark.createDataFrame(sorted(places.items()), f"{BUCKET} int, {VERSION} int").coalesce(1), version)
         return changed

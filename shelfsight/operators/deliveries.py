@@ -24,7 +24,8 @@ class SalesTable:
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark, self.root = spark, root.rstrip("/")
-        self.table = BucketTable(spark, f"{self.root}/sales", SALES_SCHEMA, buckets=buckets)
+        self.table = BucketTable(spark, f"{self.root}/sales", SALES_SCHEMA, buckets=buckets,
+                                 derived=[f.name for f in MEASURE_FIELDS], derive=enrich)
 
     def merge(self, delivery: DataFrame, delivery_id: str) -> DataFrame:
         """Merge a delivery and return the months whose figures it changed (see :func:`changed_months`).
@@ -34,7 +35,7 @@ class SalesTable:
         typed, bad = split_on_order_date(delivery)
         bad.write.mode("overwrite").parquet(f"{self.root}/quarantine/delivery={delivery_id}")
         before = self.table.version()
-        self.table.merge(enrich(typed))
+        self.table.merge(typed)
         return changed_months(self.table.compare(before, self.table.version()))
 
     def lines(self) -> DataFrame:

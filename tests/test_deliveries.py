@@ -4,12 +4,14 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfsight.operators import growth, kpis, turnover
 from shelfsight.operators.bucket_table import BucketTable
 from shelfsight.operators.deliveries import DailySummary, SalesTable, summary_as_lines
 from shelfsight.operators.ingest import enrich, typed_lines
 from shelfsight.operators.lines import latest_versions
+from shelfsight.session import work_dir
 from shelfsight.sources.tables import ORDER_LINES_SCHEMA, read_order_lines
 from tests.compare import same_rows
 
@@ -33,6 +35,16 @@ def test_a_small_delivery_rewrites_only_its_buckets(spark, odd, scratch):
     assert sorted(os.listdir(f"{scratch}/data")) == ["version=1", "version=2"]
 
 
+def test_a_merge_writes_rows_only_into_the_table_and_derives_columns_there(spark, scratch):
+    table = BucketTable(spark, scratch, T.StructType.fromDDL("k string, seq long, v long, twice long"), "k", "seq", buckets=4,
+                        derived=["twice"], derive=lambda rows: rows.withColumn("twice", F.col("v") * 2))
+    others = set(os.listdir(work_dir(spark)))
+    for rows in ([("a", 1, 1), ("a", 3, 2), ("b", 1, 3), (None, 9, 9)], [("a", 3, 7), ("a", 2, 8), ("b", 2, 4), ("c", 1, 5)]):
+        table.merge(spark.createDataFrame(rows, "k string, seq long, v long"))
+    assert sorted(rows_of(table.read())) == [("a", 3, 2, 4), ("b", 2, 4, 8), ("c", 1, 5, 10)]
+    assert set(os.listdir(work_dir(spark))) == others
+
+
 def test_the_sales_table_tells_what_a_delivery_changed(spark, odd, scratch):
     raw = read_order_lines(spark, odd)
     table = SalesTable(spark, scratch, buckets=4)
