@@ -167,6 +167,11 @@ def _unpack(packed: bytes, size: int, *types: type) -> list[np.ndarray]:
     return [np.ascontiguousarray(c.T).view(t).ravel() for c, t in zip(flat.reshape(len(types), 8, size), types)]
 
 
+def _shortest_cold(second: np.ndarray, last: np.ndarray, word_hot: np.ndarray) -> np.ndarray:
+    """A key for the shortest context of each position that is not hot."""
+    return mix(np.where(word_hot, mix(second) + last, last))
+
+
 class SuffixTree(NamedTuple):
     """What every task knows of the tree, and the steps that find the rest in groups."""
 
@@ -197,7 +202,7 @@ class SuffixTree(NamedTuple):
             held_out.astype(np.int64), np.diff(first).astype(np.int64), np.bincount(docs, n > 0, n_docs),
             np.bincount(docs, np.log10(n + 1.0), n_docs), np.bincount(docs[hot], np.log10(p), n_docs)))
         cold, rare = np.flatnonzero(~pair_hot), np.flatnonzero(n == 0)
-        keys = mix(np.where(word_hot[cold], mix(second[cold]) + last[cold], last[cold]))
+        keys = _shortest_cold(second[cold], last[cold], word_hot[cold])
         yield from self._by_bucket(keys, chunk, RUNS, second[cold], last[cold], words[cold], marks[cold])
         yield from self._by_bucket(mix(words[rare]), chunk, WORDS, words[rare], marks[rare])
 
@@ -218,8 +223,11 @@ class SuffixTree(NamedTuple):
             own = [r for r in rows if r["kind"] == kind]
             if not own:
                 continue
-            *columns, marks = map(np.concatenate, zip(*[
-                _unpack(r["packed"], r["size"], *[np.uint64] * n_columns) for r in own]))
+            ends = np.cumsum([r["size"] for r in own])
+            *columns, marks = np.empty((n_columns, ends[-1]), np.uint64)
+            for r, end in zip(own, ends):
+                for column, part in zip((*columns, marks), _unpack(r.pop("packed"), r["size"], *[np.uint64] * n_columns)):
+                    column[end - r["size"]:end] = part
             learned = (marks & np.uint64(1)) > 0
             if kind == RUNS:
                 known, values = np.zeros(len(marks)), np.log10(self._probabilities(*columns, learned))
@@ -227,13 +235,24 @@ class SuffixTree(NamedTuple):
                 word = np.unique(columns[0], return_inverse=True)[1]
                 n = np.bincount(word, learned)[word]
                 known, values = (n > 0).astype(float), np.log10(n + 1)
-            ends = np.cumsum([r["size"] for r in own])
             for r, a, b in zip(own, [0, *ends[:-1]], ends):
                 docs, at = np.unique(marks[a:b] >> np.uint64(1), return_inverse=True)
                 sums = [np.bincount(at, x[a:b]) for x in ((values,) if kind == RUNS else (known, values))]
                 yield 0, r["chunk"], kind, len(docs), _pack(docs, *sums)
 
-    def _probabilities(self, second: np.ndarray, last: np.ndarray, words: np.ndarray, learned: np.ndarray) -> np.ndarray:
+    def _probabilities(self, second: np.ndarray, last: np.ndarray, words: np.ndarray, learned: np.ndarray,
+                       parts: int = 8) -> np.ndarray:
+        """Probability of each word; contexts are taken in several parts, which need less memory than all at once."""
+        part, out = np.empty(len(words), np.uint8), np.empty(len(words))
+        for begin in range(0, len(words), 1 << 18):
+            at = slice(begin, begin + (1 << 18))
+            part[at] = _shortest_cold(second[at], last[at], _find(self.after_word.contexts, last[at])[1]) % np.uint64(parts)
+        for i in range(parts):
+            at = np.flatnonzero(part == i)
+            out[at] = self._after_contexts(second[at], last[at], words[at], learned[at])
+        return out
+
+    def _after_contexts(self, second: np.ndarray, last: np.ndarray, words: np.ndarray, learned: np.ndarray) -> np.ndarray:
         p = self.vocabulary.chances(words)
         at, hot = _find(self.after_word.contexts, last)
         p[hot] = self.after_word.probabilities(at[hot], words[hot], p[hot])

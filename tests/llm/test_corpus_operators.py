@@ -10,6 +10,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 from fractions import Fraction
@@ -347,6 +348,20 @@ def test_suffix_tree_equals_plain_counting(spark, common_share):
     assert got.score.tolist() == pytest.approx(plain_tree_scores(texts, [not h for h in held_out], 0.5, least))
 
 
+def test_scoring_a_bucket_needs_little_more_memory_than_its_positions():
+    rnd, n = np.random.default_rng(3), 400_000
+    none, no_weights = np.empty(0, np.uint64), np.empty(0)
+    hot = suffix_tree_lm.HotContexts(none, no_weights, no_weights, none, np.empty(0, np.int64))
+    words = suffix_tree_lm.Vocabulary(np.arange(5000, dtype=np.uint64), np.full(5000, 80), n, 1e-6)
+    tree = suffix_tree_lm.SuffixTree(words, hot, hot, 1, 0.5)
+    columns = rnd.integers(0, 5000, (3, n)).astype(np.uint64)
+    tracemalloc.start()
+    got = tree._probabilities(*columns, np.ones(n, bool))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ((got > 0) & (got <= 1)).all() and peak < 2 * columns.nbytes
+
+
 def test_toxicity_of_held_out_texts(spark):
     rnd = random.Random(7)
     rows = [(i, f"{prose(rnd, 60)}{' nastyword' + rnd.choice(['s', 'er', '']) if i % 5 == 0 else ''}") for i in range(600)] + [(900, None)]
