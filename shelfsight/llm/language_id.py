@@ -197,11 +197,11 @@ def identify_language(docs: DataFrame, model: PieceModel) -> DataFrame:
             data, starts, ends, rows = lower_words(batch.column("text"))
             keys, index, words = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
             context.update(data=data, starts=starts[index], ends=ends[index])
-            by_word = cache.get(keys)[words]
-            total = np.stack([np.bincount(rows, by_word[:, k], batch.num_rows) for k in range(len(model.languages))], 1)
+            by_word = cache.get(keys)
+            total = np.stack([np.bincount(rows, by_word[words, k], batch.num_rows) for k in range(len(model.languages))], 1)
             best = total.argmax(axis=1)
             digits = np.concatenate([[0], np.cumsum((data >= ord("0")) & (data <= ord("9")))])
-            odds = by_word[np.arange(len(rows)), best[rows]] + np.log(256) * (ends - starts)
+            odds = by_word[words, best[rows]] + np.log(256) * (ends - starts)
             evidence = np.bincount(rows, np.where(digits[ends] == digits[starts], odds, 0), batch.num_rows)
             yield pa.record_batch([batch.column("doc_id"), pa.array([model.languages[i] for i in best]),
                                    pa.array(1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)), pa.array(evidence)],
