@@ -297,34 +297,29 @@ def test_states_after_frequent_words_and_shorter_ones_when_the_longest_is_unknow
     assert held_out(got) > held_out(plain) + 0.1
 
 
-def longer_context(shorter, depth, training, weight, least):
+def longer_context(shorter, depth, training, weight):
     """Predictions after ``depth`` words by plain counting; a context that is no state leaves them to its suffix."""
     follow, states = {}, {}
     for r in training:
         follow.setdefault(r[2 - depth:2], Counter())[r[2]] += 1
     for context, n_next in follow.items():
         total = sum(n_next.values())
-        listed = {w: n for w, n in n_next.items() if total < suffix_tree_lm.HOT * least or n >= least}
-        back, norm = weight + total - sum(listed.values()), weight + total
-        gain = sum(n * log10((n - 1 + back * (p := shorter(context, w))) / ((norm - 1) * p)) for w, n in listed.items())
-        if gain + (back - weight) * log10(back / norm) > 1e-6:
-            states[context] = listed, back, norm
+        if sum(n * log10((n - 1 + weight * (p := shorter(context, w))) / ((total - 1 + weight) * p)) for w, n in n_next.items()) > 1e-6:
+            states[context] = n_next, weight, weight + total
 
     def predict(context, word):
-        listed, back, norm = states.get(context[-depth:], ({}, 1, 1))
-        return (listed.get(word, 0) + back * shorter(context, word)) / norm
+        n_next, back, norm = states.get(context[-depth:], ({}, 1, 1))
+        return (n_next.get(word, 0) + back * shorter(context, word)) / norm
     return predict
 
 
-def plain_tree_scores(texts, learned, weight, least):
+def plain_tree_scores(texts, learned, weight):
     runs = [[(a, b, c) for a, b, c in zip(["<s>", "<s>", *w], ["<s>", *w], [*w, None])] for w in map(words, texts)]
     training = [r for rs, ok in zip(runs, learned) if ok for r in rs]
     counts = Counter(r[2] for r in training)
-    common = {w: n for w, n in counts.items() if n >= least}
-    rest = (len(training) - sum(common.values()) + 1) / (len(counts) - len(common) + 1)
-    predict = lambda context, word: common.get(word, rest) / (len(training) + 1)
+    predict = lambda context, word: counts.get(word, 1) / (len(training) + 1)
     for depth in (1, 2):
-        predict = longer_context(predict, depth, training, weight, least)
+        predict = longer_context(predict, depth, training, weight)
     return [sum(log10(predict(r[:2], r[2])) for r in rs) for rs in runs]
 
 
@@ -344,8 +339,14 @@ def test_suffix_tree_equals_plain_counting(spark, common_share):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     got = suffix_tree_lm.score_texts(docs, F.col("doc_id") % 7 == 2, common_share=common_share, bucket_tokens=3000).toPandas()
     got = got.set_index("doc_id").sort_index()
-    least = max(2.0, common_share * got.train_tokens[0])
-    assert got.score.tolist() == pytest.approx(plain_tree_scores(texts, [not h for h in held_out], 0.5, least))
+    assert got.score.tolist() == pytest.approx(plain_tree_scores(texts, [not h for h in held_out], 0.5))
+
+
+def test_rare_words_count_after_frequent_ones_too(spark):
+    rows = [(i, " ".join(f"the rare{(i * 7 + k) % 90} end{(i * 7 + k) % 90}" for k in range(20))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    few_listed = suffix_tree_lm.score_texts(docs, F.col("doc_id") % 5 == 1, common_share=0.05).toPandas().set_index("doc_id")
+    assert few_listed.score.sort_index().tolist() == pytest.approx(plain_tree_scores([t for _, t in rows], [i % 5 != 1 for i in range(60)], 0.5))
 
 
 def test_scoring_a_bucket_needs_little_more_memory_than_its_positions():
