@@ -45,6 +45,24 @@ def test_a_merge_writes_rows_only_into_the_table_and_derives_columns_there(spark
     assert set(os.listdir(work_dir(spark))) == others
 
 
+def test_a_merge_reads_the_delivery_once_to_compare_keys_and_once_to_write(spark, scratch):
+    table = BucketTable(spark, scratch, T.StructType.fromDDL("k string, seq long"), "k", "seq", buckets=4)
+    read = spark.sparkContext.accumulator(0)
+
+    def delivery(*rows):
+        def counted(row):
+            read.add(1)
+            return row
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(counted), "k string, seq long")
+
+    assert table.merge(delivery((None, 1))) == [] and table.version() is None
+    for rows, reads in (([("a", 1), ("a", 2), ("b", 1)], 1), ([("a", 3), ("c", 1)], 2), ([("a", 3), ("c", 1)], 1)):
+        before = read.value
+        table.merge(delivery(*rows))
+        assert read.value - before == reads * len(rows)
+    assert sorted(rows_of(table.read())) == [("a", 3), ("b", 1), ("c", 1)] and table.version() == 2
+
+
 def test_the_sales_table_tells_what_a_delivery_changed(spark, odd, scratch):
     raw = read_order_lines(spark, odd)
     table = SalesTable(spark, scratch, buckets=4)
