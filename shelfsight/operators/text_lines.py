load_changing_exports: read every text value once

Symptom: Typing and writing 1.6 million text lines took 71 of the job's 101 task seconds.
Evidence: The reason for a rejected value was found by reading the value again, and its array functions kept Spark from compiling that step. The CSV files themselves were read once.
Fix: Values are read first; the reasons then look at the result instead of computing it anew.
Effect: at 1 GB of input CPU 1286 -> 1136 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 5.11 GB, longest task 58 -> 45 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7474 -> 5518 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 30.71 -> 30.71 GB, longest task 99 -> 71 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1426 -> 1125 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 5.12 GB, longest task 57 -> 40 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -28,32 +28,36 @@ def _quoted(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def _number(text: Column, kind: T.DataType) -> tuple[Column, Column]:
-    """(value, problem) of a number; it is unfit if the type can't hold it exactly."""
+def _number(text: Column, kind: T.DataType) -> Column:
+    """The value of a number; null if the text is none, or if the type can't hold it exactly."""
     fraction = F.rtrim(F.regexp_extract(text, r"\.([0-9]+)\z", 1), F.lit("0"))
     places = kind.scale if isinstance(kind, T.DecimalType) else 0
     whole = text if places else F.regexp_extract(text, r"\A-?[0-9]+", 0)
-    value = F.when(text.rlike(NUMBER_PATTERN) & (F.length(fraction) <= places), whole.try_cast(kind))
-    return value, F.when(~text.rlike(NUMBER_PATTERN), MALFORMED).when(value.isNull(), UNFIT)
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.length(fraction) <= places), whole.try_cast(kind))
 
 
-def read_value(name: str, kind: T.DataType) -> tuple[Column, Column]:
-    """(value, reason) of a text column; the reason is null if the value could be read.
+def read_value(name: str, kind: T.DataType) -> Column:
+    """The value of a text column; null for null and empty text, and if the text can't be read."""
+    text = _quoted(name)
+    if name == "OrderDate":
+        return parse_order_date(text)
+    return _number(text, kind) if isinstance(kind, (T.LongType, T.DecimalType)) else text.try_cast(kind)
+
+
+def why_unread(name: str, kind: T.DataType, value: Column) -> Column:
+    """The reason why a text column gave no value; null if it could be read.
 
-    Null and empty text give null, without a reason except for the order date, which every line needs.
+    Null and empty text are no reason except for the order date, which every line needs.
     """
     text = _quoted(name)
     given = F.coalesce(text != "", F.lit(False))
+    problem = F.lit(MALFORMED)
+    if isinstance(kind, (T.LongType, T.DecimalType)):
+        problem = F.when(text.rlike(NUMBER_PATTERN), UNFIT).otherwise(MALFORMED)
+    problem = F.when(given & value.isNull(), problem)
     if name == "OrderDate":
-        value = parse_order_date(text)
-        problem = F.when(~given, MISSING).when(value.isNull(), MALFORMED)
-    elif isinstance(kind, (T.LongType, T.DecimalType)):
-        value, problem = _number(text, kind)
-        problem = F.when(given, problem)
-    else:
-        value = text.try_cast(kind)
-        problem = F.when(given & value.isNull(), MALFORMED)
-    return value, F.concat(F.lit(f"{name}: "), problem)
+        problem = F.when(~given, MISSING).otherwise(problem)
+    return F.concat(F.lit(f"{name}: "), problem)
 
 
 def read_values(raw: DataFrame) -> DataFrame:
@@ -66,14 +70,15 @@ def read_values(raw: DataFrame) -> DataFrame:
     kinds = {f.name: T.DateType() if f.name == "OrderDate" else f.dataType for f in ORDER_LINES_SCHEMA.fields}
     text = {name for name, kind in raw.dtypes if kind == "string"}
     typed = [c for c in raw.columns if c in text and not isinstance(kinds.get(c, T.StringType()), T.StringType)]
-    values = {name: read_value(name, kinds[name]) for name in typed}
-    reasons = F.array_sort(F.array_compact(F.array(*[reason for _, reason in values.values()]).cast("array<string>")))
     # Read from a one-element array, every value is computed once however often it is used afterwards.
-    read = F.struct(*[value.alias(name) for name, (value, _) in values.items()], reasons.alias(REJECTED))
-    rows = raw.select("*", F.explode(F.array(read)).alias("_read"))
-    kept = F.when(F.size(F.col("_read")[REJECTED]) > 0, F.struct(*map(_quoted, typed))) if typed else F.lit(None)
-    return rows.select(*[F.col("_read")[c].alias(c) if c in values else _quoted(c) for c in raw.columns],
-                       F.col("_read")[REJECTED].alias(REJECTED), kept.alias(RAW))
+    # The reasons stay outside: Spark doesn't compile a generator that holds array functions with a lambda.
+    read = F.struct(*[read_value(c, kinds[c]).alias(c) for c in typed])
+    reasons = F.array(*[why_unread(c, kinds[c], F.col("_read")[c]) for c in typed]).cast("array<string>")
+    rows = (raw.select("*", F.explode(F.array(read)).alias("_read"))
+            .select("*", F.array_sort(F.array_compact(reasons)).alias("_reasons")))
+    kept = F.when(F.size("_reasons") > 0, F.struct(*map(_quoted, typed))) if typed else F.lit(None)
+    return rows.select(*[F.col("_read")[c].alias(c) if c in typed else _quoted(c) for c in raw.columns],
+                       F.col("_reasons").alias(REJECTED), kept.alias(RAW))
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shelfsight.operators.text_lines import load_text_lines
+from shelfsight.operators.text_lines import load_text_lines, read_values
 from shelfsight.plans.lines import load_partner_lines
 from shelfsight.sources.tables import read_exports
 from tests.compare import same_rows
@@ -45,6 +45,21 @@ def test_a_bad_value_quarantines_only_its_own_line(spark, tmp_path):
     assert len(lines) + len(bad) == len(values) + 2 == result.all(spark).count()
 
 
+def test_every_value_is_read_once_also_for_its_reason(spark):
+    raw = spark.createDataFrame([("9/17/24", "", "1", "2.5")], "OrderDate string, LoadedAt string, Quantity string, UnitPrice string")
+    plan = read_values(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(part) for part in ("gettimestamp(", "as timestamp)", "as bigint)", "as decimal(18,4))")] == [1, 1, 1, 1]
+
+
+def test_missing_text_and_repeated_lines_stay_as_they_are(spark):
+    rows = [(None, None, None), ("", "", ""), ("9/17/24", "", None), ("9/17/24", "x", "5"), ("9/17/24", "x", "5")]
+    read = read_values(spark.createDataFrame(rows, "OrderDate string, Quantity string, Stock string")).collect()
+    day, missing = dt.date(2024, 9, 17), ["OrderDate: missing"]
+    assert [(*r[:3], r.Rejected, r.RawText and tuple(r.RawText)) for r in read] == [
+        (None, None, None, missing, rows[0]), (None, None, None, missing, rows[1]), (day, None, None, [], None),
+        *[(day, None, 5, ["Quantity: malformed"], rows[3])] * 2]
+
+
 def test_exports_with_other_columns_load_in_any_order(spark, tmp_path):
     old = HEADER.replace("LineID", "LineID,ProductTitle") + 'A,"",1,9/17/24,1,0,1,2,3,\nB,,2,9/17/24,1,0,1,2,3,\n'
     new = 'Channel,"a.b",Stock,Quantity,Cost,Discount,UnitPrice,OrderDate,RowSeq,LineID\n" web\r\n""x""",,1,1,1,0,1,9/18/24,3,C\n'
